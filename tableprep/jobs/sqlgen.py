@@ -51,8 +51,12 @@ def values_sql(table: str, cols: list[tuple[str, str]]) -> str:
     return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE v IS NOT NULL"
 
 
+_WS = r"[\s\p{Z}\x{0B}\x{85}]"
+
+
 def trimmed_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    """The text without Unicode white space at either end."""
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
 def text_present_sql(expr: str) -> str:
