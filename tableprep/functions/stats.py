@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.missing import col_ref, present
 
-# Rank error of the bracketing sketch is at most n / ACCURACY.
+# Rank error of the bracketing sketch is about n / ACCURACY (rounded up, and
+# doubled when partial sketches merge). Brackets reach BRACKET / ACCURACY
+# of n on each side of the target, which covers that error plus the one-rank
+# difference between rank conventions once a group has SMALL_GROUP values;
+# smaller groups are ranked whole instead.
 ACCURACY = 10000
-# Groups up to this many values are ranked whole instead of bracketed.
+BRACKET = 5.0
 SMALL_GROUP = 4 * ACCURACY
 
 
@@ -48,7 +52,7 @@ def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
     """
     keys = list(keys)
     k = len(probs)
-    delta = 3.0 / ACCURACY
+    delta = BRACKET / ACCURACY
     pcts = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
     v = F.col(value)
 
@@ -130,7 +134,16 @@ def collect_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[flo
         return {}
     names = [f"q{i}" for i in range(len(probs))]
     rows = exact_quantiles(df, columns, probs, names).collect()
-    return {r["column_name"]: (r["n"], [r[nm] for nm in names]) for r in rows}
+    out = {r["column_name"]: (r["n"], [r[nm] for nm in names]) for r in rows}
+    missed = [c for c, (n, qs) in out.items() if n and any(q is None for q in qs)]
+    if missed:
+        # A bracket that missed its rank (outside the sketch's guarantee):
+        # recount those columns with Spark's exact percentile.
+        long = long_values(df, missed)
+        exact = long.groupBy("column_name").agg(F.percentile("v", list(probs)).alias("qs")).collect()
+        for r in exact:
+            out[r["column_name"]] = (out[r["column_name"]][0], list(r["qs"]))
+    return out
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> dict:

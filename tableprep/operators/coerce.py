@@ -126,13 +126,16 @@ def typed_value(value: Column, to_type: Column, pattern: Column, method: Column)
     return text, number, flag, ts
 
 
-def column_decisions(df: DataFrame, columns: Sequence[str] | None = None, order_by: str | None = None,
+def column_decisions(df: DataFrame, columns: Sequence[str] | None = None, order_by=None,
                      missing_tokens: bool = True, strict: bool = True) -> list:
     """Per text column: dict(column, present, to_type, method, parse_ratio, pattern, listed, numeric_ratio)."""
     cols = list(columns) if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     if not cols:
         return []
-    order = col_ref(order_by) if order_by else None
+    if isinstance(order_by, (list, tuple)):
+        order = F.struct(*[col_ref(c) for c in order_by])
+    else:
+        order = col_ref(order_by) if order_by else None
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).alias("raw")) for c in cols])
     base = df.select((order if order is not None else F.lit(0)).alias("_o"), F.inline(cells))
     base = base.withColumn("value", text_present(F.col("raw")) if missing_tokens else F.col("raw"))
@@ -142,7 +145,7 @@ def column_decisions(df: DataFrame, columns: Sequence[str] | None = None, order_
     return [by[c] for c in cols]
 
 
-def auto_convert(df: DataFrame, columns: Sequence[str] | None = None, order_by: str | None = None,
+def auto_convert(df: DataFrame, columns: Sequence[str] | None = None, order_by=None,
                  strict: bool = True):
     """Type the text columns of a table; returns (typed DataFrame, report rows).
 

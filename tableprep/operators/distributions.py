@@ -180,7 +180,7 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], value_of=None, rsd: f
     if small:
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), value_of(c).cast("string").alias("value")) for c in small])
         exact = (df.select(F.inline(cells)).where(F.col("value").isNotNull())
-                   .groupBy("column_name", "value").agg()
+                   .distinct()
                    .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect())
         counts = {c: 0 for c in small}
         counts.update({r["column_name"]: r["n"] for r in exact})

@@ -120,6 +120,18 @@ class FeatureModel:
         out += [(c, "passthrough", c) for c in self.passthrough]
         return out
 
+    def output_names(self) -> list[str]:
+        """Feature names made unique without regard to case (Spark and Parquet
+        resolve names case-insensitively): a later name that differs from an
+        earlier one only in case gets a suffix ``~2``, ``~3``, ..."""
+        seen: dict = {}
+        out = []
+        for name, _, _ in self.feature_names():
+            n = seen.get(name.lower(), 0) + 1
+            seen[name.lower()] = n
+            out.append(name if n == 1 else f"{name}~{n}")
+        return out
+
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """keep columns, then every feature as double; one projection plus one
         (broadcast when small) join per label-encoded column."""
@@ -152,7 +164,8 @@ class FeatureModel:
                 if p in fills:
                     exprs.append(F.coalesce(date_part(col_ref(c), p), F.lit(fills[p]).cast("double")).alias(f"dt__{c}__{p}"))
         exprs += [col_ref(c) for c in self.passthrough]
-        return cur.select(*exprs)
+        aliased = exprs[:len(keep)] + [e.alias(n) for e, n in zip(exprs[len(keep):], self.output_names())]
+        return cur.select(*aliased)
 
     def save(self, path: str) -> None:
         """Scalars as JSON, vocabularies as Parquet tables under ``path``."""

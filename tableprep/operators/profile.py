@@ -178,7 +178,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict:
         for c in columns
     ])
     rows = (df.select(F.inline(cells)).where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg()
+              .distinct()
               .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect())
     out = {c: 0 for c in columns}
     out.update({r["column_name"]: r["n"] for r in rows})
