@@ -24,11 +24,13 @@ from tableprep.functions.missing import col_ref, present
 # Rank error of the bracketing sketch is about n / ACCURACY (rounded up, and
 # doubled when partial sketches merge). Brackets reach BRACKET / ACCURACY
 # of n on each side of the target, which covers that error plus the one-rank
-# difference between rank conventions once a group has SMALL_GROUP values;
-# smaller groups are ranked whole instead.
+# difference between rank conventions once a group has SMALL_GROUP values.
+# When no group is larger than SMALL_GROUP, Spark's exact ``percentile``
+# (one hash map of at most SMALL_GROUP values per group) is used instead; in
+# the bracketed plan such small groups are ranked whole.
 ACCURACY = 10000
 BRACKET = 5.0
-SMALL_GROUP = 4 * ACCURACY
+SMALL_GROUP = 1_000_000
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -56,6 +58,11 @@ def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
     pcts = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
     v = F.col(value)
 
+    largest = long.groupBy(*keys).agg(F.count(v).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= SMALL_GROUP:
+        exact = long.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile(v, [float(p) for p in probs]).alias("_qs"))
+        return exact.select(*keys, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+
     stats = long.groupBy(*keys).agg(
         F.count(v).alias("_n"),
         F.percentile_approx(v, pcts, ACCURACY).alias("_approx"),

@@ -54,7 +54,8 @@ FROM f
 
 def payroll_missingness_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable 300-row sample of payroll rows with a 0/1 missing flag per column."""
-    return distributions.missingness_sample(payroll(spark, tables_dir), keep="entry_id", n=300, seed=42)
+    table = read_table(spark, tables_dir, "payroll_metrics", spread=False)
+    return distributions.missingness_sample(table, keep="entry_id", n=300, seed=42)
 
 
 def payroll_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,6 @@ def parse_count_aggs(value: Column, order: Column) -> list[Column]:
         F.count_if(F.col("_is_num") & F.col("_is_int")).alias("integer"),
         F.count_if("_is_bool").alias("booltok"),
         F.count_if("_is_strict").alias("strictbool"),
-        F.min_by(value, F.when(value.isNotNull(), order)).alias("first"),
         F.min_by("_pidx", F.when(value.isNotNull(), order)).alias("first_pattern"),
         *[F.count_if(f"_d{i}").alias(f"date{i}") for i in range(len(DATE_PATTERNS))],
     ]
@@ -126,6 +125,14 @@ def typed_value(value: Column, to_type: Column, pattern: Column, method: Column)
     return text, number, flag, ts
 
 
+def packed_order(columns: Sequence[str]) -> Column:
+    """A single bigint that sorts like (major, minor) for a pair of integer
+    columns with 0 <= minor < 2^31 and |major| < 2^31, so first-value
+    aggregates keep a fixed-width buffer (hash aggregation)."""
+    major, minor = columns
+    return col_ref(major).cast("long") * F.lit(1 << 31) + col_ref(minor).cast("long")
+
+
 def column_decisions(df: DataFrame, columns: Sequence[str] | None = None, order_by=None,
                      missing_tokens: bool = True, strict: bool = True) -> list:
     """Per text column: dict(column, present, to_type, method, parse_ratio, pattern, listed, numeric_ratio)."""
@@ -133,7 +140,7 @@ def column_decisions(df: DataFrame, columns: Sequence[str] | None = None, order_
     if not cols:
         return []
     if isinstance(order_by, (list, tuple)):
-        order = F.struct(*[col_ref(c) for c in order_by])
+        order = packed_order(order_by)
     else:
         order = col_ref(order_by) if order_by else None
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).alias("raw")) for c in cols])

@@ -16,9 +16,12 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from tableprep.functions.missing import col_ref, is_missing, present
 from tableprep.functions.roles import fixed_width, numeric_columns, role_of, type_name
-from tableprep.functions.stats import collect_quantiles, pearson
+from tableprep.functions.stats import collect_quantiles, long_values, pearson
 
-_AGG_BATCH = 60
+# Aggregates per pass. One wide pass re-reads the input once; at this width
+# Spark may compile the aggregate without whole-stage code generation, which
+# costs less than scanning a large table again.
+_AGG_BATCH = 500
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -26,10 +29,7 @@ def _spark(df: DataFrame) -> SparkSession:
 
 
 def _batched_agg(df: DataFrame, exprs: list) -> dict:
-    """Run many aggregate expressions in a few passes; return {alias: value}.
-
-    Very wide aggregates are split so whole-stage code generation stays on.
-    """
+    """Run many aggregate expressions in as few passes as possible; return {alias: value}."""
     out: dict = {}
     for i in range(0, len(exprs), _AGG_BATCH):
         row = df.agg(*exprs[i:i + _AGG_BATCH]).collect()[0]
@@ -186,16 +186,20 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict:
 
 
 def moment_stats(df: DataFrame, columns: Sequence[str]) -> dict:
-    """{column: dict(n, mean, min, max, skewness)} over present values, one pass."""
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
-    exprs = []
-    for i, c in enumerate(columns):
-        v = present(c, dtypes[c]).cast("double")
-        exprs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.min(v).alias(f"lo{i}"),
-                  F.max(v).alias(f"hi{i}"), F.skewness(v).alias(f"g{i}")]
-    vals = _batched_agg(df, exprs) if exprs else {}
-    return {c: {"n": vals[f"n{i}"], "mean": vals[f"a{i}"], "min": vals[f"lo{i}"],
-                "max": vals[f"hi{i}"], "g1": vals[f"g{i}"]} for i, c in enumerate(columns)}
+    """{column: dict(n, mean, min, max, g1)} over present values, one pass.
+
+    Columns are unpivoted and aggregated grouped by column name, so one
+    small aggregate serves any number of columns.
+    """
+    if not columns:
+        return {}
+    long = long_values(df, columns)
+    rows = long.groupBy("column_name").agg(
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.min("v").alias("min"),
+        F.max("v").alias("max"), F.skewness("v").alias("g1")).collect()
+    out = {c: {"n": 0, "mean": None, "min": None, "max": None, "g1": None} for c in columns}
+    out.update({r["column_name"]: r.asDict() for r in rows})
+    return out
 
 
 def _adjusted(n: int, g1, lo, hi):
@@ -281,14 +285,25 @@ def outlier_row_flags(df: DataFrame, keep: Sequence[str], k: float = 1.5) -> Dat
 
 
 def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> dict:
-    """{(a, b): r} for every unordered pair including the diagonal, one pass."""
+    """{(a, b): r} for every unordered pair including the diagonal, one pass.
+
+    Each row is unpivoted into one (pair, x, y) row per column pair and a
+    single Pearson aggregate runs grouped by pair: the per-row work equals a
+    wide aggregate's, but the generated code stays small, and partial
+    aggregation leaves one row per pair and task to shuffle.
+    """
     cols = list(columns) if columns is not None else numeric_columns(df)
+    if not cols:
+        return {}
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     vals = {c: present(c, dtypes[c]).cast("double") for c in cols}
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    exprs = [pearson(vals[a], vals[b]).alias(f"r{i}") for i, (a, b) in enumerate(pairs)]
-    res = _batched_agg(df, exprs) if exprs else {}
-    return {p: res[f"r{i}"] for i, p in enumerate(pairs)}
+    cells = F.array(*[F.struct(F.lit(j).alias("pair"), vals[a].alias("x"), vals[b].alias("y"))
+                      for j, (a, b) in enumerate(pairs)])
+    rows = (df.select(F.inline(cells)).groupBy("pair")
+              .agg(pearson(F.col("x"), F.col("y")).alias("r")).collect())
+    found = {r["pair"]: r["r"] for r in rows}
+    return {p: found.get(j) for j, p in enumerate(pairs)}
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

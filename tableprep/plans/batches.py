@@ -33,9 +33,15 @@ STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_dat
 BATCH, LINE = "batch_id", "line_no"
 
 
-def distinct_lines(staff: DataFrame) -> DataFrame:
-    """One row per (batch_id, line_no); re-delivered copies are identical."""
-    return staff.dropDuplicates([BATCH, LINE])
+def distinct_lines(staff: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (batch_id, line_no) with the given data columns.
+
+    Re-delivered copies are identical in every column, so a hash distinct
+    over the keys and the needed columns keeps exactly one row per line and
+    shuffles only those columns.
+    """
+    cols = STAFF_DATA if columns is None else list(columns)
+    return staff.select(BATCH, LINE, *[col_ref(c) for c in cols if c not in (BATCH, LINE)]).distinct()
 
 
 def data_cells(lines: DataFrame, columns: Sequence[str] = STAFF_DATA) -> DataFrame:
@@ -85,7 +91,7 @@ def numeric_by_batch(lines: DataFrame, column: str) -> DataFrame:
 
 def salary_outliers_by_batch(staff: DataFrame, column: str = "salary", k: float = 1.5) -> DataFrame:
     """batch_id, converted, parsed, q1, q3, lower, upper, outliers per batch."""
-    lines = distinct_lines(staff)
+    lines = distinct_lines(staff, [column])
     conv = numeric_by_batch(lines, column)
     values = (lines.join(conv.where("converted").select(BATCH), BATCH)
                    .select(BATCH, F.lit(column).alias("column_name"), to_number(text_present(col_ref(column))).alias("v"))
@@ -103,7 +109,7 @@ def salary_outliers_by_batch(staff: DataFrame, column: str = "salary", k: float
 
 def correlation_by_batch(staff: DataFrame, x: str = "age", y: str = "tenure_years") -> DataFrame:
     """batch_id, pairs, correlation of two text columns after per-batch numeric coercion."""
-    lines = distinct_lines(staff)
+    lines = distinct_lines(staff, [x, y])
     cx = numeric_by_batch(lines, x).select(BATCH, F.col("converted").alias("_cx"))
     cy = numeric_by_batch(lines, y).select(BATCH, F.col("converted").alias("_cy"))
     xv = F.when(F.col("_cx"), to_number(text_present(col_ref(x))))
@@ -133,7 +139,7 @@ def join_dates_by_batch(staff: DataFrame, column: str = "join_date") -> DataFram
     Returns one row per staff row: batch_id, line_no, raw, value, pattern,
     ratio, converted.
     """
-    lines = distinct_lines(staff).select(BATCH, LINE, text_present(col_ref(column)).alias("value"))
+    lines = distinct_lines(staff, [column]).select(BATCH, LINE, text_present(col_ref(column)).alias("value"))
     v = F.col("value")
     stats = with_parse_flags(lines).groupBy(BATCH).agg(
         F.count(v).alias("present"),

@@ -4,9 +4,9 @@ Run separately, the profiles repeat most of their statistics (missing
 counts feed the summary, the score and the advice; fences feed outliers
 and the score). Here every statistic is computed once:
 
-1. one wide aggregate: row count, missing cells and bytes per column,
-   moments per numeric column, all pairwise correlations, numeric parse
-   counts of text columns;
+1. one wide aggregate: row count, missing cells and bytes per column and
+   numeric parse counts of text columns; plus moments grouped by column and
+   correlations grouped by column pair (unpivoted, small generated code);
 2. exact quartiles of the numeric columns (bracketed, skew-safe);
 3. outlier counts per column and outlier rows, with the fences of pass 2;
 4. distinct rows (one shuffle on all columns, map-side combined);
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tableprep.functions.missing import col_ref, is_missing, present
+from tableprep.functions.missing import col_ref, is_missing
 from tableprep.functions.parsing import is_number
 from tableprep.functions.roles import CATEGORICAL, DATETIME, NUMERICAL, fixed_width, numeric_columns, role_of, type_name
-from tableprep.functions.stats import collect_quantiles, pearson
+from tableprep.functions.stats import collect_quantiles
 from tableprep.operators import profile, quality
 
 BUNDLE_SCHEMA = ("section string, column_name string, other_column string, metric string, "
@@ -55,16 +55,10 @@ def profile_table(df: DataFrame, order_by: str, k: float = 1.5, correlation_thre
         w = fixed_width(f.dataType)
         size = (F.count(c) * F.lit(w)) if w is not None else F.coalesce(F.sum(F.octet_length(c.cast("string"))), F.lit(0))
         exprs.append(size.cast("long").alias(f"b{i}"))
-    vals = {c: present(c, dtypes[c]).cast("double") for c in nums}
-    for i, c in enumerate(nums):
-        v = vals[c]
-        exprs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                  F.avg(v).alias(f"mu{i}"), F.skewness(v).alias(f"g{i}")]
-    pairs = [(a, b) for i, a in enumerate(nums) for b in nums[i + 1:]]
-    exprs += [pearson(vals[a], vals[b]).alias(f"r{j}") for j, (a, b) in enumerate(pairs)]
     for i, c in enumerate(texts):
         exprs += [F.count(col_ref(c)).alias(f"tp{i}"), F.count_if(is_number(col_ref(c))).alias(f"tk{i}")]
     p1 = profile._batched_agg(df, exprs)
+    moments = profile.moment_stats(df, nums)
     n = p1["rows"]
     missing = {f.name: p1[f"m{i}"] for i, f in enumerate(fields)}
 
@@ -107,18 +101,19 @@ def profile_table(df: DataFrame, order_by: str, k: float = 1.5, correlation_thre
     add("overview", None, None, "missing_cells", sum(missing.values()))
 
     skew = {}
-    for i, c in enumerate(nums):
-        if p1[f"n{i}"]:
-            skew[c] = _adjusted(p1[f"n{i}"], p1[f"g{i}"], p1[f"lo{i}"], p1[f"hi{i}"])
+    for c in nums:
+        m = moments[c]
+        if m["n"]:
+            skew[c] = _adjusted(m["n"], m["g1"], m["min"], m["max"])
             add("skewness", c, None, "skewness", skew[c])
-            add("moments", c, None, "mean", p1[f"mu{i}"])
-            add("moments", c, None, "min", p1[f"lo{i}"])
-            add("moments", c, None, "max", p1[f"hi{i}"])
+            add("moments", c, None, "mean", m["mean"])
+            add("moments", c, None, "min", m["min"])
+            add("moments", c, None, "max", m["max"])
     for c, (q1, q3, lo, hi) in fences.items():
         for metric, v in (("q1", q1), ("q3", q3), ("lower", lo), ("upper", hi), ("outliers", outliers[c]),
                           ("outlier_pct", 100.0 * outliers[c] / n if n else None)):
             add("outliers", c, None, metric, v)
-    corr = {pair: p1[f"r{j}"] for j, pair in enumerate(pairs)}
+    corr = {pair: r for pair, r in profile.correlations(df, nums).items() if pair[0] != pair[1]}
     for (a, b), r in corr.items():
         add("correlations", a, b, "correlation", r)
     pos = {c: i for i, c in enumerate(nums)}
