@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a cell.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property), trimmed from both ends of a cell.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # A plain decimal number: optional sign, digits with at most one point (a
 # digit on at least one side), optional exponent. No separators, currency
@@ -27,21 +28,28 @@ FALSE_TOKENS = ["false", "no", "n", "f", "0"]
 STRICT_TRUE = ["True", "TRUE", "true"]
 STRICT_FALSE = ["False", "FALSE", "false"]
 
-# Date patterns tried against the first present value, in this order, with
-# the regular expression each must match in full and the positions of
-# year, month, day, hour, minute and second among its groups.
+# Date patterns tried against the first present value, in this order: the
+# name, the regular expression the text must match in full (digits
+# zero-padded, so every field sits at a fixed position), and the 1-based
+# (start, length) of year, month, day, hour, minute and second (None when the
+# pattern has no such field).
 DATE_PATTERNS = [
-    ("yyyy-MM-dd", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", (1, 2, 3, 0, 0, 0)),
-    ("yyyy-MM-dd'T'HH:mm:ss", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$", (1, 2, 3, 4, 5, 6)),
-    ("yyyy/MM/dd", r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", (1, 2, 3, 0, 0, 0)),
-    ("MM/dd/yyyy", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", (3, 1, 2, 0, 0, 0)),
-    ("dd.MM.yyyy", r"^([0-9]{2})[.]([0-9]{2})[.]([0-9]{4})$", (3, 2, 1, 0, 0, 0)),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+     ((1, 4), (6, 2), (9, 2), None, None, None)),
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+     ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))),
+    ("yyyy/MM/dd", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
+     ((1, 4), (6, 2), (9, 2), None, None, None)),
+    ("MM/dd/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+     ((7, 4), (1, 2), (4, 2), None, None, None)),
+    ("dd.MM.yyyy", r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$",
+     ((7, 4), (4, 2), (1, 2), None, None, None)),
 ]
 
 
 def strip_space(c: Column) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_number(c: Column) -> Column:
@@ -74,17 +82,17 @@ def strict_bool(c: Column) -> Column:
 
 def parse_with_pattern(c: Column, index: int) -> Column:
     """Timestamp of the text under DATE_PATTERNS[index]; NULL unless a real date."""
-    _, regex, (yi, mi, di, hi, ni, si) = DATE_PATTERNS[index]
+    _, regex, fields = DATE_PATTERNS[index]
 
     def part(i: int) -> Column:
-        if i == 0:
+        if fields[i] is None:
             return F.lit(0)
-        return F.regexp_extract(c, regex, i).cast("int")
+        start, length = fields[i]
+        return F.substring(c, start, length).try_cast("int")
 
-    ok = c.rlike(regex)
-    sec = part(si)
-    ts = F.try_make_timestamp_ntz(part(yi), part(mi), part(di), part(hi), part(ni), sec.cast("decimal(8,6)"))
-    return F.when(ok & (part(yi) >= 1) & (sec < 60), ts)
+    year, sec = part(0), part(5)
+    ts = F.try_make_timestamp_ntz(year, part(1), part(2), part(3), part(4), sec.cast("decimal(8,6)"))
+    return F.when(c.rlike(regex) & (year >= 1) & (sec < 60), ts)
 
 
 def matching_pattern(c: Column) -> Column:

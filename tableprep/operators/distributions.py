@@ -169,19 +169,23 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], value_of=None, rsd: f
                     exact_below: int = 200) -> DataFrame:
     """column_name, approx_distinct: HyperLogLog++ counts of present values.
 
-    The sketch merges by register maximum, so the result does not depend on
+    The cells are unpivoted and one sketch runs per column name, so the
+    aggregate stays a single sketch whatever the column count. Sketches
+    merge by register maximum, so the result does not depend on
     partitioning. Columns whose estimate is small are recounted exactly in a
     second pass whose shuffle is bounded by that small cardinality.
     """
     value_of = value_of or (lambda c: col_ref(c))
-    row = df.agg(*[F.approx_count_distinct(value_of(c), rsd).alias(f"d{i}") for i, c in enumerate(columns)]).collect()[0]
-    est = {c: row[f"d{i}"] for i, c in enumerate(columns)}
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), value_of(c).cast("string").alias("value"))
+                      for c in columns])
+    long = df.select(F.inline(cells))
+    rows = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("d")).collect()
+    est = {c: 0 for c in columns}
+    est.update({r["column_name"]: r["d"] for r in rows})
     small = [c for c in columns if est[c] <= exact_below]
     if small:
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), value_of(c).cast("string").alias("value")) for c in small])
-        exact = (df.select(F.inline(cells)).where(F.col("value").isNotNull())
-                   .distinct()
-                   .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect())
+        exact = (long.where(F.col("column_name").isin(small) & F.col("value").isNotNull()).distinct()
+                     .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect())
         counts = {c: 0 for c in small}
         counts.update({r["column_name"]: r["n"] for r in exact})
         est.update(counts)

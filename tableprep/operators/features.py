@@ -67,18 +67,26 @@ def datetime_parts(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return df.select(*[col_ref(k) for k in keep], *parts)
 
 
-def ranked_vocabulary(values: DataFrame, value_col: str = "value", partitions: int | None = None) -> DataFrame:
+def ranked_vocabulary(values: DataFrame, value_col: str = "value", partitions: int | None = None,
+                      collect_limit: int = BROADCAST_VOCABULARY) -> DataFrame:
     """Give each distinct value its 0-based rank in ascending order, at any size.
 
-    The distinct values are range-partitioned and materialised with a
-    reliable checkpoint, which fixes their partitioning; ranks are then each
-    partition's offset (from per-partition counts, one row per partition)
-    plus the row's position inside its sorted partition. No step puts all
-    values on one task.
+    A vocabulary of at most ``collect_limit`` values (fetched with that limit,
+    so never more) is ranked on the driver. Larger ones are range-partitioned
+    and materialised with a reliable checkpoint, which fixes their
+    partitioning; ranks are then each partition's offset (from per-partition
+    counts, one row per partition) plus the row's position inside its sorted
+    partition. No step puts all values on one task.
     """
     spark = values.sparkSession
-    workspace_dir(spark)
     distinct = values.select(F.col(value_col).alias("value")).where(F.col("value").isNotNull()).distinct()
+    if partitions is None:
+        head = distinct.limit(collect_limit + 1).collect()
+        if len(head) <= collect_limit:
+            dtype = values.schema[value_col].dataType.simpleString()
+            ranked = [(v, i) for i, v in enumerate(sorted(r["value"] for r in head))]
+            return spark.createDataFrame(ranked, f"value {dtype}, code bigint")
+    workspace_dir(spark)
     nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     ranged = distinct.repartitionByRange(nparts, "value").sortWithinPartitions("value").checkpoint()
     tagged = ranged.select("value", F.spark_partition_id().alias("_p"),
@@ -264,7 +272,7 @@ def fit_features(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequen
             model.onehot_values[c] = sorted(r["value"] for r in values)
             model.categorical.append([c, fill, len(values)])
         else:
-            vocab = ranked_vocabulary(df.select(col_ref(c).alias("value"))).checkpoint()
+            vocab = ranked_vocabulary(df.select(col_ref(c).alias("value")))
             size = vocab.count()
             model.vocabularies[c] = vocab
             model.categorical.append([c, fill, size])

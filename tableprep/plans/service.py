@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.plans import recipes, reports
+from tableprep.session import materialize
 from tableprep.sources import csv_export, csv_files
 
 STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_date", "is_remote",
@@ -66,7 +67,7 @@ def run_service(spark: SparkSession, files: DataFrame, batches: DataFrame, recip
     outcomes = csv_files.ingest_csv_files(files, f"{out_dir}/ingest")
     parsed_cells = csv_files.committed_rows(spark, f"{out_dir}/ingest").select(
         "file_id", "record_no", "header", "value")
-    table = uploads_table(spark, parsed_cells, files, batches).checkpoint()
+    table = materialize(uploads_table(spark, parsed_cells, files, batches), "upload-records")
     index = [("ingest_report", None, f"{out_dir}/ingest/manifest", outcomes.count()),
              ("uploads_table", None, None, table.count())]
 

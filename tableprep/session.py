@@ -7,11 +7,10 @@ local session, as in tests) is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,9 +36,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write df as Parquet to a fresh folder of the shared workspace and read
+    it back: the lineage is cut and the rows are computed once (a reliable
+    ``checkpoint()`` of an uncached DataFrame computes them twice)."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
