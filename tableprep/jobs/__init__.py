@@ -9,14 +9,8 @@ over the same tables and compares.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Inputs spread over the cluster are also kept (memory, then disk) when the
-# planner estimates them at no more than this, so multi-pass jobs read them
-# once. Larger inputs are recomputed from their files on every pass.
-CACHE_LIMIT_BYTES = 1 << 30
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one table of the service from ``<tables_dir>/<name>.parquet``.
@@ -30,18 +24,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     return spread_partitions(df) if spread else df
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def spread_partitions(df: DataFrame) -> DataFrame:
     """Round-robin repartition to the default parallelism when the input has
-    fewer partitions, and keep it when it is small (see CACHE_LIMIT_BYTES)."""
+    fewer partitions than that."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    out = df.repartition(target)
-    if estimated_bytes(df) <= CACHE_LIMIT_BYTES:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    return out
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
