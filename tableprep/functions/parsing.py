@@ -92,7 +92,8 @@ def parse_with_pattern(c: Column, index: int) -> Column:
 
     year, sec = part(0), part(5)
     ts = F.try_make_timestamp_ntz(year, part(1), part(2), part(3), part(4), sec.cast("decimal(8,6)"))
-    return F.when(c.rlike(regex) & (year >= 1) & (sec < 60), ts)
+    # Fields are read only for text that already has the pattern's shape.
+    return F.when(c.rlike(regex), F.when((year >= 1) & (sec < 60), ts))
 
 
 def matching_pattern(c: Column) -> Column:
