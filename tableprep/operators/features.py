@@ -102,6 +102,39 @@ def ranked_vocabulary(values: DataFrame, value_col: str = "value", partitions: i
                   .select("value", (F.col("_off") + local).alias("code")))
 
 
+def vocabularies(df: DataFrame, columns: Sequence[str], limit: int = BROADCAST_VOCABULARY) -> tuple[dict, dict]:
+    """({column: DataFrame(value, code)}, {column: size}) for text columns in two jobs.
+
+    The distinct (column, value) pairs are counted per column first; the
+    values of every column with at most ``limit`` of them are then fetched
+    together (bounded by the counts) and ranked on the driver. Larger
+    vocabularies are ranked with the distributed ``ranked_vocabulary``.
+    """
+    if not columns:
+        return {}, {}
+    spark = df.sparkSession
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).cast("string").alias("value"))
+                      for c in columns])
+    distinct = df.select(F.inline(cells)).where(F.col("value").isNotNull()).distinct()
+    sizes = {c: 0 for c in columns}
+    sizes.update({r["column_name"]: r["n"] for r in
+                  distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()})
+    small = [c for c in columns if sizes[c] <= limit]
+    values: dict = {c: [] for c in small}
+    if small:
+        for r in distinct.where(F.col("column_name").isin(small)).collect():
+            values[r["column_name"]].append(r["value"])
+    out = {}
+    for c in columns:
+        if c in values:
+            ranked = [(v, i) for i, v in enumerate(sorted(values[c]))]
+            out[c] = spark.createDataFrame(ranked, "value string, code bigint")
+        else:
+            out[c] = ranked_vocabulary(df.select(col_ref(c).cast("string").alias("value")), partitions=None,
+                                       collect_limit=0)
+    return out, sizes
+
+
 @dataclass
 class FeatureModel:
     """Fitted statistics of a feature build; ``transform`` applies them."""
@@ -259,6 +292,9 @@ def fit_features(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequen
     with_parts = df.select(*[col_ref(c) for c in cats + bools],
                            *[date_part(col_ref(c), p).alias(k) for k, (c, p) in part_cols.items()])
     found = modes(with_parts, cats + bools + list(part_cols))
+    label_vocab, label_sizes = ({}, {})
+    if options.categorical_encoding == "label":
+        label_vocab, label_sizes = vocabularies(df, [c for c in cats if c in found])
     for c in cats:
         if c not in found:
             continue
@@ -272,10 +308,8 @@ def fit_features(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequen
             model.onehot_values[c] = sorted(r["value"] for r in values)
             model.categorical.append([c, fill, len(values)])
         else:
-            vocab = ranked_vocabulary(df.select(col_ref(c).alias("value")))
-            size = vocab.count()
-            model.vocabularies[c] = vocab
-            model.categorical.append([c, fill, size])
+            model.vocabularies[c] = label_vocab[c]
+            model.categorical.append([c, fill, label_sizes[c]])
     for c in bools:
         if c in found:
             model.boolean.append([c, found[c][0]])
