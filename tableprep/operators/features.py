@@ -16,6 +16,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -356,5 +357,36 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out
 
 
+class FeatureBuilder(Estimator):
+    """A ``pyspark.ml`` Estimator around ``fit_features``, so the feature build
+    can stand in an ML ``Pipeline``; ``fit`` returns a ``FeatureBuilderModel``."""
+
+    def __init__(self, numeric=(), categorical=(), boolean=(), datetime=(), options: FeatureOptions | None = None,
+                 keep=()):
+        super().__init__()
+        self.columns = {"numeric": list(numeric), "categorical": list(categorical), "boolean": list(boolean),
+                        "datetime": list(datetime)}
+        self.options = options or FeatureOptions()
+        self.keep = list(keep)
+
+    def _fit(self, dataset: DataFrame) -> "FeatureBuilderModel":
+        fitted = fit_features(dataset, options=self.options, **self.columns)
+        return FeatureBuilderModel(fitted, self.keep)
+
+
+class FeatureBuilderModel(Model):
+    """The fitted statistics of a ``FeatureBuilder``; ``transform`` is one
+    projection (plus vocabulary joins for label codes)."""
+
+    def __init__(self, fitted: FeatureModel, keep=()):
+        super().__init__()
+        self.fitted = fitted
+        self.keep = list(keep)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.fitted.transform(dataset, keep=self.keep)
+
+
 __all__ = ["FeatureOptions", "FeatureModel", "fit_features", "datetime_parts", "date_part",
-           "ranked_vocabulary", "category_vocabulary", "split_by_role"]
+           "ranked_vocabulary", "vocabularies", "category_vocabulary", "split_by_role",
+           "FeatureBuilder", "FeatureBuilderModel"]

@@ -106,3 +106,22 @@ def test_ranked_vocabulary_across_partitions(spark):
 def test_unknown_options_rejected():
     with pytest.raises(ValueError):
         FeatureOptions("mode", "onehot", "standard").validate()
+
+
+def test_feature_builder_in_an_ml_pipeline(spark, table):
+    from pyspark.ml import Pipeline
+
+    builder = features.FeatureBuilder(numeric=["x"], categorical=["s"], options=FeatureOptions("median", "label", "none"),
+                                      keep=["id"])
+    model = Pipeline(stages=[builder]).fit(table)
+    out = {r.id: r for r in model.transform(table).collect()}
+    assert out[5].num__x == 3.0 and out[4].cat__s == 2.0
+
+
+def test_vocabularies_small_and_large_paths(spark):
+    df = spark.createDataFrame([(str(i % 7), str(i % 3)) for i in range(50)], "a string, b string")
+    vocab, sizes = features.vocabularies(df, ["a", "b"], limit=5)
+    assert sizes == {"a": 7, "b": 3}
+    for c, n in sizes.items():
+        got = sorted((r.code, r.value) for r in vocab[c].collect())
+        assert got == list(enumerate(sorted(str(i) for i in range(n))))
