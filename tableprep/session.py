@@ -1,8 +1,8 @@
 """Where jobs keep their intermediate and output tables.
 
 Jobs that cut lineage or write tables use the shared folder named by the
-cluster in ``spark.checkpoint.dir``. Only when that setting is absent (a
-local session, as in tests) is a private folder created and registered.
+cluster in ``spark.checkpoint.dir``. Only a local session without that
+setting (as in tests) gets a private folder; on a cluster it must be set.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def workspace_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         path = tempfile.mkdtemp(prefix="tableprep-")
         spark.conf.set(_CHECKPOINT_KEY, path)
         spark.sparkContext.setCheckpointDir(path)
