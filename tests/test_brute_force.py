@@ -71,3 +71,30 @@ def test_quality_reports_are_nested_and_complete(spark, data_dir):
         assert rep.data_quality.raw.score == summary[(rid, "raw")].score
         assert [s.step_no for s in rep.transformations_applied] == list(range(1, len(rep.transformations_applied) + 1))
         assert len(rep.column_types) == summary[(rid, "cleaned")].column_count
+
+
+def test_payroll_without_correlated_drops_what_the_walk_drops(spark, data_dir):
+    from tableprep.jobs import payroll_clean
+
+    tables = os.path.join(data_dir, "sf0.001")
+    dropped = {r.column_name for r in payroll_clean.payroll_drop_correlated_features(spark, tables).collect() if r.dropped}
+    kept = payroll_clean.payroll_without_correlated(spark, tables)
+    source = pq.read_schema(os.path.join(tables, "payroll_metrics.parquet")).names
+    assert kept.columns == [c for c in source if c not in dropped]
+    assert kept.count() == pq.read_metadata(os.path.join(tables, "payroll_metrics.parquet")).num_rows
+
+
+def test_staff_typed_table_follows_the_decisions(spark, data_dir):
+    from tableprep.jobs import staff
+    from tableprep.operators import coerce
+
+    tables = os.path.join(data_dir, "sf0.001")
+    typed = staff.staff_typed_table(spark, tables)
+    raw = spark.read.parquet(os.path.join(tables, "staff_rows.parquet"))
+    decisions = {d["column_name"]: d["to_type"] for d in coerce.column_decisions(raw, batches.STAFF_DATA,
+                                                                                  order_by="line_no")}
+    spark_type = {"bigint": "bigint", "double": "double", "boolean": "boolean", "timestamp": "timestamp_ntz",
+                  "string": "string"}
+    types = dict(typed.dtypes)
+    assert {c: types[c] for c in batches.STAFF_DATA} == {c: spark_type[t] for c, t in decisions.items()}
+    assert typed.count() == raw.count()
