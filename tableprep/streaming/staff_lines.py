@@ -6,7 +6,9 @@ already seen. The table of loaded lines is therefore itself the
 de-duplication state: each micro-batch (``foreachBatch``)
 
 1. drops copies inside the micro-batch,
-2. anti-joins the new keys with the lines loaded by earlier epochs,
+2. anti-joins the new keys with the lines loaded by earlier epochs (the
+   micro-batch's keys, when few, are broadcast so the store is scanned
+   without a shuffle),
 3. writes the new lines to ``lines/epoch=<id>``,
 4. writes the new distinct data tuples (anti-joined with earlier ones) to
    ``tuples/epoch=<id>``, and
@@ -31,6 +33,10 @@ from pyspark.sql.types import StructType
 
 from tableprep.functions.missing import col_ref, text_missing
 
+# A micro-batch with at most this many distinct keys is broadcast to find its
+# keys among earlier epochs, so the stored table is scanned without a shuffle.
+BROADCAST_KEYS = 2_000_000
+
 STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_date", "is_remote",
               "performance_score", "tenure_years", "office", "notes"]
 KEYS = ["batch_id", "line_no"]
@@ -48,6 +54,23 @@ def _earlier(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("epoch") < epoch)
 
 
+def _unseen(new: DataFrame, earlier: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``new`` whose keys are not in ``earlier``.
+
+    When the new keys are few (counted, at most BROADCAST_KEYS) they are
+    broadcast into a semi-join over the stored keys, which then scans the
+    store map-side; only the few matches meet ``new`` in the anti-join.
+    """
+    if earlier is None:
+        return new
+    keys = list(keys)
+    new_keys = new.select(*keys)
+    if new_keys.count() <= BROADCAST_KEYS:
+        seen = earlier.select(*keys).join(F.broadcast(new_keys), keys, "left_semi")
+        return new.join(seen, keys, "left_anti")
+    return new.join(earlier.select(*keys), keys, "left_anti")
+
+
 def tuple_key(columns: Sequence[str] = STAFF_DATA):
     """A collision-safe key of the raw data cells; NULL differs from any text."""
     return F.sha2(F.to_json(F.array(*[col_ref(c) for c in columns])), 256)
@@ -65,20 +88,21 @@ class StaffLineLoader:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        new = batch.dropDuplicates(KEYS)
-        earlier = _earlier(spark, self.path("lines"), epoch)
-        if earlier is not None:
-            new = new.join(earlier.select(*KEYS), KEYS, "left_anti")
+        fresh = batch.dropDuplicates(KEYS).persist()
         target = f"{self.path('lines')}/epoch={epoch}"
-        new.write.mode("overwrite").parquet(target)
+        try:
+            _unseen(fresh, _earlier(spark, self.path("lines"), epoch), KEYS).write.mode("overwrite").parquet(target)
+        finally:
+            fresh.unpersist()
         lines = spark.read.parquet(target)
 
-        tuples = lines.select("batch_id", tuple_key(self.data_columns).alias("tuple_key")).distinct()
-        earlier_t = _earlier(spark, self.path("tuples"), epoch)
-        if earlier_t is not None:
-            tuples = tuples.join(earlier_t.select("batch_id", "tuple_key"), ["batch_id", "tuple_key"], "left_anti")
+        distinct_tuples = lines.select("batch_id", tuple_key(self.data_columns).alias("tuple_key")).distinct().persist()
         t_target = f"{self.path('tuples')}/epoch={epoch}"
-        tuples.write.mode("overwrite").parquet(t_target)
+        try:
+            tuples = _unseen(distinct_tuples, _earlier(spark, self.path("tuples"), epoch), ["batch_id", "tuple_key"])
+            tuples.write.mode("overwrite").parquet(t_target)
+        finally:
+            distinct_tuples.unpersist()
         new_tuples = spark.read.parquet(t_target).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_tuples"))
 
         missing = [F.count_if(text_missing(col_ref(c))).alias(f"missing__{c}") for c in self.data_columns]
