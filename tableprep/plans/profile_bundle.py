@@ -1,4 +1,4 @@
-"""The full profile of a table in five shared passes.
+"""The full profile of a table in a few shared passes.
 
 Run separately, the profiles repeat most of their statistics (missing
 counts feed the summary, the score and the advice; fences feed outliers
@@ -8,9 +8,9 @@ and the score). Here every statistic is computed once:
    numeric parse counts of text columns; plus moments grouped by column and
    correlations grouped by column pair (unpivoted, small generated code);
 2. exact quartiles of the numeric columns (bracketed, skew-safe);
-3. outlier counts per column and outlier rows, with the fences of pass 2;
-4. distinct rows (one shuffle on all columns, map-side combined);
-5. distinct values and previews per column (one shuffle on column, value).
+3. one grouping by all columns (map-side combined): distinct rows, and
+   outlier counts and rows with the fences of pass 2, weighted by copies;
+4. distinct values and previews per column (one shuffle on column, value).
 
 The result is a long table: section, column_name, other_column, metric,
 value, text.
@@ -62,7 +62,7 @@ def profile_table(df: DataFrame, order_by: str, k: float = 1.5, correlation_thre
     n = p1["rows"]
     missing = {f.name: p1[f"m{i}"] for i, f in enumerate(fields)}
 
-    # Pass 2 and 3: fences, then outlier counts and rows.
+    # Pass 2: exact quartiles for the fences.
     qs = collect_quantiles(df, nums, [0.25, 0.75])
     fences = {c: (q[1][0], q[1][1], q[1][0] - k * (q[1][1] - q[1][0]), q[1][1] + k * (q[1][1] - q[1][0]))
               for c, q in qs.items()}
@@ -70,15 +70,20 @@ def profile_table(df: DataFrame, order_by: str, k: float = 1.5, correlation_thre
     any_out = F.lit(False)
     for t in tests.values():
         any_out = any_out | t
-    out_exprs = [F.count_if(any_out).alias("outlier_rows")] + [F.count_if(t).alias(f"o_{i}") for i, t in enumerate(tests.values())]
-    p3 = df.agg(*out_exprs).collect()[0]
-    outliers = {c: p3[f"o_{i}"] for i, c in enumerate(tests)}
 
-    # Pass 4: duplicate rows.
-    _, distinct = profile.duplicate_counts(df)
-    dups = n - distinct
-
-    # Pass 5: distinct values and previews.
+    # Pass 3: one grouping by all columns gives the distinct
+    # rows, and outlier counts are sums over them weighted by their copies.
+    grouped = df.groupBy(*[col_ref(f.name) for f in fields]).agg(F.count(F.lit(1)).alias("__c"))
+    w = F.col("__c")
+    out_exprs = [F.sum(w).alias("rows"), F.count(F.lit(1)).alias("distinct"),
+                 F.sum(w * any_out.cast("long")).alias("outlier_rows")]
+    out_exprs += [F.sum(w * t.cast("long")).alias(f"o_{i}") for i, t in enumerate(tests.values())]
+    p3 = grouped.agg(*out_exprs).collect()[0]
+    outliers = {c: p3[f"o_{i}"] or 0 for i, c in enumerate(tests)}
+    dups = (p3["rows"] or 0) - (p3["distinct"] or 0)
+    outlier_rows = p3["outlier_rows"] or 0
+
+    # Pass 4: distinct values and previews.
     uniques = {r["column_name"]: (r["unique_values"], r["preview"])
                for r in profile.unique_value_summary(df, order_by=order_by).collect()}
 
@@ -123,7 +128,7 @@ def profile_table(df: DataFrame, order_by: str, k: float = 1.5, correlation_thre
     mixed = [c for i, c in enumerate(texts) if p1[f"tp{i}"] and
              quality.MIXED_LOW <= p1[f"tk{i}"] / p1[f"tp{i}"] < quality.MIXED_HIGH]
     dtype_ratio = len(mixed) / len(texts) if texts else 0.0
-    score = quality.score_from_parts(n, len(fields), sum(missing.values()), dups, p3["outlier_rows"], dtype_ratio)
+    score = quality.score_from_parts(n, len(fields), sum(missing.values()), dups, outlier_rows, dtype_ratio)
     for metric in ("score", "missing_penalty", "duplicate_penalty", "outlier_penalty", "dtype_penalty"):
         add("quality", None, None, metric, getattr(score, metric))
 
