@@ -11,7 +11,7 @@ from tableprep.session import new_run_dir
 
 
 def payroll_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full profile of the payroll table in five shared passes, as a long table."""
+    """The full profile of the payroll table from a few shared passes, as a long table."""
     return profile_bundle.profile_table(read_table(spark, tables_dir, "payroll_metrics"), order_by="entry_id")
 
 
