@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,16 @@ def ship_package(spark: SparkSession) -> None:
             out.write(source, source.relative_to(root))
     context.addPyFile(str(archive))
     context._tableprep_shipped = True
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes, one row at least: what
+    numpy derives from a batch is many times its size."""
+    for batch in batches:
+        rows = max(1, len(batch) * limit // max(1, batch.nbytes))
+        for at in range(0, len(batch), rows):
+            part = batch.slice(at, rows)
+            if len(part) > 1 and part.nbytes > 4 * limit:
+                yield from small_batches([part], limit)
+            else:
+                yield part

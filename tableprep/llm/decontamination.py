@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.common import ship_package, table
+from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.llm.shingles import mix, word_hashes
 from tableprep.session import materialize
 
@@ -169,7 +169,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: st
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r["text"] for r in own]))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = list(index.value.matches(batch.column(1)))
                 at, item, score, share = zip(*found) if found else ([],) * 4
                 yield pa.record_batch([batch.column(0).take(pa.array(at, pa.int64())), pa.array([names[i] for i in item], name_type),

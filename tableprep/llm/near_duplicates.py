@@ -24,13 +24,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.common import ship_package, table
+from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.llm.links import components
 from tableprep.llm.shingles import mix, shingle_sets
 from tableprep.session import materialize
@@ -46,7 +47,7 @@ LEAF = 16
 def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """The n-grams that most texts hold, as far as single batches show it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, n = np.unique(np.concatenate([*shingle_sets(batch.column(0), words), np.empty(0, np.uint64)]), return_counts=True)
             often = n >= max(4, len(batch) // 500)
             yield pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["h", "n"])
@@ -59,7 +60,7 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 def _features(docs: DataFrame, words: int, share: float, common: np.ndarray) -> DataFrame:
     """Per document: size and 128-bit digest of its set, its prefix and its bitmap."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for s in shingle_sets(batch.column(1), words):
                 late = np.isin(s, common, assume_unique=True)
@@ -80,7 +81,7 @@ def _features(docs: DataFrame, words: int, share: float, common: np.ndarray) ->
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sides = [shingle_sets(batch.column(i), words) for i in (2, 3)]
             good = []
             for x, y in zip(*sides):
@@ -141,7 +142,7 @@ def _bucket_pairs(buckets: DataFrame, share: float) -> DataFrame:
     """Candidate pairs of all buckets (h, band, size, id, part, bits)."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             rows = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks() if batch or rest else None
             if not rows:
                 return

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.char_tagger import STRIDE, WINDOW, CharTagger, Span
-from tableprep.llm.common import ship_package, table
+from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.llm.spans import span_report
 
 KINDS = ("email", "ip", "card", "phone")
@@ -156,7 +156,7 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, id: str = "do
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("added", pa.bool_())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             maybe = pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(batch.column(1), MAYBE), False))
             found: list = [[]] * len(batch)
             for i, spans in zip(maybe.to_pylist(), all_spans(batch.column(1).take(maybe).to_pylist(), tagger)):

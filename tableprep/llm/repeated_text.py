@@ -21,6 +21,7 @@ each other; an empty table gives an empty result. Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.common import ship_package, table
+from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.llm.shingles import mix
 from tableprep.llm.suffixes import repeated_suffixes
 from tableprep.session import materialize
@@ -73,7 +74,7 @@ def _occurrences(docs: DataFrame, length: int) -> DataFrame:
     names = ["gram", "context", "key", "at", "high", "low"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [np.empty((6, 0), np.int64)]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else ()
@@ -94,7 +95,7 @@ def _resolve(contexts: DataFrame, length: int) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in [*batches, None]:
+        for batch in chain(batches, [None]):
             parts = [b for b in (rest, batch) if b is not None and len(b)]
             if not parts:
                 continue
@@ -159,7 +160,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id: str = "doc_id", te
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, all_spans, kept = batch.column(1).cast(pa.binary()), [], []
             for data, own in zip(texts.to_pylist(), batch.column(2).to_pylist()):
                 merged: list[dict] = []

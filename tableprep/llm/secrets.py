@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tableprep.llm.common import ship_package, table
+from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.llm.spans import span_report
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -80,7 +80,7 @@ def scan_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", vocabu
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             maybe = pc.fill_null(pc.match_substring_regex(batch.column(1), MAYBE), False)
             found: list = [[]] * len(batch)
             for i in pc.indices_nonzero(maybe).to_pylist():

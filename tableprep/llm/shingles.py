@@ -54,7 +54,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     sets = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a >= words:
-            sets.append(np.unique(runs[a:b - words + 1]))
+            own = np.sort(runs[a:b - words + 1])
+            sets.append(own[np.append(True, own[1:] != own[:-1])])
         else:
             whole = np.zeros(min(1, b - a), np.uint64)
             for j in range(a, b):

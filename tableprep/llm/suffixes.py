@@ -14,7 +14,7 @@ import numpy as np
 #: Bytes sorted by multikey quicksort before the tries take over.
 SHALLOW = 32
 #: Bytes compared at a time in the tries.
-_CHUNK = 1 << 26
+_CHUNK = 1 << 21
 
 
 def _regroup(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

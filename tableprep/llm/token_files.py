@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableprep.llm.common import ship_package, table
+from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.session import materialize, new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, id: str = "doc_id", text: str
         part = TaskContext.get().partitionId()
         name, writer, index = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}", None, None
         n_docs, n_tokens, rest = 0, 0, np.empty(0, np.uint32)
-        for batch in batches:
+        for batch in small_batches(batches):
             if writer is None:
                 writer = pa.ipc.new_file(store.open_output_stream(f"{name}.arrow"), _sequences(rest, 0, length).schema)
                 index_schema = pa.schema([("id", batch.schema.field(0).type), ("start", pa.int64()), ("n_tokens", pa.int64())])

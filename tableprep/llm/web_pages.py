@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.common import ship_package, table
+from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.session import materialize
 
 #: Pages per host that its wrapper is learned from, those with the lowest hashes.
@@ -212,7 +212,7 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(maxsize=1000)(json.loads)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [read(parse(page), load(wrapper)) if page and wrapper else ""
                      for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
