@@ -28,7 +28,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.llm.common import ship_package, small_batches, table
@@ -178,8 +178,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     sets = features.join(copies.where("id = a").select("id").distinct(), "id").dropDuplicates(["id"])
     sets = materialize(sets.select("id", "size", "first", "bits"), "distinct-sets")
 
+    # Most n-grams occur in one set only and cannot link anything.
     keys = sets.select("id", "size", F.posexplode("first").alias("at", "h"))
-    early = materialize(keys.where(F.col("at") < FIRST).drop("at"), "first-buckets")
+    keys = materialize(keys.join(keys.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h"), "h"), "shared-ngrams")
+    turn = Window.partitionBy("id").orderBy("at")
+    early = keys.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= FIRST).drop("at", "turn")
     leads = early.groupBy("h").agg(F.min(F.struct("id", "size")).alias("lead"))
     stars = early.join(leads, "h").where("id <> lead.id").where(
         F.least("size", "lead.size") >= share * F.greatest("size", "lead.size") - F.lit(1e-9))
