@@ -113,7 +113,10 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their failing lines removed."""
     judged = line_cleaned(docs, text)
     row = F.col(judged.columns[-1])
-    return judged.where(row["kept"]).withColumn(text, row["text"]).select(*docs.columns)
+    # The row number keeps the optimizer from copying the verdict's whole expression into the scan's filter.
+    number = free_name(judged, "number")
+    judged = judged.withColumn(number, F.monotonically_increasing_id()).where(row["kept"] & (F.col(number) >= 0))
+    return judged.withColumn(text, row["text"]).select(*docs.columns)
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

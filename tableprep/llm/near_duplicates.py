@@ -41,6 +41,8 @@ COMMON = 20_000
 #: Buckets per document through which near copies find a first link.
 FIRST = 4
 BITS = 512
+#: Hash buckets of ids, by which texts outside all candidate pairs are left where they are.
+BUCKETS = 1 << 20
 LEAF = 16
 
 
@@ -89,6 +91,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> Dat
                 good.append(both > 0 and both >= share * (len(x) + len(y) - both) - 1e-9)
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
+    # Only texts whose id shares a hash bucket with one of the pairs' ids are moved; the buckets are a few MB at most.
+    bucket = lambda id_: F.pmod(F.xxhash64(id_), F.lit(BUCKETS)).alias("bucket")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket("id")).distinct()
+    docs = docs.withColumn("bucket", bucket("id")).join(F.broadcast(wanted), "bucket", "left_semi")
     one, two = (docs.select(F.col("id").alias(i), F.col("text").alias(f"text_{i}")) for i in "ab")
     texts = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
     return texts.mapInArrow(check, "a long, b long")
@@ -201,7 +207,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     buckets = open_.join(part, "id").select("h", "band", "size", "id", "part", "bits")
     buckets = buckets.repartition("h", "band").sortWithinPartitions("h", "band", "size", "id")
     rest = materialize(_bucket_pairs(buckets, share), "tree-pairs")
-    more = _similar(rest, docs, words, share)
+    more = materialize(_similar(rest, docs, words, share), "tree-links")
     final = components(linked.unionByName(more))
 
     whole = copies.join(final, copies["a"] == final["id"], "left").select(copies["id"], F.coalesce("component", "a").alias("component"))

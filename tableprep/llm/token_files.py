@@ -2,8 +2,8 @@
 
 The documents' token ids, each followed by an end id, form one long stream in
 id order. Each task writes its range of documents to an Arrow IPC file whose
-batches hold two fixed-size lists: ``ids`` and ``mask`` (1 for a token, 0 for
-the padding after the file's last token). All sequences have the same length,
+batches hold two fixed-size lists: ``ids`` (16 bits wide if the vocabulary fits)
+and ``mask`` (true for a token, false for the padding after the file's last one). All sequences have the same length,
 so sequence n of a memory-mapped file is a pointer calculation away. A second
 file beside it lists where each document starts.
 
@@ -123,7 +123,7 @@ def _encoder(path: str) -> WordEncoder:
 
 
 def _sequences(ids: np.ndarray, n_real: int, length: int) -> pa.RecordBatch:
-    mask = (np.arange(len(ids)) < n_real).astype(np.uint8)
+    mask = np.arange(len(ids)) < n_real
     lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask)]
     return pa.record_batch(lists, names=["ids", "mask"])
 
@@ -141,14 +141,15 @@ def write_token_files(docs: DataFrame, path: str, id: str = "doc_id", text: str
         store.create_dir(folder, recursive=True)
         part = TaskContext.get().partitionId()
         name, writer, index = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}", None, None
-        n_docs, n_tokens, rest = 0, 0, np.empty(0, np.uint32)
+        wide = np.uint16 if max(len(_encoder(vocabulary).closes) - 1, end_id) < 1 << 16 else np.uint32
+        n_docs, n_tokens, rest = 0, 0, np.empty(0, wide)
         for batch in small_batches(batches):
             if writer is None:
                 writer = pa.ipc.new_file(store.open_output_stream(f"{name}.arrow"), _sequences(rest, 0, length).schema)
                 index_schema = pa.schema([("id", batch.schema.field(0).type), ("start", pa.int64()), ("n_tokens", pa.int64())])
                 index = pa.ipc.new_file(store.open_output_stream(f"{name}.docs.arrow"), index_schema)
             ids, sizes = _encoder(vocabulary).encode(batch.column(1))
-            ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+            ids, sizes = np.insert(ids.astype(wide), np.cumsum(sizes), end_id), sizes + 1
             index.write(pa.record_batch([batch.column(0), pa.array(n_tokens + np.cumsum(sizes) - sizes), pa.array(sizes)],
                                         schema=index_schema))
             n_docs, n_tokens, rest = n_docs + len(batch), n_tokens + len(ids), np.concatenate([rest, ids])
