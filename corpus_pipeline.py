@@ -8,6 +8,7 @@ shared storage before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableprep.llm import decontamination, line_cleaning, mixing, near_duplicates, token_files
 from tableprep.llm.common import table
@@ -16,7 +17,7 @@ from tableprep.session import materialize, new_run_dir
 
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that aren't running text and documents with little else."""
-    return line_cleaning.clean_lines(docs)
+    return line_cleaning.clean_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
