@@ -34,15 +34,15 @@ STRICT_FALSE = ["False", "FALSE", "false"]
 # (start, length) of year, month, day, hour, minute and second (None when the
 # pattern has no such field).
 DATE_PATTERNS = [
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
      ((1, 4), (6, 2), (9, 2), None, None, None)),
-    ("yyyy-MM-dd'T'HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    ("yyyy-MM-dd'T'HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z",
      ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))),
-    ("yyyy/MM/dd", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
+    ("yyyy/MM/dd", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z",
      ((1, 4), (6, 2), (9, 2), None, None, None)),
-    ("MM/dd/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+    ("MM/dd/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
      ((7, 4), (1, 2), (4, 2), None, None, None)),
-    ("dd.MM.yyyy", r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$",
+    ("dd.MM.yyyy", r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}\z",
      ((7, 4), (4, 2), (1, 2), None, None, None)),
 ]
 

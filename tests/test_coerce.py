@@ -96,3 +96,10 @@ def test_conversion_report_by_batch(spark):
     assert report["is_remote"].method == "boolean_map"
     assert "age" not in report
     assert "employee_id" not in report
+
+
+def test_a_date_followed_by_a_line_break_matches_no_pattern(spark):
+    from tableprep.functions.parsing import DATE_PATTERNS
+
+    df = spark.createDataFrame([("2021-01-01",), ("2021-01-01\n",)], "d string")
+    assert [r[0] for r in df.select(df.d.rlike(DATE_PATTERNS[0][1])).collect()] == [True, False]
