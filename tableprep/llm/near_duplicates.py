@@ -13,7 +13,9 @@ No link is lost, and no group of copies is compared pair by pair:
    bitmaps below and the range of sizes. Two trees are walked together; a pair
    of nodes whose largest possible overlap is too small, or that lies within one
    component, is dropped with everything below it.
-5. The pairs left over are checked on the whole sets, and components are final.
+5. Parity maps (one bit per n-gram of the set or more, flipped by each n-gram
+   that falls on it) give the least number of n-grams in which two sets differ.
+   Only pairs that may still be similar are checked on the whole texts.
 
 Odd rows: texts that are null or without words link with nothing; rows with a
 null id are left out, and rows that share an id count as one document, by the
@@ -46,6 +48,18 @@ BUCKETS = 1 << 20
 LEAF = 16
 
 
+def _parity(s: np.ndarray) -> bytes:
+    """A bit map with at least as many bits as the set has members, in which each
+    member flips one bit. Where two maps differ, the sets do."""
+    bits = max(BITS, 1 << (len(s) - 1).bit_length())
+    return np.packbits((np.bincount((s & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def _folded(marks: bytes, size: int) -> np.ndarray:
+    """The parity map of the same set with ``size`` bytes only."""
+    return np.bitwise_xor.reduce(np.frombuffer(marks, np.uint8).reshape(-1, size), axis=0)
+
+
 def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """The n-grams that most texts hold, as far as single batches show it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +74,7 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _features(docs: DataFrame, words: int, share: float, common: np.ndarray) -> DataFrame:
-    """Per document: size and 128-bit digest of its set, its prefix and its bitmap."""
+    """Per document: size and 128-bit digest of its set, its prefix, its bitmap and its parity map."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
@@ -70,14 +84,30 @@ def _features(docs: DataFrame, words: int, share: float, common: np.ndarray) ->
                 bits = np.zeros(BITS, np.uint8)
                 bits[s >> np.uint64(55)] = 1
                 rows.append((len(s), int(s.sum().view(np.int64)), int(mix(s).sum().view(np.int64)), first.view(np.int64),
-                             np.packbits(bits).tobytes()))
-            size, one, two, first, bits = zip(*rows) if rows else ([],) * 5
+                             np.packbits(bits).tobytes(), _parity(s)))
+            size, one, two, first, bits, marks = zip(*rows) if rows else ([],) * 6
             yield pa.record_batch([batch.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                                   pa.array(first, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                                  names=["id", "size", "one", "two", "first", "bits"])
+                                   pa.array(first, pa.list_(pa.int64())), pa.array(bits, pa.binary()), pa.array(marks, pa.binary())],
+                                  names=["id", "size", "one", "two", "first", "bits", "marks"])
 
     return docs.select("id", "text").mapInArrow(
-        describe, "id long, size long, one long, two long, first array<long>, bits binary")
+        describe, "id long, size long, one long, two long, first array<long>, bits binary, marks binary")
+
+
+def _may_be_similar(pairs: DataFrame, sets: DataFrame, share: float) -> DataFrame:
+    """The pairs (a, b) whose parity maps leave room for enough common n-grams."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for total, x, y in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+                size = min(len(x), len(y))
+                apart = int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum())
+                good.append(apart <= (1 - share) / (1 + share) * total + 1e-9)
+            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+
+    one, two = (sets.select(F.col("id").alias(i), F.col("size").alias(f"size_{i}"), F.col("marks").alias(f"marks_{i}")) for i in "ab")
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", F.expr("size_a + size_b"), "marks_a", "marks_b")
+    return both.mapInArrow(check, "a long, b long")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> DataFrame:
@@ -100,6 +130,16 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> Dat
     return texts.mapInArrow(check, "a long, b long")
 
 
+def _short_marks(sets: DataFrame) -> DataFrame:
+    """(id, size, bits, marks) with all parity maps folded to one length."""
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [_folded(x, BITS // 8).tobytes() for x in batch.column(3).to_pylist()]
+            yield batch.set_column(3, "marks", pa.array(marks, pa.binary()))
+
+    return sets.select("id", "size", "bits", "marks").mapInArrow(fold, "id long, size long, bits binary, marks binary")
+
+
 class _Node:
     """A run of a bucket's sets, in order of size."""
 
@@ -114,7 +154,7 @@ class _Node:
             _Node(slice(*r), size, part, bits) for r in ((rows.start, middle), (middle, rows.stop))]
 
 
-def _tree_pairs(size: np.ndarray, part: np.ndarray, bits: np.ndarray, share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tree_pairs(size: np.ndarray, part: np.ndarray, bits: np.ndarray, marks: np.ndarray, share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a bucket that may be similar and lie in different components."""
     root = _Node(slice(0, len(size)), size, part, bits)
     todo = [(root, root)]
@@ -138,14 +178,15 @@ def _tree_pairs(size: np.ndarray, part: np.ndarray, bits: np.ndarray, share: flo
         else:
             i, j = np.meshgrid(np.arange(x.rows.start, x.rows.stop), np.arange(y.rows.start, y.rows.stop), indexing="ij")
             i, j = i[i < j] if x is y else i.ravel(), j[i < j] if x is y else j.ravel()
-            apart = np.bitwise_count(bits[i] ^ bits[j]).sum(1)
+            i, j = (k[part[i] != part[j]] for k in (i, j))
+            apart = np.bitwise_count(marks[i] ^ marks[j]).sum(1)
             total = size[i] + size[j]
-            fits = (part[i] != part[j]) & ((total - apart) / 2 >= share / (1 + share) * total - 1e-9) & (size[i] >= share * size[j] - 1e-9)
+            fits = ((total - apart) / 2 >= share / (1 + share) * total - 1e-9) & (size[i] >= share * size[j] - 1e-9)
             yield i[fits], j[fits]
 
 
 def _bucket_pairs(buckets: DataFrame, share: float) -> DataFrame:
-    """Candidate pairs of all buckets (h, band, size, id, part, bits)."""
+    """Candidate pairs of all buckets (h, band, size, id, part, bits, marks)."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in chain(batches, [None]):
@@ -153,14 +194,14 @@ def _bucket_pairs(buckets: DataFrame, share: float) -> DataFrame:
             if not rows:
                 return
             h, band, size, id_, part = (rows[c].to_numpy() for c in ("h", "band", "size", "id", "part"))
-            bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
+            bits, marks = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64).reshape(len(rows), -1) for c in ("bits", "marks"))
             cuts = np.flatnonzero((np.diff(h) != 0) | (np.diff(band) != 0)) + 1
             ends = [*cuts.tolist(), len(rows)] if batch is None else cuts.tolist()
             found, start = [np.empty((0, 2), np.int64)], 0
             for end in ends:
                 if end - start > 1:
                     own = slice(start, end)
-                    for i, j in _tree_pairs(size[own], part[own], bits[own], share):
+                    for i, j in _tree_pairs(size[own], part[own], bits[own], marks[own], share):
                         found.append(np.sort(np.stack([id_[own][i], id_[own][j]], 1), axis=1))
                 start = end
             pairs = np.unique(np.concatenate(found), axis=0)
@@ -182,7 +223,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     same = features.select("id", "size", "one", "two").join(same, ["size", "one", "two"]).select("id", "a")
     copies = materialize(same, "equal-sets")
     sets = features.join(copies.where("id = a").select("id").distinct(), "id").dropDuplicates(["id"])
-    sets = materialize(sets.select("id", "size", "first", "bits"), "distinct-sets")
+    sets = materialize(sets.select("id", "size", "first", "bits", "marks"), "distinct-sets")
 
     # Most n-grams occur in one set only and cannot link anything.
     keys = sets.select("id", "size", F.posexplode("first").alias("at", "h"))
@@ -193,10 +234,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     stars = early.join(leads, "h").where("id <> lead.id").where(
         F.least("size", "lead.size") >= share * F.greatest("size", "lead.size") - F.lit(1e-9))
     stars = stars.select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
-    linked = materialize(_similar(materialize(stars, "star-pairs"), docs, words, share), "star-links")
+    stars = materialize(_may_be_similar(stars, sets, share), "star-pairs")
+    linked = materialize(_similar(stars, docs, words, share), "star-links")
     parts = components(linked)
 
-    part = sets.select("id", "size", "bits").join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn(
+    part = _short_marks(sets).join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn(
         "part", F.coalesce("part", "id"))
     part = materialize(part, "set-parts")
     # Similar sets differ in size by a factor of 1 / share at most, so they meet in one band of sizes or the next.
@@ -204,9 +246,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     places = keys.select("id", "h").join(part.select("id", "part", F.explode(F.array(band, band + 1)).alias("band")), "id")
     mixed = places.groupBy("h", "band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("h", "band")
     open_ = materialize(places.join(mixed, ["h", "band"]).select("h", "band", "id"), "open-buckets")
-    buckets = open_.join(part, "id").select("h", "band", "size", "id", "part", "bits")
+    buckets = open_.join(part, "id").select("h", "band", "size", "id", "part", "bits", "marks")
     buckets = buckets.repartition("h", "band").sortWithinPartitions("h", "band", "size", "id")
     rest = materialize(_bucket_pairs(buckets, share), "tree-pairs")
+    rest = materialize(_may_be_similar(rest, sets, share), "near-pairs")
     more = materialize(_similar(rest, docs, words, share), "tree-links")
     final = components(linked.unionByName(more))
 
