@@ -247,6 +247,6 @@ def staff_upload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staff_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole staff table typed as one table (strict, then tolerant typing)."""
     df = staff(spark, tables_dir)
-    out, _ = coerce.auto_convert(df, batches.STAFF_DATA, order_by="line_no")
+    out, _ = coerce.auto_convert(df, batches.STAFF_DATA, order_by=("batch_id", "line_no"))
     return out
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from tableprep.functions.missing import col_ref, is_missing, present
 from tableprep.functions.roles import fixed_width, numeric_columns, role_of, type_name
@@ -144,10 +144,14 @@ def unique_value_summary(df: DataFrame, order_by: str, preview_items: int = 12,
     before the shuffle (window group limit).
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    cells = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), present(f.name, f.dataType).cast("string").alias("value"))
-        for f in fields
-    ])
+
+    def as_text(f: StructField) -> Column:
+        value = present(f.name, f.dataType)
+        if isinstance(f.dataType, (FloatType, DoubleType)):
+            value = F.when(value == 0, F.lit(0.0).cast(f.dataType)).otherwise(value)  # -0.0 equals 0.0
+        return value.cast("string")
+
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value")) for f in fields])
     long = df.select(col_ref(order_by).alias("_pos"), F.inline(cells)).where(F.col("value").isNotNull())
     firsts = long.groupBy("column_name", "value").agg(F.min("_pos").alias("_pos"))
     counts = firsts.groupBy("column_name").agg(F.count(F.lit(1)).alias("unique_values"))

@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from tableprep.operators import profile
 from tableprep.jobs import payroll_profile, recipes
 from tableprep.plans import batches
 
@@ -98,3 +99,9 @@ def test_staff_typed_table_follows_the_decisions(spark, data_dir):
     types = dict(typed.dtypes)
     assert {c: types[c] for c in batches.STAFF_DATA} == {c: spark_type[t] for c, t in decisions.items()}
     assert typed.count() == raw.count()
+
+
+def test_negative_zero_is_no_value_of_its_own(spark):
+    df = spark.createDataFrame([(1, -0.0), (2, 0.0), (3, 1.5)], "k int, x double")
+    row = profile.unique_value_summary(df, columns=["x"], order_by="k").first()
+    assert (row.unique_values, row.preview) == (2, "0.0, 1.5")
