@@ -166,7 +166,7 @@ def unique_value_summary(df: DataFrame, order_by: str, preview_items: int = 12,
                         F.coalesce("unique_values", F.lit(0)).cast("long").alias("unique_values"),
                         F.coalesce("_head", F.lit("")).alias("_head")))
     more = F.col("unique_values") - preview_items
-    out = out.withColumn("preview", F.when(more > 0, F.concat(F.col("_head"), F.lit(" … (+"), more.cast("string"), F.lit(" more)")))
+    out = out.withColumn("preview", F.when(more > 0, F.concat(F.col("_head"), F.lit(", and "), more.cast("string"), F.lit(" others")))
                          .otherwise(F.col("_head")))
     rank = F.row_number().over(Window.orderBy(F.desc("unique_values"), "column_name"))
     return out.select(rank.cast("int").alias("rank"), "column_name", "unique_values", "preview")

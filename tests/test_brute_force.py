@@ -25,7 +25,7 @@ def test_unique_value_summary_against_pandas(spark, data_dir):
         if col in texts and not values.str.contains(", ").any():
             assert shown.split(", ")[:expected_items] == list(values.astype(str).unique()[:expected_items]), col
         if values.nunique() > 12:
-            assert got[col].preview.endswith(f"(+{values.nunique() - 12} more)")
+            assert got[col].preview.endswith(f", and {values.nunique() - 12} others")
     ranks = sorted(got.values(), key=lambda r: r.rank)
     assert [r.column_name for r in ranks] == sorted(got, key=lambda c: (-got[c].unique_values, c))
 
