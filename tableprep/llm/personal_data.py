@@ -3,19 +3,22 @@
 Plain patterns find the usual forms. A character tagger (bidirectional LSTM with
 a conditional random field) finds the rest: numbers without a country prefix,
 with dots or other separators, "name [at] host". It is trained from labelled
-spans; the job labels a bounded sample of the table by the patterns and rewrites
-some of them into such forms. What the tagger finds must still hold the right
-digits, so it adds forms and not noise.
+spans: the patterns label a bounded sample of every kind from the whole table, and
+the job rewrites the spans into such forms. A kind that the table holds too few
+of is filled up with made-up spans, so small tables and rare kinds are tagged too.
+What the tagger finds must still hold the right digits, so it adds forms and not noise.
 
 Odd rows: a null or empty text has no spans; repeated rows get the same spans; a
-table without examples is scanned by the patterns alone; an empty table gives an
-empty result. Texts are scanned whole; extra columns are ignored.
+table without examples gets a tagger trained on made-up ones; an empty table gives
+an empty result. Texts are scanned whole; extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,11 @@ from pyspark.sql import functions as F
 from tableprep.llm.char_tagger import STRIDE, WINDOW, CharTagger, Span
 from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.llm.spans import span_report
+from tableprep.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the training sample is taken from, those with the lowest content hashes.
-SAMPLE = 1200
+#: Snippets per kind that the tagger is trained from, and as many around other numbers: those with the lowest hashes.
+SAMPLE = 200
 
 NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,6 +42,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # No span of any kind, in any form, lacks all of these.
 MAYBE = r"[0-9@]|[\[(]at[\])]"
+LONG_NUMBER = re.compile(r"[0-9](?:[^0-9A-Za-z]{0,3}[0-9]){6}")
 AT = re.compile(r"\s?(?:@|[\[(]at[\])])\s?")
 FORM = re.compile(r"[A-Za-z0-9._%+-]+\s?(?:@|[\[(]at[\])])\s?[A-Za-z0-9-]+(?:\s?(?:\.|[\[(]dot[\])])\s?[A-Za-z0-9-]+)+")
 
@@ -96,9 +101,42 @@ def _rewritten(kind: str, span: str, rng: np.random.Generator) -> str:
     return rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"00{digits}"])
 
 
-def training_examples(texts: Sequence[str], seed: int = 0) -> list[tuple[str, list[Span]]]:
+def _made_up(kind: str, rng: np.random.Generator) -> str:
+    """A span of the kind in its usual form."""
+    digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 10)))
+    if kind == "email":
+        return f"{word()}{rng.choice(['', '.', '_'])}{word()}@{word()}.{rng.choice(['com', 'org', 'net', 'example'])}"
+    if kind == "ip":
+        return ".".join(map(str, rng.integers(0, 256, 4)))
+    if kind == "card":
+        number = digits(15)
+        number += next(d for d in "0123456789" if _luhn(number + d))
+        return rng.choice(["", " ", "-"]).join(number[i:i + 4] for i in range(0, 16, 4))
+    return f"+{rng.integers(1, 100)} ({digits(3)}) {digits(3)}-{digits(4)}"
+
+
+def _fill_up(examples: list[tuple[str, list[Span]]], least: int, rng: np.random.Generator) -> None:
+    """Add made-up spans, most of them rewritten, until each kind has ``least``
+    examples. They stand where other examples have a span or a space."""
+    # Numbers as long as a span may be one in a rare form: such texts aren't repeated.
+    places = [e for e in examples if e[1] or not LONG_NUMBER.search(e[0])] or [("", [])]
+    for kind in KINDS:
+        for turn in range(least - sum(any(s[2] == kind for s in spans) for _, spans in examples)):
+            text, spans = places[rng.integers(len(places))]
+            gaps = [(a, b) for a, b, _ in spans[:1]] or [m.span() for m in re.finditer(r"\s", text)] or [(0, 0)]
+            a, b = gaps[rng.integers(len(gaps))]
+            new = _made_up(kind, rng)
+            new = _rewritten(kind, new, rng) if turn % 4 else new
+            before = text[:a][-(WINDOW - len(new)) // 2:] + " " * (not spans)
+            # What follows ends before the next span.
+            after = " " * (not spans) + text[b:spans[1][0] if len(spans) > 1 else None]
+            examples.append(((before + new + after)[:WINDOW], [(len(before), len(before) + len(new), kind)]))
+
+
+def training_examples(texts: Sequence[str], seed: int = 0, least: int = 0) -> list[tuple[str, list[Span]]]:
     """Windows around every number and address of the texts, each twice: as it is
-    and with its spans rewritten."""
+    and with its spans rewritten; then made-up ones up to ``least`` of each kind."""
     rng, examples = np.random.default_rng(seed), []
     for text in texts:
         spans, last = pattern_spans(text), -WINDOW
@@ -121,18 +159,44 @@ def training_examples(texts: Sequence[str], seed: int = 0) -> list[tuple[str, li
                     part, at = part + new, b
                 if len(part) <= WINDOW:
                     examples.append((part + text[at:at + WINDOW - len(part)], moved))
+    _fill_up(examples, least, rng)
     return examples
 
 
-def learn_tagger(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> CharTagger | None:
-    """A tagger trained on the ``sample`` documents with the lowest hashes among
-    those under 20,000 characters that hold a digit or an @; None if they give too few examples."""
-    rows = docs.select(docs[text].alias("text")).where(F.col("text").rlike("[0-9@]") & (F.char_length("text") < 20_000))
-    texts = [r["text"] for r in rows.orderBy(F.xxhash64("text"), "text").limit(sample).collect()]
-    examples = training_examples(texts)
-    if sum(bool(spans) for _, spans in examples) < 50:
-        return None
-    return CharTagger(KINDS).fit(examples)
+def snippets(text: str) -> Iterator[tuple[str, str]]:
+    """(kind, surroundings) of each pattern span, up to its neighbours, and with
+    kind '' those of a number or @ between two spans."""
+    spans = pattern_spans(text)
+    ends = [0, *np.maximum.accumulate([b for _, b, _ in spans]).tolist()] if spans else [0]
+    starts = [*(a for a, _, _ in spans), len(text)]
+    for i, (end, start) in enumerate(zip(ends, starts)):
+        if other := re.compile("[0-9@]").search(text, end, max(end, start)):
+            yield "", text[max(end, other.start() - WINDOW):min(start, other.start() + WINDOW)]
+        if i < len(spans) and end <= start and spans[i][1] <= starts[i + 1]:
+            yield spans[i][2], text[max(end, start - WINDOW):min(starts[i + 1], spans[i][1] + WINDOW)]
+
+
+def learn_tagger(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> CharTagger:
+    """A tagger trained on ``sample`` different snippets of each kind, drawn from all documents."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest: dict[str, dict[int, str]] = {kind: {} for kind in (*KINDS, "")}
+        for batch in small_batches(batches):
+            for value in batch.column(0).to_pylist():
+                for kind, part in snippets(value):
+                    own = lowest[kind]
+                    own[int.from_bytes(blake2b(part.encode(), digest_size=7).digest())] = part
+                    if len(own) > 8 * sample:
+                        lowest[kind] = {h: own[h] for h in nsmallest(sample, own)}
+        rows = [(kind, h, own[h]) for kind, own in lowest.items() for h in nsmallest(sample, own)]
+        yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.string()))],
+                              names=["kind", "hash", "part"])
+
+    ship_package(docs.sparkSession)
+    rows = docs.select(docs[text].alias("text")).where(F.col("text").rlike("[0-9@]"))
+    drawn = materialize(rows.mapInArrow(draw, "kind string, hash long, part string").distinct(), "snippets")
+    parts = [r["part"] for kind in (*KINDS, "") for r in drawn.where(F.col("kind") == kind).orderBy("hash").limit(sample).collect()]
+    # Smaller batches learn the rare forms in as many rounds.
+    return CharTagger(KINDS).fit(training_examples(parts, least=2 * sample), batch=16)
 
 
 def all_spans(texts: Sequence[str], tagger: CharTagger | None) -> list[list[dict]]:

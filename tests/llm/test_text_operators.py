@@ -140,6 +140,15 @@ def test_tagger_finds_held_out_forms():
     assert sum(any(s["kind"] == "phone" for s in spans) for spans in found) >= 90
 
 
+def test_small_tables_and_rare_kinds_are_tagged(spark):
+    # Made-up addresses and numbers: one usual phone number among many texts with plain numbers.
+    rows = [(i, f"chapter {i} was read by {i * 7} people in the town") for i in range(60)]
+    rows += [(100, "call +1 (375) 555-4393 today"), (101, "write to jane.roe [at] mail.example today"), (102, "call (375) 555-4393 today")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs, personal_data.learn_tagger(docs)).collect()}
+    assert [found[i] for i in (100, 101, 102)] == [["phone"], ["email"], ["phone"]] and not any(found[i] for i in range(60))
+
+
 @needs_tokenizer
 def test_random_strings_are_secrets_and_digests_are_not(spark):
     key = "xK9fQ2vLw8ZtR4mBn7Yc3Jd6"  # invented
