@@ -16,6 +16,7 @@ empty result. Extra columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.common import ship_package, small_batches, table
+from tableprep.llm.common import WORD, ship_package, small_batches, table
 from tableprep.llm.shingles import mix, word_hashes
 from tableprep.session import materialize
 
@@ -32,6 +33,8 @@ K1, B = 1.2, 0.75
 MIN_SCORE = 0.5
 #: Smallest share of the item's five-word runs, and of its answer's words, that the passage holds.
 MIN_OVERLAP = 0.6
+#: An answer of one or two words may be missing where this share of the runs is present: one changed word would hide the item.
+NEARLY_ALL = 0.9
 RUN = 5
 BLOCK = 32
 #: Items indexed at a time: what a task holds in memory is bounded, more items take more passes.
@@ -45,6 +48,11 @@ def _pairs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return mix(words * np.uint64(0xD6E8FEB86659FD93) + np.roll(words, -1)), inside
 
 
+def _bare(words: Sequence[str]) -> set[str]:
+    """The distinct words in lower case, without punctuation at their edges."""
+    return {m[0].lower() for w in words if (m := re.search(r"[^\W_](?:.*[^\W_])?", w, re.S))}
+
+
 def _runs(words: np.ndarray) -> np.ndarray:
     """Hashes of the five-word runs; a shorter text is one run."""
     n = min(RUN, len(words))
@@ -60,7 +68,7 @@ class ItemIndex:
     def __init__(self, texts: Sequence[str | None]) -> None:
         words, bounds = word_hashes(pa.array(texts, pa.string()))
         self.items = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        self.answers = [np.unique(w) for w in self._answers(texts)]
+        self.answers = list(self._answers(texts))
         self.longest = max(map(len, self.items), default=0)
         size = np.diff(bounds)
         terms, inside = _pairs(words, bounds)
@@ -79,12 +87,12 @@ class ItemIndex:
         self.blocks = [np.maximum.reduceat(weight[a:b], np.arange(0, b - a, BLOCK)) for a, b in zip(self.first[:-1], self.first[1:])]
 
     @staticmethod
-    def _answers(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    def _answers(texts: Sequence[str | None]) -> Iterator[set[str]]:
         """Words of the last line or, in a single line, of the last sentence."""
         for text in texts:
             text = (text or "").strip()
             last = text.rsplit("\n", 1)[-1] if "\n" in text else text.rsplit(". ", 1)[-1]
-            yield word_hashes(pa.array([last]))[0]
+            yield _bare(re.findall(WORD, last))
 
     def search(self, terms: np.ndarray, least: float) -> list[tuple[int, float]]:
         """(item, score) of all items that reach ``least`` for distinct terms."""
@@ -120,12 +128,14 @@ class ItemIndex:
         return found
 
     def overlap(self, item: int, passage: np.ndarray) -> float:
-        """Share of the item's runs in the passage, 0 if the answer's words are missing."""
-        answer = self.answers[item]
-        if np.isin(answer, passage).sum() < MIN_OVERLAP * len(answer):
-            return 0.0
+        """Share of the item's runs in the passage."""
         return float(np.isin(_runs(self.items[item]), _runs(passage)).mean())
 
+    def answered(self, item: int, share: float, passage: Sequence[str]) -> bool:
+        """Whether the passage, which holds ``share`` of the item's runs, has its answer too."""
+        answer = self.answers[item]
+        return len(answer) < 3 and share >= NEARLY_ALL or len(answer & _bare(passage)) >= MIN_OVERLAP * len(answer)
+
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """(text, item, score, overlap), the best passage of each pair."""
         words, bounds = word_hashes(texts)
@@ -148,8 +158,9 @@ class ItemIndex:
             if self.most[terms].sum() >= MIN_SCORE:
                 for item, score in self.search(terms, MIN_SCORE):
                     share = self.overlap(item, words[part])
-                    if share >= MIN_OVERLAP:
-                        key = int(text[k]), item
+                    key = int(text[k]), item
+                    if share >= MIN_OVERLAP and self.answered(item, share, re.findall(WORD, texts[key[0]].as_py())[
+                            start[k] - bounds[key[0]]:end[k] - bounds[key[0]]]):
                         best[key] = max(best.get(key, (0.0, 0.0)), (score, share))
         yield from ((*key, *value) for key, value in best.items())
 
