@@ -2,7 +2,7 @@
 
 Each line is tested for its punctuation (does it end like a sentence, is it
 free of symbol runs and shouting), for navigation (lists of short entries
-between bars or arrows) and for boilerplate phrases. Lines that fail are
+between bars or arrows) and for boilerplate phrases that make up much of it. Lines that fail are
 removed, and a document that loses more than half of its characters is
 rejected, as are documents that are too short or keep repeating themselves.
 Everything is a column expression on the document's own row: nothing is
@@ -48,6 +48,11 @@ def _count(text: Column, chars: str) -> Column:
     return F.char_length(text) - F.char_length(left)
 
 
+def _phrase_words(text: Column) -> Column:
+    """How many words of the text, in lower case, belong to boilerplate phrases."""
+    return sum((F.regexp_count(text, F.lit(x)) * len(x.split()) for x in BOILERPLATE), F.lit(0))
+
+
 def _any(tests: list[Column]) -> Column:
     return reduce(Column.__or__, tests)
 
@@ -67,7 +72,7 @@ def line_fails(line: Column, traits: Column) -> Column:
             | ((traits["n_symbols"] > 0) & (_count(line, SYMBOLS) > MAX_LINE_SYMBOLS * F.char_length(line)))
             | (traits["shouts"] & few(SHOUTING))
             | (traits["separators"] & few(rf"(?<!\S)[{SEPARATORS}](?!\S)"))
-            | (traits["phrases"] & _any([F.lower(line).contains(x) for x in BOILERPLATE])))
+            | (traits["phrases"] & (_phrase_words(F.lower(line)) * 5 > _count(line, " ") + 1)))
 
 
 def _with_repeats(docs: DataFrame, words: str, found: str) -> DataFrame:
