@@ -5,9 +5,9 @@ ratio of its share in the target to its share in the documents; a document's
 weight is the sum of its n-grams' gains. Gumbel noise, seeded by the document's
 id, turns picking the highest scores into a draw with odds by weight.
 
-Texts are scanned as UTF-8 bytes: separators collapse to single spaces, and one
-regular expression per n, matched with overlaps between word bounds, gives every
-n-gram as a slice whose CRC picks the bucket.
+Texts are scanned as UTF-8 bytes: separators collapse to single spaces, and a
+regular expression, matched with overlaps between word bounds, gives all n-grams
+that begin at a word as slices, whose CRCs pick the buckets.
 
 Each text is scanned once; its bucket numbers are stored, since the gains are only
 known when all documents are counted.
@@ -25,6 +25,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from operator import methodcaller
 
 import numpy as np
@@ -47,16 +48,23 @@ SEPARATORS = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
-def ngram_pattern(n: int) -> regex.Pattern:
-    """Runs of n words in a text whose words are set apart by single spaces."""
-    return regex.compile(rb"(?<![^ ])[^ ]+" + rb" [^ ]+" * (n - 1) + rb"(?![^ ])")
+def ngram_pattern(longest: int) -> regex.Pattern:
+    """Matches at every word of a text whose words are set apart by single spaces.
+    Group n from the end is the run of n words that begins there, shorter where the text ends."""
+    pattern = rb"([^ ]+)"
+    for _ in range(longest - 1):
+        pattern = rb"(" + pattern + rb"(?: [^ ]+)?+)"
+    return regex.compile(rb"(?<![^ ])" + pattern + rb"(?![^ ])")
 
 
-def ngram_buckets(text: str | None, patterns: list[regex.Pattern], buckets: int = BUCKETS) -> list[np.ndarray]:
-    """For each pattern, the buckets of all its matches in the text."""
+def ngram_buckets(text: str | None, pattern: regex.Pattern, buckets: int = BUCKETS) -> list[np.ndarray]:
+    """The buckets of all runs of one word, of two words and so on."""
     plain = SEPARATORS.sub(b" ", (text or "").encode().translate(LOWER)).strip(b" ")
-    spans = (map(methodcaller("group"), p.finditer(plain, overlapped=True)) for p in patterns)
-    return [np.fromiter(map(zlib.crc32, found), np.int64) % buckets for found in spans]
+    spans = map(methodcaller("group", *range(pattern.groups, 0, -1)), pattern.finditer(plain, overlapped=True))
+    found = np.fromiter(map(zlib.crc32, chain.from_iterable(spans) if pattern.groups > 1 else spans), np.int64) % buckets
+    found = found.reshape(-1, pattern.groups)
+    # The last words begin no full run of two or more.
+    return [found[:max(0, len(found) - n), n] for n in range(pattern.groups)]
 
 
 def _scan(docs: DataFrame, id: str, text: str, longest: int, buckets: int) -> DataFrame:
@@ -64,9 +72,9 @@ def _scan(docs: DataFrame, id: str, text: str, longest: int, buckets: int) -> Da
     width = "<u2" if buckets <= 1 << 16 else "<u4"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = [ngram_pattern(n) for n in range(1, longest + 1)]
+        pattern = ngram_pattern(longest)
         for batch in small_batches(batches):
-            found = [ngram_buckets(t.as_py(), patterns, buckets) for t in batch.column(1)]
+            found = [ngram_buckets(t.as_py(), pattern, buckets) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([len(f[0]) for f in found], pa.int64()),
                                    pa.array([np.concatenate(f).astype(width).tobytes() for f in found], pa.binary())],
                                   names=["id", "n_words", "features"])
