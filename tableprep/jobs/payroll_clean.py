@@ -96,6 +96,12 @@ def payroll_drop_missing_columns(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame(report, "column_name string, missing_count bigint, dropped boolean")
 
 
+def payroll_without_gap_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """payroll_metrics without the columns that have at least one gap."""
+    out, _ = clean.drop_missing_columns(payroll(spark, tables_dir))
+    return out
+
+
 DROP_MISSING_COLUMNS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {missing_sql(c, t)}) AS BIGINT) AS missing_count, "
     f"count(*) FILTER (WHERE {missing_sql(c, t)}) >= 1 AS dropped FROM payroll_metrics" for c, t in PAYROLL_COLUMNS)

@@ -111,14 +111,7 @@ def payroll_encode_onehot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hot encode the mode-filled pay grade as an array over its sorted vocabulary."""
     df = payroll(spark, tables_dir)
     model = fit_features(df, categorical=["grade"], options=FeatureOptions("median", "onehot", "none"))
-    if not model.categorical:
-        return df.select("entry_id", F.lit(None).cast("string").alias("grade_filled"),
-                         F.array().cast("array<double>").alias("onehot"))
-    _, fill, _ = model.categorical[0]
-    filled = F.coalesce(F.col("grade"), F.lit(fill))
-    vocab = model.onehot_values["grade"]
-    return df.select("entry_id", filled.alias("grade_filled"),
-                     F.array(*[(filled == F.lit(v)).cast("double") for v in vocab]).alias("onehot"))
+    return features.onehot_array(df.select("entry_id", "grade"), "grade", model).drop("grade")
 
 
 ENCODE_ONEHOT_SQL = f"""
@@ -256,8 +249,7 @@ FEATURE_MODEL_APPLY_SQL = _feature_sql(
 def payroll_feature_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The features, in order, of the default one-hot build on payroll entries."""
     model = fit_payroll_features(payroll(spark, tables_dir), FeatureOptions("median", "onehot", "standard"))
-    rows = [(i + 1, name, block, src) for i, (name, block, src) in enumerate(model.feature_names())]
-    return spark.createDataFrame(rows, "position int, feature_name string, block string, source_column string")
+    return model.catalog(spark).withColumn("position", F.col("position").cast("int"))
 
 
 _CATALOG_PARTS = (

@@ -20,4 +20,4 @@ def upload_to_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.run_service(
         spark, read_table(spark, tables_dir, "csv_files"), read_table(spark, tables_dir, "upload_batches"),
         read_table(spark, tables_dir, "cleaning_recipes"), new_run_dir(spark, "service"),
-        TABLE_SPECS["staff_rows"].feature_columns)
+        TABLE_SPECS["staff_rows"].inputs)

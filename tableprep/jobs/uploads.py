@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.jobs import read_table
 from tableprep.jobs.payroll_profile import payroll
 from tableprep.operators import clean
-from tableprep.session import new_run_dir
-from tableprep.sources import csv_export, csv_files
+from tableprep.session import materialize, new_run_dir, workspace_dir
+from tableprep.sources import csv_export, csv_files, staff_records
 
 
 def upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,10 +29,33 @@ def csv_scan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest all uploaded files (rows, quarantine, manifest) into a fresh
-    folder of the workspace and report each file's outcome."""
-    out = new_run_dir(spark, "csv-ingest")
-    return csv_files.ingest_csv_files(upload_files(spark, tables_dir), out)
+    """Bring the workspace's store for these uploads up to date and report each
+    file's outcome. The store stays, so a later call reads only new and changed files."""
+    store = f"{workspace_dir(spark).rstrip('/')}/csv-store-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    return csv_files.ingest_csv_files(upload_files(spark, tables_dir), store).select(
+        "file_id", "bytes", "encoding", "status", "row_count", "column_count")
+
+
+def files_with_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All uploaded files; a late one takes the place of the earlier file with its id."""
+    late = read_table(spark, tables_dir, "late_csv_files")
+    return upload_files(spark, tables_dir).join(late.select("file_id"), "file_id", "left_anti").unionByName(late)
+
+
+def upload_ingest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the uploads, then those with late files and corrections, into one new
+    store; the log says what each run did with each file."""
+    store = new_run_dir(spark, "upload-store")
+    csv_files.ingest_csv_files(upload_files(spark, tables_dir), store)
+    csv_files.ingest_csv_files(files_with_corrections(spark, tables_dir), store)
+    return csv_files.run_log(spark, store).select("run_no", "file_id", "outcome", "status", "row_count")
+
+
+def upload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readable uploads as one table of staff records, whatever their header
+    spellings, written for the typing, cleaning and feature jobs."""
+    files = files_with_corrections(spark, tables_dir)
+    return materialize(staff_records.staff_records(files), "upload-records")
 
 
 def cleaned_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tableprep.functions.missing import col_ref, is_missing, present
 from tableprep.functions.roles import NUMERICAL, role_of
 from tableprep.functions.stats import collect_quantiles, modes
 from tableprep.operators import profile
+from tableprep.session import materialize
 
 STRATEGIES = ("mean", "median", "mode", "forward_fill", "backward_fill", "drop_rows", "drop_columns")
-MAX_BUCKETS = 100_000
 
 
 def _targets(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
@@ -77,74 +78,55 @@ def fill_mode(df: DataFrame, columns: Sequence[str] | None = None):
     return _replace(df, new), {"strategy": "mode", "applied": bool(new), "fills": fills, "skipped": []}
 
 
-def _order_number(dtype, k):
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(k.cast("timestamp"))
-    if isinstance(dtype, DateType):
-        return F.unix_date(k)
-    if isinstance(dtype, NumericType):
-        return F.floor(k).cast("long")
-    return None
-
-
-def fill_directional(df: DataFrame, columns: Sequence[str] | None, order_by: str,
+def fill_directional(df: DataFrame, columns: Sequence[str] | None, order_by: str | Sequence[str],
                      backward: bool = False, rows_per_bucket: int = 1_000_000):
     """Carry the last (or, backward, the next) present value over gaps, in
-    ``order_by`` order, without a distance limit.
+    ``order_by`` order (one column or several), without a distance limit.
 
     Rows that tie on ``order_by`` must be identical copies. Plan, with no
     single-task window over the table:
 
     1. collapse copies to one row per key (map-side combined, so a key with
        a third of all rows costs one row);
-    2. cut the key range into equal-width buckets and fill inside each
-       bucket with a running window;
-    3. carry each bucket's last present value into the following buckets
-       through a window over the small per-bucket table (one row per
-       bucket, broadcast back);
+    2. cut the keys, whatever their type, into ranges of about equally many rows
+       and write them in order;
+    3. fill inside each range with a running window, and carry each range's last
+       present value into the following ones through a window over one row per
+       range;
     4. join the filled values back to every row by key.
     """
-    cols = _targets(df, columns)
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    cols = [c for c in _targets(df, columns) if c not in keys]
+    details = {"strategy": "backward_fill" if backward else "forward_fill", "applied": bool(cols), "columns": cols, "order_by": keys}
+    if not cols:
+        return df, details
     dtypes = {f.name: f.dataType for f in df.schema.fields}
-    key_type = dtypes[order_by]
-    keyed = df.groupBy(col_ref(order_by).alias("_k")).agg(
-        *[F.max(present(c, dtypes[c])).alias(f"_v{i}") for i, c in enumerate(cols)])
-    knum = _order_number(key_type, F.col("_k"))
-    if knum is None:
-        bucket = F.lit(0)
-    else:
-        st = keyed.agg(F.count(F.lit(1)).alias("n"), F.min(knum).alias("lo"), F.max(knum).alias("hi")).collect()[0]
-        n = st["n"] or 0
-        buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-        lo, hi = st["lo"] or 0, st["hi"] or 0
-        width = (hi - lo) // buckets + 1
-        bucket = F.floor((knum - F.lit(lo)) / F.lit(width)).cast("long")
-    keyed = keyed.withColumn("_b", F.coalesce(bucket, F.lit(-1)))
-    korder = F.col("_k").desc_nulls_last() if backward else F.col("_k").asc_nulls_first()
-    running = Window.partitionBy("_b").orderBy(korder).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = keyed.select("_k", "_b", *[F.last(f"_v{i}", ignorenulls=True).over(running).alias(f"_f{i}")
-                                         for i in range(len(cols))])
-    pick = F.min_by if backward else F.max_by
-    summary = keyed.groupBy("_b").agg(*[pick(f"_v{i}", F.when(F.col(f"_v{i}").isNotNull(), F.col("_k"))).alias(f"_s{i}")
-                                          for i in range(len(cols))])
-    border = F.col("_b").desc() if backward else F.col("_b").asc()
-    before = Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select("_b", *[F.last(f"_s{i}", ignorenulls=True).over(before).alias(f"_c{i}")
-                                   for i in range(len(cols))])
-    filled = inner.join(F.broadcast(carry), "_b", "left").select(
-        "_k", *[F.coalesce(f"_f{i}", f"_c{i}").alias(f"_f{i}") for i in range(len(cols))])
-    joined = df.join(filled, col_ref(order_by).eqNullSafe(F.col("_k")), "left")
-    new = {c: F.col(f"_f{i}").cast(dtypes[c]) for i, c in enumerate(cols)}
-    out = joined.select(*[new[c].alias(c) if c in new else df[c] for c in df.columns])
-    strategy = "backward_fill" if backward else "forward_fill"
-    return out, {"strategy": strategy, "applied": bool(cols), "columns": cols, "order_by": order_by}
-
-
-def fill_forward(df: DataFrame, columns: Sequence[str] | None, order_by: str, **kw):
+    ids, values = [f"_k{i}" for i in range(len(keys))], [f"_v{i}" for i in range(len(cols))]
+    keyed = df.groupBy(*[col_ref(k).alias(i) for k, i in zip(keys, ids)]).agg(
+        *[F.max(present(c, dtypes[c])).alias(v) for c, v in zip(cols, values)])
+    ranges = max(1, math.ceil(df.count() / rows_per_bucket))
+    order = [F.col(i).desc_nulls_last() if backward else F.col(i).asc_nulls_first() for i in ids]
+    ordered = keyed.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    ordered = materialize(ordered, "fill-order").withColumn("_bucket", F.shiftright("_at", 33))
+
+    running = Window.partitionBy("_bucket").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = ordered.select(*ids, "_bucket", *[F.last(v, ignorenulls=True).over(running).alias(v) for v in values])
+    lasts = ordered.groupBy("_bucket").agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_at"))).alias(v) for v in values])
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = lasts.select("_bucket", *[F.last(v, ignorenulls=True).over(earlier).alias(f"_c{v}") for v in values])
+    # One row per range, so always small enough to broadcast.
+    filled = inner.join(F.broadcast(carry), "_bucket").select(*ids, *[F.coalesce(v, f"_c{v}").alias(v) for v in values])
+    same = [col_ref(k).eqNullSafe(F.col(i)) for k, i in zip(keys, ids)]
+    joined = df.join(filled, reduce(and_, same), "left")
+    new = {c: F.col(v).cast(dtypes[c]) for c, v in zip(cols, values)}
+    return joined.select(*[new[c].alias(c) if c in new else df[c] for c in df.columns]), details
+
+
+def fill_forward(df: DataFrame, columns: Sequence[str] | None, order_by: str | Sequence[str], **kw):
     return fill_directional(df, columns, order_by, backward=False, **kw)
 
 
-def fill_backward(df: DataFrame, columns: Sequence[str] | None, order_by: str, **kw):
+def fill_backward(df: DataFrame, columns: Sequence[str] | None, order_by: str | Sequence[str], **kw):
     return fill_directional(df, columns, order_by, backward=True, **kw)
 
 
@@ -174,7 +156,7 @@ def drop_missing_columns(df: DataFrame, columns: Sequence[str] | None = None):
 
 
 def apply_missing_strategy(df: DataFrame, strategy: str, columns: Sequence[str] | None = None,
-                           order_by: str | None = None):
+                           order_by: str | Sequence[str] | None = None):
     """Dispatch one of the missing-value strategies by name."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")

@@ -45,7 +45,8 @@ def with_parse_flags(df: DataFrame, value: str = "value") -> DataFrame:
     trimmed = trimmed.select(
         "*",
         t.rlike(NUMBER_PATTERN).alias("_is_num"),
-        (t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull()).alias("_is_int"),
+        t.rlike(INTEGER_PATTERN).alias("_is_int"),
+        t.try_cast("bigint").isNotNull().alias("_fits"),
         F.lower(t).isin(TRUE_TOKENS + FALSE_TOKENS).alias("_is_bool"),
         v.isin(STRICT_TRUE + STRICT_FALSE).alias("_is_strict"),
         *[parse_with_pattern(v, i).isNotNull().alias(f"_d{i}") for i in range(len(DATE_PATTERNS))],
@@ -61,7 +62,8 @@ def parse_count_aggs(value: Column, order: Column) -> list[Column]:
     return [
         F.count(value).alias("present"),
         F.count_if("_is_num").alias("numeric"),
-        F.count_if(F.col("_is_num") & F.col("_is_int")).alias("integer"),
+        F.count_if(F.col("_is_int")).alias("integer"),
+        F.count_if(F.col("_is_int") & F.col("_fits")).alias("fitting"),
         F.count_if("_is_bool").alias("booltok"),
         F.count_if("_is_strict").alias("strictbool"),
         F.min_by("_pidx", F.when(value.isNotNull(), order)).alias("first_pattern"),
@@ -73,7 +75,8 @@ def decide(stats: DataFrame, with_dates: bool = True, strict: bool = True) -> Da
     """Add to_type, method, parse_ratio, pattern and listed to a table of parse counts.
 
     listed is true when tolerant typing converts the column (strictly typed
-    columns are typed but not listed).
+    columns are typed but not listed). to_type is bigint when every number is
+    written without point and exponent, whatever its length.
     """
     p = F.col("present")
 
@@ -116,8 +119,7 @@ def decide(stats: DataFrame, with_dates: bool = True, strict: bool = True) -> Da
 
 def typed_value(value: Column, to_type: Column, pattern: Column, method: Column) -> tuple[Column, Column, Column, Column]:
     """(text, number, flag, timestamp) of a present cell under its column's decision."""
-    number = (F.when(to_type == TO_BIGINT, strip_space(value).try_cast("bigint").cast("double"))
-               .when(to_type == TO_DOUBLE, to_number(value)))
+    number = F.when(to_type.isin(TO_BIGINT, TO_DOUBLE), to_number(value))
     flag = F.when(to_type == TO_BOOLEAN,
                   F.when(method == "strict", strict_bool(value)).otherwise(bool_token(value)))
     ts = F.when(to_type == TO_TIMESTAMP, parse_with_named_pattern(value, pattern))
@@ -125,26 +127,23 @@ def typed_value(value: Column, to_type: Column, pattern: Column, method: Column)
     return text, number, flag, ts
 
 
-def packed_order(columns: Sequence[str]) -> Column:
-    """A single bigint that sorts like (major, minor) for a pair of integer
-    columns with 0 <= minor < 2^31 and |major| < 2^31, so first-value
-    aggregates keep a fixed-width buffer (hash aggregation)."""
-    major, minor = columns
-    return col_ref(major).cast("long") * F.lit(1 << 31) + col_ref(minor).cast("long")
-
-
 def column_decisions(df: DataFrame, columns: Sequence[str] | None = None, order_by=None,
                      missing_tokens: bool = True, strict: bool = True) -> list:
-    """Per text column: dict(column, present, to_type, method, parse_ratio, pattern, listed, numeric_ratio)."""
+    """Per text column: dict(column, present, to_type, method, parse_ratio, pattern, listed, numeric_ratio, ...).
+
+    ``order_by`` names the column or columns that identify and order the rows:
+    dates take the pattern of the first present value, and rows with equal keys
+    are copies that count once.
+    """
     cols = list(columns) if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     if not cols:
         return []
-    if isinstance(order_by, (list, tuple)):
-        order = packed_order(order_by)
-    else:
-        order = col_ref(order_by) if order_by else None
+    keys = [order_by] if isinstance(order_by, str) else list(order_by or [])
+    order = F.struct(*[col_ref(k) for k in keys]) if keys else F.lit(0)
+    if keys:
+        df = df.select(*[col_ref(c) for c in dict.fromkeys([*keys, *cols])]).distinct()
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).alias("raw")) for c in cols])
-    base = df.select((order if order is not None else F.lit(0)).alias("_o"), F.inline(cells))
+    base = df.select(order.alias("_o"), F.inline(cells))
     base = base.withColumn("value", text_present(F.col("raw")) if missing_tokens else F.col("raw"))
     stats = with_parse_flags(base).groupBy("column_name").agg(*parse_count_aggs(F.col("value"), F.col("_o")))
     rows = decide(stats, with_dates=True, strict=strict).collect()
@@ -170,8 +169,9 @@ def auto_convert(df: DataFrame, columns: Sequence[str] | None = None, order_by=N
             new[c] = value
             continue
         text, number, flag, ts = typed_value(value, F.lit(t), F.lit(d["pattern"]), F.lit(m))
-        new[c] = {TO_BIGINT: strip_space(value).try_cast("bigint"), TO_DOUBLE: number, TO_BOOLEAN: flag,
-                  TO_TIMESTAMP: ts}[t]
+        # A number too long for a bigint would be lost in one, so its column holds doubles.
+        whole = strip_space(value).try_cast("bigint") if d["fitting"] == d["integer"] else number
+        new[c] = {TO_BIGINT: whole, TO_DOUBLE: number, TO_BOOLEAN: flag, TO_TIMESTAMP: ts}[t]
         if d["listed"]:
             report.append((c, "string", t, m, d["parse_ratio"]))
     out = df.select(*[new[c].alias(c) if c in new else col_ref(c) for c in df.columns])

@@ -2,11 +2,16 @@
 and boolean flags, fitted once and applied as one projection.
 
 ``fit_features`` learns every statistic with distributed aggregates and
-returns a ``FeatureModel``. The model can be saved (scalars as JSON,
-vocabularies as Parquet tables) and loaded to encode new rows without
-refitting. Output columns are all double and named ``num__<col>``,
+returns a ``FeatureModel``. The model can be saved (scalars as JSON, the
+vocabulary as a Parquet table) and loaded to encode new rows without
+refitting. Features are all double and named ``num__<col>``,
 ``cat__<col>`` (label codes), ``cat__<col>_<value>`` (one-hot),
 ``bool__<col>`` and ``dt__<col>__<part>``, in the blocks num, cat, bool, dt.
+
+The values of all categorical columns are one table (column_name, value, code,
+row_count), however many there are: it gives the fill values, and encoding is a
+join with it. ``transform`` returns a column per feature; ``transform_long`` a row
+per feature without the zeros of one-hot columns, which suits many categories.
 """
 
 from __future__ import annotations
@@ -17,13 +22,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.missing import col_ref, present
 from tableprep.functions.roles import BOOLEAN, CATEGORICAL, DATETIME, NUMERICAL, role_of
 from tableprep.functions.stats import collect_quantiles, modes
-from tableprep.session import workspace_dir
+from tableprep.session import materialize
 
 NUMERIC_IMPUTATION = ("mean", "median")
 CATEGORICAL_ENCODING = ("onehot", "label")
@@ -31,9 +36,6 @@ SCALING = ("standard", "minmax", "robust", "none")
 DATE_PARTS = ("year", "month", "day", "dayofweek")
 # Scales below ten machine epsilons are treated as zero and replaced by 1.
 TINY_SCALE = 10 * 2.220446049250313e-16
-MAX_ONEHOT_CATEGORIES = 1000
-# Vocabularies up to this many values are broadcast to the encoding join.
-BROADCAST_VOCABULARY = 200_000
 
 
 @dataclass
@@ -68,72 +70,32 @@ def datetime_parts(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return df.select(*[col_ref(k) for k in keep], *parts)
 
 
-def ranked_vocabulary(values: DataFrame, value_col: str = "value", partitions: int | None = None,
-                      collect_limit: int = BROADCAST_VOCABULARY) -> DataFrame:
-    """Give each distinct value its 0-based rank in ascending order, at any size.
+def learn_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """column_name, value, code, row_count of all present values of text columns.
 
-    A vocabulary of at most ``collect_limit`` values (fetched with that limit,
-    so never more) is ranked on the driver. Larger ones are range-partitioned
-    and materialised with a reliable checkpoint, which fixes their
-    partitioning; ranks are then each partition's offset (from per-partition
-    counts, one row per partition) plus the row's position inside its sorted
-    partition. No step puts all values on one task.
-    """
-    spark = values.sparkSession
-    distinct = values.select(F.col(value_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    if partitions is None:
-        head = distinct.limit(collect_limit + 1).collect()
-        if len(head) <= collect_limit:
-            dtype = values.schema[value_col].dataType.simpleString()
-            ranked = [(v, i) for i, v in enumerate(sorted(r["value"] for r in head))]
-            return spark.createDataFrame(ranked, f"value {dtype}, code bigint")
-    workspace_dir(spark)
-    nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = distinct.repartitionByRange(nparts, "value").sortWithinPartitions("value").checkpoint()
-    tagged = ranged.select("value", F.spark_partition_id().alias("_p"),
-                           F.monotonically_increasing_id().alias("_id"))
-    counts = {r["_p"]: r["n"] for r in tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, total = [], 0
-    for p in range(max(counts) + 1 if counts else 0):
-        offsets.append((p, total))
-        total += counts.get(p, 0)
-    off = spark.createDataFrame(offsets or [(0, 0)], "_p int, _off bigint")
-    local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    return (tagged.join(F.broadcast(off), "_p")
-                  .select("value", (F.col("_off") + local).alias("code")))
-
-
-def vocabularies(df: DataFrame, columns: Sequence[str], limit: int = BROADCAST_VOCABULARY) -> tuple[dict, dict]:
-    """({column: DataFrame(value, code)}, {column: size}) for text columns in two jobs.
-
-    The distinct (column, value) pairs are counted per column first; the
-    values of every column with at most ``limit`` of them are then fetched
-    together (bounded by the counts) and ranked on the driver. Larger
-    vocabularies are ranked with the distributed ``ranked_vocabulary``.
+    Codes number a column's distinct values from 0 in ascending order. Values are
+    counted before they are moved, so a frequent one costs a row per task. They are
+    written once in sorted order; a small table of how many values of a column
+    each sorted partition holds then gives every value its code.
     """
-    if not columns:
-        return {}, {}
-    spark = df.sparkSession
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).cast("string").alias("value"))
-                      for c in columns])
-    distinct = df.select(F.inline(cells)).where(F.col("value").isNotNull()).distinct()
-    sizes = {c: 0 for c in columns}
-    sizes.update({r["column_name"]: r["n"] for r in
-                  distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()})
-    small = [c for c in columns if sizes[c] <= limit]
-    values: dict = {c: [] for c in small}
-    if small:
-        for r in distinct.where(F.col("column_name").isin(small)).collect():
-            values[r["column_name"]].append(r["value"])
-    out = {}
-    for c in columns:
-        if c in values:
-            ranked = [(v, i) for i, v in enumerate(sorted(values[c]))]
-            out[c] = spark.createDataFrame(ranked, "value string, code bigint")
-        else:
-            out[c] = ranked_vocabulary(df.select(col_ref(c).cast("string").alias("value")), partitions=None,
-                                       collect_limit=0)
-    return out, sizes
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).cast("string").alias("value")) for c in columns])
+    counts = (df.select(F.inline(cells)).where(F.col("value").isNotNull())
+                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count")))
+    ordered = counts.orderBy("column_name", "value").withColumn("_at", F.monotonically_increasing_id())
+    ordered = materialize(ordered, "vocabulary").withColumn("_part", F.shiftright("_at", 33))
+    runs = ordered.groupBy("column_name", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("column_name", "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (ordered.join(runs, ["column_name", "_part"])
+                   .select("column_name", "value", (F.col("_before") + F.col("_at") - F.col("_first")).alias("code"), "row_count"))
+
+
+def vocabulary_summary(vocabulary: DataFrame) -> dict:
+    """{column: (most frequent value, ties to the smallest; distinct values; rows with a value)}."""
+    order = F.struct(-F.col("row_count"), F.col("value"))
+    rows = vocabulary.groupBy("column_name").agg(F.min_by("value", order).alias("mode"), F.count(F.lit(1)).alias("size"),
+                                                 F.sum("row_count").alias("present")).collect()
+    return {r["column_name"]: (r["mode"], r["size"], r["present"]) for r in rows}
 
 
 @dataclass
@@ -145,22 +107,51 @@ class FeatureModel:
     categorical: list = field(default_factory=list)  # [column, fill, vocabulary size]
     boolean: list = field(default_factory=list)      # [column, fill]
     datetime: list = field(default_factory=list)     # [column, {part: fill}]
-    passthrough: list = field(default_factory=list)
-    vocabularies: dict = field(default_factory=dict, repr=False)  # column -> DataFrame(value, code)
-    onehot_values: dict = field(default_factory=dict)             # column -> [values]
+    vocabulary: DataFrame | None = field(default=None, repr=False)  # column_name, value, code
+
+    @property
+    def is_onehot(self) -> bool:
+        return self.options.categorical_encoding == "onehot"
+
+    @property
+    def n_features(self) -> int:
+        cats = sum(size for *_, size in self.categorical) if self.is_onehot else len(self.categorical)
+        return len(self.numeric) + cats + len(self.boolean) + sum(len(fills) for _, fills in self.datetime)
+
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        """position (from 1), feature_name, block, source_column of every feature."""
+        rows, firsts, at = [], [], 1
+
+        def add(name: str, block: str, column: str) -> None:
+            nonlocal at
+            rows.append((at, name, block, column))
+            at += 1
+
+        for c, *_ in self.numeric:
+            add(f"num__{c}", "num", c)
+        for c, _, size in self.categorical:
+            if self.is_onehot:
+                firsts.append((c, at))
+                at += size
+            else:
+                add(f"cat__{c}", "cat", c)
+        for c, _ in self.boolean:
+            add(f"bool__{c}", "bool", c)
+        for c, fills in self.datetime:
+            for p in (p for p in DATE_PARTS if p in fills):
+                add(f"dt__{c}__{p}", "dt", c)
+        out = spark.createDataFrame(rows, "position bigint, feature_name string, block string, source_column string")
+        if firsts:
+            first = spark.createDataFrame(firsts, "column_name string, first bigint")
+            out = out.unionByName(self.vocabulary.join(first, "column_name").select(
+                (F.col("first") + F.col("code")).alias("position"), F.concat(F.lit("cat__"), "column_name", F.lit("_"), "value").alias("feature_name"),
+                F.lit("cat").alias("block"), F.col("column_name").alias("source_column")))
+        return out
 
     def feature_names(self) -> list[tuple[str, str, str]]:
         """[(feature_name, block, source_column)] in output order."""
-        out = [(f"num__{c}", "num", c) for c, *_ in self.numeric]
-        for c, _, _ in self.categorical:
-            if self.options.categorical_encoding == "onehot":
-                out += [(f"cat__{c}_{v}", "cat", c) for v in self.onehot_values[c]]
-            else:
-                out.append((f"cat__{c}", "cat", c))
-        out += [(f"bool__{c}", "bool", c) for c, _ in self.boolean]
-        out += [(f"dt__{c}__{p}", "dt", c) for c, fills in self.datetime for p in DATE_PARTS if p in fills]
-        out += [(c, "passthrough", c) for c in self.passthrough]
-        return out
+        spark = self.vocabulary.sparkSession if self.vocabulary is not None else SparkSession.active()
+        return [tuple(r)[1:] for r in self.catalog(spark).orderBy("position").collect()]
 
     def output_names(self) -> list[str]:
         """Feature names made unique without regard to case (Spark and Parquet
@@ -174,75 +165,86 @@ class FeatureModel:
             out.append(name if n == 1 else f"{name}~{n}")
         return out
 
-    def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """keep columns, then every feature as double; one projection plus one
-        (broadcast when small) join per label-encoded column."""
+    def _plain(self, df: DataFrame) -> list:
+        """[(feature name, expression)] of the numeric block, then of booleans and date parts."""
         dtypes = {f.name: f.dataType for f in df.schema.fields}
-        cur = df
-        codes = {}
-        if self.options.categorical_encoding == "label":
-            for i, (c, fill, size) in enumerate(self.categorical):
-                vocab = self.vocabularies[c]
-                vocab = vocab.select(F.col("value").alias(f"_cv{i}"), F.col("code").alias(f"_cc{i}"))
-                if size <= BROADCAST_VOCABULARY:
-                    vocab = F.broadcast(vocab)
-                filled = F.coalesce(col_ref(c), F.lit(fill))
-                cur = cur.join(vocab, filled == F.col(f"_cv{i}"), "left")
-                codes[c] = F.coalesce(F.col(f"_cc{i}").cast("double"), F.lit(-1.0))
-        exprs = [col_ref(k) for k in keep]
+        num, rest = [], []
         for c, fill, center, scale in self.numeric:
             v = F.coalesce(present(c, dtypes[c]).cast("double"), F.lit(fill).cast("double"))
-            exprs.append(((v - F.lit(center)) / F.lit(scale)).alias(f"num__{c}"))
-        for c, fill, _ in self.categorical:
-            filled = F.coalesce(col_ref(c), F.lit(fill))
-            if self.options.categorical_encoding == "onehot":
-                exprs += [(filled == F.lit(v)).cast("double").alias(f"cat__{c}_{v}") for v in self.onehot_values[c]]
-            else:
-                exprs.append(codes[c].alias(f"cat__{c}"))
+            num.append((f"num__{c}", (v - F.lit(center)) / F.lit(scale)))
         for c, fill in self.boolean:
-            exprs.append(F.coalesce(col_ref(c), F.lit(fill)).cast("double").alias(f"bool__{c}"))
+            rest.append((f"bool__{c}", F.coalesce(col_ref(c), F.lit(fill)).cast("double")))
         for c, fills in self.datetime:
-            for p in DATE_PARTS:
-                if p in fills:
-                    exprs.append(F.coalesce(date_part(col_ref(c), p), F.lit(fills[p]).cast("double")).alias(f"dt__{c}__{p}"))
-        exprs += [col_ref(c) for c in self.passthrough]
-        aliased = exprs[:len(keep)] + [e.alias(n) for e, n in zip(exprs[len(keep):], self.output_names())]
-        return cur.select(*aliased)
+            rest += [(f"dt__{c}__{p}", F.coalesce(date_part(col_ref(c), p), F.lit(fills[p]).cast("double")))
+                     for p in DATE_PARTS if p in fills]
+        return [num, rest]
+
+    def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """keep columns, then every feature as double; one projection plus one
+        join per label-encoded column. Without any usable column the table
+        passes through unchanged."""
+        if not self.n_features:
+            return df
+        num, rest = self._plain(df)
+        cur, cats = df, []
+        if self.is_onehot:
+            fills = {c: fill for c, fill, _ in self.categorical}
+            cats = [(F.coalesce(col_ref(c), F.lit(fills[c])) == F.lit(name[len(f"cat__{c}_"):])).cast("double")
+                    for name, block, c in self.feature_names() if block == "cat"]
+        else:
+            for i, (c, fill, _) in enumerate(self.categorical):
+                codes = self.vocabulary.where(F.col("column_name") == c).select(F.col("value").alias(f"_cv{i}"), F.col("code").alias(f"_cc{i}"))
+                cur = cur.join(codes, F.coalesce(col_ref(c), F.lit(fill)) == F.col(f"_cv{i}"), "left")
+                cats.append(F.coalesce(F.col(f"_cc{i}").cast("double"), F.lit(-1.0)))
+        exprs = [e for _, e in num] + cats + [e for _, e in rest]
+        return cur.select(*[col_ref(k) for k in keep], *[e.alias(n) for e, n in zip(exprs, self.output_names())])
+
+    def transform_long(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """keep columns, feature_name and value: one row per row and feature.
+
+        One-hot features that are 0 are left out, so a row has one feature per
+        categorical column, or none for a category that the model hasn't seen.
+        Without any usable column there are no rows.
+        """
+        kept = [col_ref(k) for k in keep]
+        plain = [F.struct(F.lit(n).alias("feature_name"), e.alias("value")) for block in self._plain(df) for n, e in block]
+        out = df.select(*kept, F.inline(F.array(*plain))) if plain else None
+        if self.categorical:
+            cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(col_ref(c), F.lit(fill)).alias("_category"))
+                              for c, fill, _ in self.categorical])
+            codes = self.vocabulary.select("column_name", F.col("value").alias("_category"), "code")
+            coded = df.select(*kept, F.inline(cells)).join(codes, ["column_name", "_category"], "inner" if self.is_onehot else "left")
+            name = F.concat(F.lit("cat__"), F.col("column_name"))
+            if self.is_onehot:
+                coded = coded.select(*kept, F.concat(name, F.lit("_"), "_category").alias("feature_name"), F.lit(1.0).alias("value"))
+            else:
+                coded = coded.select(*kept, name.alias("feature_name"), F.coalesce(F.col("code").cast("double"), F.lit(-1.0)).alias("value"))
+            out = coded if out is None else out.unionByName(coded)
+        if out is None:
+            return df.select(*kept, F.lit("").alias("feature_name"), F.lit(0.0).alias("value")).limit(0)
+        return out
 
     def save(self, path: str) -> None:
-        """Scalars as JSON, vocabularies as Parquet tables under ``path``."""
+        """Scalars as JSON, the vocabulary as a Parquet table under ``path``."""
         meta = {"options": asdict(self.options), "numeric": self.numeric, "categorical": self.categorical,
-                "boolean": self.boolean, "datetime": self.datetime, "passthrough": self.passthrough,
-                "onehot_values": self.onehot_values}
-        for i, (c, _, _) in enumerate(self.categorical):
-            if c in self.vocabularies:
-                self.vocabularies[c].write.mode("overwrite").parquet(f"{path}/vocabulary_{i}")
-        spark = _any_session(self)
-        spark.createDataFrame([(json.dumps(meta, default=str),)], "model string") \
-             .coalesce(1).write.mode("overwrite").text(f"{path}/model")
+                "boolean": self.boolean, "datetime": self.datetime}
+        if self.vocabulary is not None:
+            self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        SparkSession.active().createDataFrame([(json.dumps(meta, default=str),)], "model string") \
+                    .coalesce(1).write.mode("overwrite").text(f"{path}/model")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FeatureModel":
         meta = json.loads(spark.read.text(f"{path}/model").first()[0])
-        model = FeatureModel(FeatureOptions(**meta["options"]), meta["numeric"], meta["categorical"],
-                             meta["boolean"], meta["datetime"], meta["passthrough"])
-        model.onehot_values = meta["onehot_values"]
-        model.datetime = [[c, fills] for c, fills in meta["datetime"]]
-        if model.options.categorical_encoding == "label":
-            for i, (c, _, _) in enumerate(model.categorical):
-                model.vocabularies[c] = spark.read.parquet(f"{path}/vocabulary_{i}")
+        model = FeatureModel(FeatureOptions(**meta["options"]), meta["numeric"], meta["categorical"], meta["boolean"], meta["datetime"])
+        if model.categorical:
+            model.vocabulary = spark.read.parquet(f"{path}/vocabulary")
         return model
 
 
-def _any_session(model: FeatureModel) -> SparkSession:
-    for v in model.vocabularies.values():
-        return v.sparkSession
-    return SparkSession.getActiveSession()
-
-
 def fit_features(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (),
                  boolean: Sequence[str] = (), datetime: Sequence[str] = (),
-                 options: FeatureOptions | None = None, max_categories: int = MAX_ONEHOT_CATEGORIES) -> FeatureModel:
+                 options: FeatureOptions | None = None) -> FeatureModel:
     """Fit imputation, scaling, encoders and date-part fills on ``df``.
 
     Inputs with no present value are left out. Numeric columns are imputed
@@ -287,30 +289,18 @@ def fit_features(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequen
         scale = 1.0 if s is None or (isinstance(s, float) and math.isnan(s)) or abs(s) < TINY_SCALE else s
         model.numeric.append([c, fills[c], centers[c], scale])
 
-    # Categorical, boolean and date parts: most frequent values, one shuffle.
-    cats, bools, dts = list(categorical), list(boolean), list(datetime)
+    # Categorical columns: fills and codes from one table of counted values.
+    if categorical:
+        model.vocabulary = learn_vocabulary(df, categorical)
+        found = vocabulary_summary(model.vocabulary)
+        model.categorical = [[c, *found[c][:2]] for c in categorical if c in found]
+
+    # Boolean columns and date parts: most frequent values, one shuffle.
+    bools, dts = list(boolean), list(datetime)
     part_cols = {f"_dt{i}_{j}": (c, p) for i, c in enumerate(dts) for j, p in enumerate(DATE_PARTS)}
-    with_parts = df.select(*[col_ref(c) for c in cats + bools],
+    with_parts = df.select(*[col_ref(c) for c in bools],
                            *[date_part(col_ref(c), p).alias(k) for k, (c, p) in part_cols.items()])
-    found = modes(with_parts, cats + bools + list(part_cols))
-    label_vocab, label_sizes = ({}, {})
-    if options.categorical_encoding == "label":
-        label_vocab, label_sizes = vocabularies(df, [c for c in cats if c in found])
-    for c in cats:
-        if c not in found:
-            continue
-        fill = found[c][0]
-        if options.categorical_encoding == "onehot":
-            values = (df.select(col_ref(c).alias("value")).where(F.col("value").isNotNull())
-                        .distinct().limit(max_categories + 1).collect())
-            if len(values) > max_categories:
-                raise ValueError(f"column {c!r} has more than {max_categories} categories; "
-                                 "use categorical_encoding='label'")
-            model.onehot_values[c] = sorted(r["value"] for r in values)
-            model.categorical.append([c, fill, len(values)])
-        else:
-            model.vocabularies[c] = label_vocab[c]
-            model.categorical.append([c, fill, label_sizes[c]])
+    found = modes(with_parts, bools + list(part_cols))
     for c in bools:
         if c in found:
             model.boolean.append([c, found[c][0]])
@@ -321,40 +311,42 @@ def fit_features(df: DataFrame, numeric: Sequence[str] = (), categorical: Sequen
     return model
 
 
-def split_by_role(df: DataFrame, exclude: Sequence[str] = ()) -> dict:
-    """Input columns per role, in table order; 'other' columns are not features."""
+def onehot_array(df: DataFrame, column: str, model: FeatureModel) -> DataFrame:
+    """df with ``<column>_filled`` and ``onehot``, an array with one element per
+    value of the column's vocabulary: 1.0 at the filled value, else 0.0. A column
+    without values gives NULL and an empty array."""
+    known = {c: (fill, size) for c, fill, size in model.categorical}
+    if column not in known:
+        return df.select("*", F.lit(None).cast("string").alias(f"{column}_filled"), F.array().cast("array<double>").alias("onehot"))
+    fill, size = known[column]
+    codes = model.vocabulary.where(F.col("column_name") == column).select(F.col("value").alias("_value"), F.col("code").cast("int").alias("_code"))
+    filled = df.withColumn(f"{column}_filled", F.coalesce(col_ref(column), F.lit(fill)))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    onehot = F.when(F.col("_code").isNull(), zeros(F.lit(size))).otherwise(
+        F.concat(zeros(F.col("_code")), F.array(F.lit(1.0)), zeros(F.lit(size - 1) - F.col("_code"))))
+    return filled.join(codes, F.col(f"{column}_filled") == F.col("_value"), "left").withColumn("onehot", onehot).drop("_value", "_code")
+
+
+def inputs_by_role(df: DataFrame, columns: Sequence[str]) -> dict:
+    """The given columns that df still has, per role and in the given order;
+    columns of other types are no features."""
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
     out = {NUMERICAL: [], CATEGORICAL: [], BOOLEAN: [], DATETIME: []}
-    for f in df.schema.fields:
-        r = role_of(f.dataType)
-        if f.name not in exclude and r in out:
-            out[r].append(f.name)
+    for c in columns:
+        if c in dtypes and role_of(dtypes[c]) in out:
+            out[role_of(dtypes[c])].append(c)
     return out
 
 
 def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """column_name, value, code, row_count after filling NULLs with the mode.
-
-    Codes number the distinct filled values 0..k-1 in ascending order; the
-    count is of rows carrying the value after filling.
-    """
-    found = modes(df, list(columns))
-    spark = df.sparkSession
-    parts = []
-    for c in columns:
-        if c not in found:
-            continue
-        filled = df.select(F.coalesce(col_ref(c), F.lit(found[c][0])).alias("value"))
-        counts = filled.groupBy("value").agg(F.count(F.lit(1)).alias("row_count"))
-        ranked = ranked_vocabulary(filled)
-        parts.append(ranked.join(counts, "value").select(F.lit(c).alias("column_name"), "value",
-                                                          F.col("code").cast("long").alias("code"),
-                                                          F.col("row_count").cast("long").alias("row_count")))
-    if not parts:
-        return spark.createDataFrame([], "column_name string, value string, code bigint, row_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """column_name, value, code, row_count after filling NULLs with the mode: the
+    vocabulary of each column, its most frequent value counting the gaps too."""
+    vocabulary = learn_vocabulary(df, columns)
+    rows = df.count()
+    fills = [(c, mode, rows - n) for c, (mode, _, n) in vocabulary_summary(vocabulary).items()]
+    fills = df.sparkSession.createDataFrame(fills, "column_name string, _mode string, _gaps bigint")
+    gaps = F.when(F.col("value") == F.col("_mode"), F.col("_gaps")).otherwise(0)
+    return vocabulary.join(fills, "column_name").select("column_name", "value", "code", (F.col("row_count") + gaps).alias("row_count"))
 
 
 class FeatureBuilder(Estimator):
@@ -388,5 +380,5 @@ class FeatureBuilderModel(Model):
 
 
 __all__ = ["FeatureOptions", "FeatureModel", "fit_features", "datetime_parts", "date_part",
-           "ranked_vocabulary", "vocabularies", "category_vocabulary", "split_by_role",
+           "learn_vocabulary", "vocabulary_summary", "category_vocabulary", "onehot_array", "inputs_by_role",
            "FeatureBuilder", "FeatureBuilderModel"]

@@ -1,8 +1,8 @@
 """The whole service run, from uploaded CSV files to exports.
 
 1. ingest the uploaded files (typed rows, quarantine, manifest);
-2. map each file's header spellings onto the staff columns and pivot the
-   cells back into one table of upload records, with the upload's batch;
+2. read the files' records into one table with the staff columns, whatever
+   their header spellings, with the upload's batch;
 3. run every valid staff recipe on it (typing, cleaning, features), each
    step audited and checkpointed;
 4. write per recipe the cleaned table as CSV, the feature table as Parquet
@@ -11,64 +11,23 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableprep.plans import recipes, reports
 from tableprep.session import materialize
 from tableprep.sources import csv_export, csv_files
-
-STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_date", "is_remote",
-              "performance_score", "tenure_years", "office", "notes"]
-
-# Header spellings seen in uploads, reduced to lower-case letters and digits,
-# and the staff column each one names.
-HEADER_ALIASES = {
-    "employeeid": "employee_id", "empid": "employee_id", "id": "employee_id",
-    "age": "age",
-    "salary": "salary", "salaryeur": "salary", "salaryusd": "salary", "annualsalary": "salary",
-    "department": "department", "dept": "department",
-    "country": "country",
-    "joindate": "join_date", "joined": "join_date", "joiningdate": "join_date", "hiredate": "join_date",
-    "isremote": "is_remote", "remote": "is_remote",
-    "performancescore": "performance_score", "perfscore": "performance_score", "score": "performance_score",
-    "tenureyears": "tenure_years", "tenure": "tenure_years",
-    "office": "office", "officecode": "office", "officeid": "office", "site": "office", "location": "office",
-    "notes": "notes", "note": "notes", "comments": "notes",
-}
-
-
-def normalize_header(name: str) -> str:
-    return re.sub(r"[^0-9a-z]", "", name.lower())
-
-
-def header_key(c):
-    """The Spark expression form of ``normalize_header``."""
-    return F.regexp_replace(F.lower(c), "[^0-9a-z]", "")
-
-
-def uploads_table(spark: SparkSession, cells: DataFrame, files: DataFrame, batches: DataFrame) -> DataFrame:
-    """One row per upload record: batch_id, file_id, record_no, uploaded_at and
-    the staff data columns as text (NULL when missing or not in the file)."""
-    aliases = spark.createDataFrame(sorted(HEADER_ALIASES.items()), "header_key string, column_name string")
-    named = cells.join(F.broadcast(aliases), header_key(F.col("header")) == F.col("header_key"))
-    wide = named.groupBy("file_id", "record_no").agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in STAFF_DATA])
-    meta = files.select("file_id", "batch_id").join(batches.select("batch_id", "uploaded_at"), "batch_id", "left")
-    return wide.join(meta, "file_id").select("batch_id", "file_id", "record_no", "uploaded_at", *STAFF_DATA)
-
+from tableprep.sources.staff_records import staff_records
 
 def run_service(spark: SparkSession, files: DataFrame, batches: DataFrame, recipe_table: DataFrame,
-                out_dir: str, feature_columns: dict | None = None) -> DataFrame:
+                out_dir: str, inputs: Sequence[str] | None = None) -> DataFrame:
     """Run the service end to end into ``out_dir``; returns the index of outputs
     (artifact, recipe_id, path, rows)."""
     outcomes = csv_files.ingest_csv_files(files, f"{out_dir}/ingest")
-    parsed_cells = csv_files.committed_rows(spark, f"{out_dir}/ingest").select(
-        "file_id", "record_no", "header", "value")
-    table = materialize(uploads_table(spark, parsed_cells, files, batches), "upload-records")
-    index = [("ingest_report", None, f"{out_dir}/ingest/manifest", outcomes.count()),
+    table = staff_records(files).join(batches.select("batch_id", "uploaded_at"), "batch_id", "left")
+    table = materialize(table, "upload-records")
+    index = [("ingest_report", None, f"{out_dir}/ingest/log", outcomes.count()),
              ("uploads_table", None, None, table.count())]
 
     checks = {(r["recipe_id"], r["step_no"]): r["valid"] for r in recipes.validate_recipes(recipe_table).collect()}
@@ -76,8 +35,7 @@ def run_service(spark: SparkSession, files: DataFrame, batches: DataFrame, recip
     for recipe_id, steps in sorted(recipes.load_recipes(recipe_table).items()):
         if steps[0].target_table != "staff_rows" or not all(checks[(recipe_id, s.step_no)] for s in steps):
             continue
-        run = recipes.run_recipe(table, steps, ["file_id", "record_no"], feature_columns,
-                                 keys=["file_id", "record_no"])
+        run = recipes.run_recipe(table, steps, ["file_id", "record_no"], inputs, keys=["file_id", "record_no"])
         runs.append(run)
         base = f"{out_dir}/recipe={recipe_id}"
         csv_export.export_csv(run.cleaned, f"{base}/cleaned_csv")

@@ -1,29 +1,30 @@
 """Reading uploaded CSV files that are stored whole, one file per row.
 
-Encoding detection is pure Spark (``is_valid_utf8`` over the bytes). The
-parse of one file's bytes into records cannot be written as column
-expressions (quoted fields span lines), so each file is parsed by a small
-function run with ``mapInPandas``: files are spread over tasks, and the
-records of a file are emitted in bounded chunks. Everything after the parse
-(missing-value tokens, strict typing, reports) is Spark expressions.
-
-``ingest_csv_files`` writes the rows of readable files, quarantines the
-others and records each file's outcome in a manifest that doubles as the
-commit marker, so a stopped ingest resumes with the files not yet done and
-never exposes a file twice.
+Encoding detection is pure Spark (``is_valid_utf8`` over the bytes). Splitting a
+file into records cannot be written as column expressions (quoted fields span
+lines), so ``parse_csv_files`` hands each file to the standard CSV reader inside a
+task and passes its records on in bounded chunks of whole arrays. Everything after
+that (missing-value tokens, headers, strict typing, reports) is Spark expressions.
+
+``ingest_csv_files`` keeps a lasting store of uploads up to date. Each run takes in
+the files that are new or whose bytes have changed, and logs every file it saw. A
+file's records are those that the latest log entry for it points to, so a corrected
+file replaces its earlier records, and whatever a stopped run leaves behind without
+a log entry is never read; the next run takes those files up again.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.missing import text_present
@@ -36,8 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UTF8_BOM = b"\xef\xbb\xbf"
 CHUNK_CELLS = 50_000
 
-PARSED_SCHEMA = ("kind string, file_id bigint, bytes bigint, encoding string, status string, reason string, "
-                 "row_count bigint, column_count int, record_no bigint, field_no int, header string, value string")
+PARSED_SCHEMA = ("file_id bigint, chunk int, bytes bigint, encoding string, status string, reason string, row_count bigint, "
+                 "column_count int, header array<string>, first_record bigint, records array<array<string>>")
 
 OK, ERROR = "ok", "error"
 
@@ -64,94 +65,77 @@ def _decode(content: bytes) -> tuple[str, str]:
     return text, "utf-8"
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    """Records of a CSV text: comma separated, double-quote quoting with
-    doubled quotes, line breaks allowed inside quotes, blank lines skipped."""
-    for rec in csv.reader(io.StringIO(text, newline=""), strict=True):
-        if rec:
-            yield rec
+def _unused_characters(text: str) -> Iterator[str]:
+    """Characters for private use that don't occur in the text."""
+    return (c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
 
 
-def check_file(content: bytes) -> dict:
-    """Outcome of one file without keeping its records."""
-    text, enc = _decode(content)
-    out = {"bytes": len(content), "encoding": enc, "status": ERROR, "reason": None,
-           "row_count": None, "column_count": None}
-    if not text.strip():
-        out["reason"] = "no_header"
-        return out
-    width, rows = None, 0
-    try:
-        for rec in _records(text):
-            if width is None:
-                width = len(rec)
-            elif len(rec) > width:
-                out["reason"] = "too_many_fields"
-                return out
-            else:
-                rows += 1
-    except csv.Error:
-        out["reason"] = "unclosed_quote"
-        return out
-    if width is None:
-        out["reason"] = "no_header"
-        return out
-    out.update(status=OK, row_count=rows, column_count=width)
-    return out
-
-
-def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def read_records(text: str) -> list[list[str]] | None:
+    """All records of a CSV text, the header first, or None if a quote is never closed.
+
+    Comma separated, double-quote quoting with doubled quotes, line breaks allowed
+    inside quotes, lines ending in LF or CR LF, blank lines skipped. Text after a
+    closing quote belongs to the field, and so does a CR without LF.
+    """
+    marks = _unused_characters(text)
+    end, lone = next(marks), next(marks)
+    has_lone = re.search("\r(?!\n)", text) is not None
+    if has_lone:
+        text = re.sub("\r(?!\n)", lone, text)
+    # A quote that is still open swallows the mark at the end.
+    records = [r for r in csv.reader(io.StringIO(f"{text}\n{end}", newline="\n")) if r]
+    if records.pop() != [end]:
+        return None
+    return [[c.replace(lone, "\r") for c in r] for r in records] if has_lone else records
+
+
+def parse_file(content: bytes) -> tuple[dict, list[list[str]]]:
+    """Outcome of one file, and its records (none if it can't be read)."""
+    text, encoding = _decode(content)
+    out = {"bytes": len(content), "encoding": encoding, "status": ERROR, "reason": None, "row_count": None, "column_count": None}
+    records = read_records(text) if text.strip() else []
+    if not records:
+        return dict(out, reason="unclosed_quote" if records is None else "no_header"), []
+    if max(map(len, records)) > len(records[0]):
+        return dict(out, reason="too_many_fields"), []
+    return dict(out, status=OK, row_count=len(records) - 1, column_count=len(records[0])), records
+
+
+def _parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2 ** 31 - 1)
-    cols = PARSED_SCHEMA.split(", ")
-    names = [c.split(" ")[0] for c in cols]
-    for pdf in batches:
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            content = bytes(content) if content is not None else b""
-            info = check_file(content)
-            yield pd.DataFrame([{"kind": "file", "file_id": file_id, **info, "record_no": None,
-                                 "field_no": None, "header": None, "value": None}], columns=names)
-            if info["status"] != OK:
-                continue
-            text, _ = _decode(content)
-            header, buf = None, []
-            record_no = 0
-            for rec in _records(text):
-                if header is None:
-                    header = rec
-                    continue
-                record_no += 1
-                for j, h in enumerate(header):
-                    buf.append((file_id, record_no, j + 1, h, rec[j] if j < len(rec) else None))
-                if len(buf) >= CHUNK_CELLS:
-                    yield _cells_frame(buf, names)
-                    buf = []
-            if buf:
-                yield _cells_frame(buf, names)
-
-
-def _cells_frame(buf: list, names: list[str]) -> pd.DataFrame:
-    f = pd.DataFrame(buf, columns=["file_id", "record_no", "field_no", "header", "value"])
-    f.insert(0, "kind", "cell")
-    for c in ("bytes", "encoding", "status", "reason", "row_count", "column_count"):
-        f[c] = None
-    return f[names]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int32(),
+             pa.list_(pa.string()), pa.int64(), pa.list_(pa.list_(pa.string()))]
+    schema = pa.schema([(column.split(" ")[0], kind) for column, kind in zip(PARSED_SCHEMA.split(", "), kinds)])
+    for batch in batches:
+        for file_id, content in zip(batch.column(0), batch.column(1)):
+            outcome, records = parse_file(content.as_py() or b"")
+            header, step = records[0] if records else None, max(1, CHUNK_CELLS // max(1, len(records[0]) if records else 1))
+            for chunk, at in enumerate(range(1, max(2, len(records)), step)):
+                row = {"file_id": file_id.as_py(), "chunk": chunk, **outcome, "header": header, "first_record": at, "records": records[at:at + step]}
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
-    """Parse every file: one 'file' row per file (outcome) and one 'cell' row
-    per cell of each data record of each readable file (raw text)."""
-    return files.select("file_id", "content").mapInPandas(_parse_partition, PARSED_SCHEMA)
+    """Parse every file: its outcome, header and records, in one row or, for large
+    files, in several chunks. The outcome stands in each of them."""
+    return files.select("file_id", "content").mapInArrow(_parse_partition, PARSED_SCHEMA)
+
+
+def file_records(parsed: DataFrame) -> DataFrame:
+    """file_id, record_no, header, cells (raw text; a short record has fewer)."""
+    return parsed.select("file_id", "first_record", "header", F.posexplode("records").alias("_at", "cells")).select(
+        "file_id", (F.col("first_record") + F.col("_at")).alias("record_no"), "header", "cells")
 
 
 def scan_cells(parsed: DataFrame) -> DataFrame:
     """file_id, record_no, field_no, header, value with missing tokens as NULL."""
-    return (parsed.where(F.col("kind") == "cell")
-                  .select("file_id", "record_no", "field_no", "header", text_present(F.col("value")).alias("value")))
+    cells = file_records(parsed).select("file_id", "record_no", F.posexplode(F.arrays_zip("header", "cells")).alias("_at", "cell"))
+    return cells.select("file_id", "record_no", (F.col("_at") + 1).alias("field_no"), F.col("cell.header").alias("header"),
+                        text_present(F.col("cell.cells")).alias("value"))
 
 
 def file_outcomes(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("kind") == "file").select(
-        "file_id", "bytes", "encoding", "status", "reason", "row_count", "column_count")
+    return parsed.where("chunk = 0").select("file_id", "bytes", "encoding", "status", "reason", "row_count", "column_count")
 
 
 def strict_column_types(cells: DataFrame) -> DataFrame:
@@ -193,46 +177,58 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def committed_manifest(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    path = f"{out_dir}/manifest"
+def run_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """One row per run and file it saw: run_no, file_id, outcome ('new', 'unchanged'
+    or 'replaced'), bytes, encoding, status, reason, row_count, column_count, digest
+    of the bytes, and the part of the store that holds the file's records."""
+    path = f"{out_dir}/log"
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def ingest_csv_files(files: DataFrame, out_dir: str, max_files: int | None = None) -> DataFrame:
-    """Ingest the files not yet recorded in ``out_dir``'s manifest.
+def latest_files(log: DataFrame) -> DataFrame:
+    """The log's last entry for every file."""
+    newest = Window.partitionBy("file_id").orderBy(F.desc("run_no"))
+    return log.withColumn("_turn", F.row_number().over(newest)).where("_turn = 1").drop("_turn")
+
+
+def ingest_csv_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the store under ``out_dir`` up to date with ``files``; returns this run's log.
 
-    Writes, per run: typed cells of readable files to ``rows/run=<id>``,
-    unreadable files with their reason to ``quarantine/run=<id>``, and
-    last the per-file outcomes to ``manifest/run=<id>``. A run is committed
-    only once its manifest part exists; ``committed_rows`` reads rows of
-    committed runs only, so an interrupted run is invisible and its files
-    are taken up again by the next call. ``max_files`` limits a run's size
-    (files in file_id order) so very large backlogs are ingested in steps.
-    Returns the outcome of every ingested file.
+    Only new and changed files are parsed. Typed cells of readable ones go to
+    ``rows``, unreadable ones with their reason to ``quarantine``, both under a
+    part name of the run's own, and the log is written last: it alone makes the
+    run's results visible.
     """
     spark = files.sparkSession
-    manifest = committed_manifest(spark, out_dir)
-    pending = files if manifest is None else files.join(manifest.select("file_id"), "file_id", "left_anti")
-    if max_files is not None:
-        cut = pending.select("file_id").orderBy("file_id").limit(max_files)
-        pending = pending.join(cut, "file_id", "left_semi")
-    run = uuid.uuid4().hex[:12]
-    staged = f"{out_dir}/_staging/run={run}"
-    parse_csv_files(pending).write.mode("overwrite").parquet(staged)
-    parsed = spark.read.parquet(staged)
-    outcomes = file_outcomes(parsed)
-    typed_cells(scan_cells(parsed)).withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{out_dir}/rows")
-    (outcomes.where(F.col("status") == ERROR).select("file_id", "reason").withColumn("run", F.lit(run))
-             .write.mode("append").partitionBy("run").parquet(f"{out_dir}/quarantine"))
-    outcomes.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{out_dir}/manifest")
-    return committed_manifest(spark, out_dir).select("file_id", "bytes", "encoding", "status", "row_count", "column_count")
-
-
-def committed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Typed cells of committed runs only."""
-    manifest = committed_manifest(spark, out_dir)
-    rows = spark.read.parquet(f"{out_dir}/rows")
-    if manifest is None:
-        return rows.limit(0)
-    runs = manifest.select("run").distinct()
-    return rows.join(F.broadcast(runs), "run", "left_semi")
+    seen = files.select("file_id", F.sha2("content", 256).alias("digest"))
+    log = run_log(spark, out_dir)
+    run_no, part = 1, uuid.uuid4().hex[:12]
+    known = spark.createDataFrame([], "file_id bigint") if log is None else latest_files(log)
+    if log is not None:
+        run_no = log.agg(F.max("run_no")).first()[0] + 1
+        same = seen.join(known.select("file_id", "digest"), ["file_id", "digest"], "left_semi")
+        pending = files.join(same, "file_id", "left_anti")
+    else:
+        pending = files
+    staged = f"{out_dir}/_staging/part={part}"
+    parse_csv_files(pending).write.parquet(staged)
+    parsed = spark.read.schema(PARSED_SCHEMA).parquet(staged)
+    typed_cells(scan_cells(parsed)).write.parquet(f"{out_dir}/rows/part={part}")
+    fresh = file_outcomes(parsed)
+    fresh.where(F.col("status") == ERROR).select("file_id", "reason").write.parquet(f"{out_dir}/quarantine/part={part}")
+
+    details = ["bytes", "encoding", "status", "reason", "row_count", "column_count"]
+    before = known.select("file_id", F.lit(True).alias("_known"))
+    entries = fresh.join(seen, "file_id").join(before, "file_id", "left").select(
+        "file_id", F.when(F.col("_known"), "replaced").otherwise("new").alias("outcome"), *details, "digest", F.lit(part).alias("part"))
+    if log is not None:
+        entries = entries.unionByName(known.join(same, ["file_id", "digest"], "left_semi").select(
+            "file_id", F.lit("unchanged").alias("outcome"), *details, "digest", "part"))
+    entries.write.parquet(f"{out_dir}/log/run_no={run_no}")
+    return run_log(spark, out_dir).where(F.col("run_no") == run_no)
+
+
+def stored_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed cells of the latest content of every readable file in the store."""
+    current = latest_files(run_log(spark, out_dir)).where(F.col("status") == OK).select("file_id", "part")
+    return spark.read.parquet(f"{out_dir}/rows").join(current, ["file_id", "part"], "left_semi").drop("part")

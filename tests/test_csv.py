@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.sources import csv_export, csv_files
+from tableprep.sources.staff_records import staff_records
 
 # Every file below is made up for the test.
 FILES = {
@@ -63,24 +64,74 @@ def test_strict_types(files):
     assert types[(1, 1)] == "bigint" and types[(1, 3)] == "bigint" and types[(1, 2)] == "string"
 
 
+def test_text_after_a_quote_and_lone_carriage_returns_are_kept(spark):
+    content = b'id,a\r\n1,"x"y\r\n2,p\rq\r\n3,"m\r\nn\ro"\r\n4,e"f"\r'
+    files = spark.createDataFrame([(1, content)], "file_id bigint, content binary")
+    parsed = csv_files.parse_csv_files(files)
+    assert {r.record_no: r.value for r in csv_files.scan_cells(parsed).where("field_no = 2").collect()} == {
+        1: "xy", 2: "p\rq", 3: "m\r\nn\ro", 4: 'e"f"\r'}
+
+
+def test_large_files_come_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "CHUNK_CELLS", 10)
+    files = spark.createDataFrame([(1, "a,b\n".encode() + b"".join(b"%d,x\n" % i for i in range(1, 24)))], "file_id bigint, content binary")
+    parsed = csv_files.parse_csv_files(files)
+    assert parsed.count() == 5 and csv_files.file_outcomes(parsed).first().row_count == 23
+    cells = csv_files.scan_cells(parsed).where("field_no = 1").collect()
+    assert sorted((r.record_no, r.value) for r in cells) == [(i, str(i)) for i in range(1, 24)]
+
+
+def cells_by_file(spark, store):
+    rows = csv_files.stored_rows(spark, store).collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r.file_id, []).append((r.record_no, r.field_no))
+    assert all(len(set(cells)) == len(cells) for cells in found.values())
+    return {k: len(cells) for k, cells in found.items()}
+
+
 def test_ingest_resumes_without_doubling(spark, files, scratch):
     out = f"{scratch}/ingest"
-    first = csv_files.ingest_csv_files(files, out, max_files=3)
-    assert first.count() == 3
-    # An interrupted run: rows written, manifest missing. It must stay invisible.
+    assert csv_files.ingest_csv_files(files.where("file_id <= 3"), out).count() == 3
+    # A stopped run: rows written, log entries missing. It must stay invisible.
     cells = csv_files.typed_cells(csv_files.scan_cells(csv_files.parse_csv_files(files.where("file_id = 9"))))
-    cells.withColumn("run", F.lit("interrupted")).write.mode("append").partitionBy("run").parquet(f"{out}/rows")
+    cells.write.parquet(f"{out}/rows/part=stopped")
+    assert set(cells_by_file(spark, out)) == {1, 2, 3}
     report = csv_files.ingest_csv_files(files, out)
-    assert sorted(r.file_id for r in report.collect()) == sorted(FILES)
-    rows = csv_files.committed_rows(spark, out)
-    per_file = {r.file_id: r.n for r in rows.groupBy("file_id").agg(F.countDistinct("record_no", "field_no").alias("n")).collect()}
-    total = {r.file_id: r.n for r in rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert per_file == total
-    assert per_file[9] == 6 and per_file[1] == 6
+    assert {r.file_id: r.outcome for r in report.collect()} == {i: "unchanged" if i <= 3 else "new" for i in FILES}
+    assert cells_by_file(spark, out) == {1: 6, 2: 6, 3: 4, 9: 6}
     quarantine = {r.file_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert quarantine == {4, 5, 6, 7}
-    again = csv_files.ingest_csv_files(files, out)
-    assert again.count() == len(FILES)
+    assert csv_files.ingest_csv_files(files, out).where("outcome <> 'unchanged'").count() == 0
+    assert cells_by_file(spark, out) == {1: 6, 2: 6, 3: 4, 9: 6}
+
+
+def test_corrected_files_replace_their_records(spark, files, scratch):
+    out = f"{scratch}/store"
+    csv_files.ingest_csv_files(files, out)
+    corrected = {1: b"id,name\n1,Ann\n", 6: b"id,a\n1,closed\n", 9: b'id,"a\n'}
+    late = spark.createDataFrame([(k, 1, "late.csv", v) for k, v in corrected.items()], files.schema)
+    second = csv_files.ingest_csv_files(files.where(~F.col("file_id").isin(list(corrected))).unionByName(late), out)
+    found = {r.file_id: (r.outcome, r.status, r.row_count) for r in second.collect()}
+    assert found[1] == ("replaced", "ok", 1) and found[6] == ("replaced", "ok", 1) and found[9] == ("replaced", "error", None)
+    assert found[2] == ("unchanged", "ok", 2) and found[4] == ("unchanged", "error", None)
+    assert cells_by_file(spark, out) == {1: 2, 2: 6, 3: 4, 6: 2}
+
+
+def test_staff_records_whatever_the_header(spark):
+    contents = {
+        1: '"Employee ID",AGE,Dept.,age,id,Perf. Score\n7,30,Ops,99,x,NA\n8,,"R&D, Oslo"\n',
+        2: "salary (EUR),Remote?\n 10 ,yes\n",
+        3: "colour,size\nred,1\n",
+        4: 'notes\n"open\n',
+    }
+    files = spark.createDataFrame([(k, 100 + k, "f.csv", v.encode()) for k, v in contents.items()],
+                                  "file_id bigint, batch_id bigint, file_name string, content binary")
+    found = {(r.file_id, r.record_no): r.asDict() for r in staff_records(files).collect()}
+    filled = {k: {c: v for c, v in r.items() if v is not None and c not in ("file_id", "record_no")} for k, r in found.items()}
+    assert filled == {(1, 1): {"batch_id": 101, "employee_id": "7", "age": "30", "department": "Ops"},
+                      (1, 2): {"batch_id": 101, "employee_id": "8", "department": "R&D, Oslo"},
+                      (2, 1): {"batch_id": 102, "salary": " 10 ", "is_remote": "yes"}, (3, 1): {"batch_id": 103}}
 
 
 def test_export_round_trip(spark, scratch):

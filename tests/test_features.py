@@ -65,10 +65,37 @@ def test_onehot_names_that_differ_in_case_stay_writable(spark, scratch):
     out.write.mode("overwrite").parquet(f"{scratch}/features")
 
 
-def test_onehot_category_limit(spark):
-    df = spark.range(30).select(F.col("id").cast("string").alias("s"))
-    with pytest.raises(ValueError):
-        fit_features(df, categorical=["s"], options=FeatureOptions("median", "onehot", "none"), max_categories=10)
+def test_thousands_of_categories(spark):
+    df = spark.range(10_000).select("id", (F.col("id") % 5000).cast("string").alias("s"))
+    model = fit_features(df, categorical=["s"], options=FeatureOptions("median", "onehot", "none"))
+    values = sorted(str(i) for i in range(5000))
+    assert model.n_features == 5000
+    assert [n for n, _, _ in model.feature_names()] == [f"cat__s_{v}" for v in values]
+    row = features.onehot_array(df.where("id = 7041"), "s", model).first()
+    assert row.s_filled == "2041" and sum(row.onehot) == 1.0 and row.onehot[values.index("2041")] == 1.0 and len(row.onehot) == 5000
+    assert sorted(tuple(r) for r in model.transform_long(df.where("id < 3"), ["id"]).collect()) == [(i, f"cat__s_{i}", 1.0) for i in range(3)]
+
+
+def test_long_features_match_the_wide_table(table):
+    model = fit_features(table, ["x"], ["s"], ["f"], ["t"], FeatureOptions("median", "label", "minmax"))
+    wide = {(r.id, n): r[n] for r in model.transform(table, keep=["id"]).collect() for n in r.asDict() if n != "id"}
+    assert {(r.id, r.feature_name): r.value for r in model.transform_long(table, ["id"]).collect()} == wide
+
+
+def test_unseen_categories_in_long_features(spark, table):
+    new = spark.createDataFrame([(9, "zzz"), (10, None)], "id bigint, s string")
+    rows = {}
+    for encoding in ("label", "onehot"):
+        model = fit_features(table, categorical=["s"], options=FeatureOptions("median", encoding, "none"))
+        rows[encoding] = sorted(tuple(r) for r in model.transform_long(new, ["id"]).collect())
+    assert rows == {"label": [(9, "cat__s", -1.0), (10, "cat__s", 2.0)], "onehot": [(10, "cat__s_b", 1.0)]}
+
+
+def test_a_table_without_usable_columns_passes_through(spark):
+    df = spark.createDataFrame([(1, None, None)], "id bigint, x double, s string")
+    model = fit_features(df, numeric=["x"], categorical=["s"])
+    assert model.n_features == 0 and model.transform(df).collect() == df.collect()
+    assert model.transform_long(df, ["id"]).count() == 0 and model.feature_names() == []
 
 
 def test_boolean_and_date_parts(table):
@@ -96,11 +123,17 @@ def test_model_round_trip(spark, table, scratch):
     assert a == b
 
 
-def test_ranked_vocabulary_across_partitions(spark):
-    values = spark.range(0, 5000).select((F.col("id") * 7 % 1000).cast("string").alias("value")).repartition(7)
-    ranked = features.ranked_vocabulary(values, partitions=5).collect()
-    expected = sorted({str(i * 7 % 1000) for i in range(5000)})
-    assert sorted((r.code, r.value) for r in ranked) == list(enumerate(expected))
+def test_vocabulary_codes_across_partitions(spark):
+    df = spark.range(0, 5000).select((F.col("id") * 7 % 1000).cast("string").alias("a"), (F.col("id") % 3).cast("string").alias("b"))
+    # Without merging of small partitions the sorted values lie in several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        vocabulary = features.learn_vocabulary(df.repartition(7), ["a", "b"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for column, size in (("a", 1000), ("b", 3)):
+        found = sorted((r.code, r.value) for r in vocabulary if r.column_name == column)
+        assert found == list(enumerate(sorted(str(i) for i in range(size))))
 
 
 def test_unknown_options_rejected():
@@ -116,12 +149,3 @@ def test_feature_builder_in_an_ml_pipeline(spark, table):
     model = Pipeline(stages=[builder]).fit(table)
     out = {r.id: r for r in model.transform(table).collect()}
     assert out[5].num__x == 3.0 and out[4].cat__s == 2.0
-
-
-def test_vocabularies_small_and_large_paths(spark):
-    df = spark.createDataFrame([(str(i % 7), str(i % 3)) for i in range(50)], "a string, b string")
-    vocab, sizes = features.vocabularies(df, ["a", "b"], limit=5)
-    assert sizes == {"a": 7, "b": 3}
-    for c, n in sizes.items():
-        got = sorted((r.code, r.value) for r in vocab[c].collect())
-        assert got == list(enumerate(sorted(str(i) for i in range(n))))
