@@ -147,36 +147,72 @@ def staff_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 _CELLS = " UNION ALL ".join(
     f"SELECT batch_id, line_no, '{c}' AS column_name, {text_present_sql(q(c))} AS v FROM l" for c in STAFF_DATA_COLUMNS)
 _BOOLT = f"lower({trimmed_sql('v')})"
-CONVERSION_REPORT_BY_BATCH_SQL = f"""
-WITH l AS (SELECT DISTINCT ON (batch_id, line_no) * FROM staff_rows),
+_BOOLEANS = f"{_BOOLT} IN ('true', 'yes', 'y', 't', '1', 'false', 'no', 'n', 'f', '0')"
+_NUMBERS = f"regexp_matches({trimmed_sql('v')}, {NUMBER_REGEX_SQL})"
+# t: per batch and column the parse counts, and what the strict reading makes of them.
+_TYPING_CTES = f"""
+l AS (SELECT DISTINCT ON (batch_id, line_no) * FROM staff_rows),
 c AS ({_CELLS}),
-s AS (SELECT batch_id, column_name, count(v) AS present,
-             count(*) FILTER (WHERE regexp_matches({trimmed_sql('v')}, {NUMBER_REGEX_SQL})) AS numeric,
-             count(*) FILTER (WHERE regexp_matches({trimmed_sql('v')}, {NUMBER_REGEX_SQL})
-                              AND regexp_matches({trimmed_sql('v')}, '^[+-]?[0-9]+$')
-                              AND TRY_CAST({trimmed_sql('v')} AS BIGINT) IS NOT NULL) AS integer,
-             count(*) FILTER (WHERE {_BOOLT} IN ('true', 'yes', 'y', 't', '1', 'false', 'no', 'n', 'f', '0')) AS booltok,
+s AS (SELECT batch_id, column_name, count(*) AS lines, count(v) AS present,
+             count(*) FILTER (WHERE {_NUMBERS}) AS numeric,
+             count(*) FILTER (WHERE regexp_matches({trimmed_sql('v')}, '^[+-]?[0-9]+$')) AS integer,
+             count(*) FILTER (WHERE {_BOOLEANS}) AS booltok,
              count(*) FILTER (WHERE v IN ('True', 'TRUE', 'true', 'False', 'FALSE', 'false')) AS strictbool,
              arg_min(v, line_no) FILTER (WHERE v IS NOT NULL) AS first,
              {', '.join(f'count({date_parse_sql("v", i)}) AS d{i}' for i in range(len(_DATE_SQL)))}
       FROM c GROUP BY batch_id, column_name),
 p AS (SELECT *, {_pattern_of_sql('first')} AS pattern FROM s),
-r AS (SELECT *, CASE WHEN present > 0 THEN
-                   ({_hits_sql()}) * 1.0 / present
-                ELSE 0.0 END AS date_ratio FROM p),
-t AS (SELECT batch_id, column_name, present, numeric, integer, booltok, strictbool, pattern, date_ratio,
-             present > 0 AND (numeric = present OR strictbool = present) AS strict FROM r)
-SELECT batch_id, column_name,
-       CASE WHEN booltok * 1.0 / present >= 0.95 THEN 'boolean'
-            WHEN numeric * 1.0 / present >= 0.90 THEN CASE WHEN integer = numeric THEN 'bigint' ELSE 'double' END
-            ELSE 'timestamp' END AS to_type,
-       CASE WHEN booltok * 1.0 / present >= 0.95 THEN 'boolean_map'
-            WHEN numeric * 1.0 / present >= 0.90 THEN 'to_numeric' ELSE 'to_datetime' END AS method,
-       CASE WHEN booltok * 1.0 / present >= 0.95 THEN booltok * 1.0 / present
-            WHEN numeric * 1.0 / present >= 0.90 THEN numeric * 1.0 / present ELSE date_ratio END AS parse_ratio
-FROM t
-WHERE present > 0 AND NOT strict AND (booltok * 1.0 / present >= 0.95 OR numeric * 1.0 / present >= 0.90
-      OR (pattern IS NOT NULL AND date_ratio >= 0.90))
+r AS (SELECT *, CASE WHEN present > 0 THEN ({_hits_sql()}) * 1.0 / present ELSE 0.0 END AS date_ratio FROM p),
+t AS (SELECT *, CASE WHEN integer = numeric THEN 'bigint' ELSE 'double' END AS number_type,
+             present > 0 AND numeric = present AS strict_number, present > 0 AND strictbool = present AS strict_boolean FROM r),
+listed AS (
+  SELECT batch_id, column_name, pattern,
+         CASE WHEN booltok * 1.0 / present >= 0.95 THEN 'boolean'
+              WHEN numeric * 1.0 / present >= 0.90 THEN number_type ELSE 'timestamp' END AS to_type,
+         CASE WHEN booltok * 1.0 / present >= 0.95 THEN 'boolean_map'
+              WHEN numeric * 1.0 / present >= 0.90 THEN 'to_numeric' ELSE 'to_datetime' END AS method,
+         CASE WHEN booltok * 1.0 / present >= 0.95 THEN booltok * 1.0 / present
+              WHEN numeric * 1.0 / present >= 0.90 THEN numeric * 1.0 / present ELSE date_ratio END AS parse_ratio
+  FROM t
+  WHERE present > 0 AND NOT strict_number AND NOT strict_boolean
+        AND (booltok * 1.0 / present >= 0.95 OR numeric * 1.0 / present >= 0.90 OR (pattern IS NOT NULL AND date_ratio >= 0.90)))
+"""
+CONVERSION_REPORT_BY_BATCH_SQL = f"WITH {_TYPING_CTES} SELECT batch_id, column_name, to_type, method, parse_ratio FROM listed"
+
+
+def staff_conversion_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw values that automatic typing turns into missing, with how often and
+    in how many batches, so that users can repair their source."""
+    return batches.conversion_losses(staff(spark, tables_dir))
+
+
+CONVERSION_LOSSES_SQL = f"""
+WITH {_TYPING_CTES}
+SELECT c.column_name, v AS raw_value, count(*) AS cells, count(DISTINCT c.batch_id) AS batches
+FROM c JOIN listed ON c.batch_id = listed.batch_id AND c.column_name = listed.column_name
+WHERE v IS NOT NULL AND NOT CASE method WHEN 'boolean_map' THEN {_BOOLEANS} WHEN 'to_numeric' THEN {_NUMBERS}
+                                        ELSE {_parse_named_sql('v', 'pattern')} IS NOT NULL END
+GROUP BY 1, 2
+"""
+
+
+def staff_upload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload's columns against the previous upload from the same source
+    system: share of missing cells and detected type."""
+    return batches.upload_drift(staff(spark, tables_dir), read_table(spark, tables_dir, "upload_batches"))
+
+
+UPLOAD_DRIFT_SQL = f"""
+WITH {_TYPING_CTES},
+k AS (SELECT t.batch_id, t.column_name, 100.0 * (lines - present) / lines AS missing_pct,
+             CASE WHEN present = 0 THEN NULL WHEN strict_number THEN number_type WHEN strict_boolean THEN 'boolean'
+                  ELSE coalesce(to_type, 'string') END AS detected_type
+      FROM t LEFT JOIN listed ON t.batch_id = listed.batch_id AND t.column_name = listed.column_name),
+u AS (SELECT batch_id, source_system, lag(batch_id) OVER (PARTITION BY source_system ORDER BY uploaded_at, batch_id) AS previous_batch_id
+      FROM upload_batches WHERE batch_id IN (SELECT batch_id FROM staff_rows))
+SELECT u.batch_id, k.column_name, source_system, previous_batch_id, k.missing_pct, b.missing_pct AS previous_missing_pct,
+       k.detected_type, b.detected_type AS previous_type, k.detected_type <> b.detected_type AS type_changed
+FROM u JOIN k ON u.batch_id = k.batch_id LEFT JOIN k b ON b.batch_id = previous_batch_id AND b.column_name = k.column_name
 """
 
 

@@ -4,17 +4,17 @@ Every upload batch is its own table: its text columns are typed from its
 own parse counts, and its profile and score use only its own lines. All
 batches are handled together by grouping on ``batch_id`` (and the column
 name, after unpivoting the data cells), never by a loop over batches, so
-the work spreads over the cluster however many batches there are. The
-uneven batch sizes (one batch may hold a large share of all lines) only
-matter for quantiles, which use the bracketed exact method that never
-sorts a whole group.
+the work spreads over the cluster however many batches there are. One
+batch may hold a large share of all lines: aggregates combine in each task
+before they shuffle, and joins with per-batch figures deal a batch's rows over
+``SHARES`` keys (``join_figures``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.missing import col_ref, text_present
@@ -26,11 +26,22 @@ from tableprep.operators.coerce import (
     decide, parse_count_aggs, typed_value, with_parse_flags,
 )
 from tableprep.operators.quality import MIXED_HIGH, MIXED_LOW, WEIGHTS
+from tableprep.session import materialize
 
 # Data cells of a staff line, in table order.
 STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_date", "is_remote",
               "performance_score", "tenure_years", "office", "notes"]
 BATCH, LINE = "batch_id", "line_no"
+# Keys over which a join with per-batch figures deals the rows of one batch.
+SHARES = 16
+
+
+def join_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], deal: str, how: str = "inner") -> DataFrame:
+    """Join rows with figures that have one row per ``keys``. Rows of one key are
+    dealt by a hash of ``deal``, and the figures are repeated for each share."""
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(col_ref(deal)), F.lit(SHARES)).cast("int"))
+    repeated = figures.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return dealt.join(repeated, [*keys, "_share"], how).drop("_share")
 
 
 def distinct_lines(staff: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -61,7 +72,7 @@ def typed_cells(cells: DataFrame, decisions: DataFrame) -> DataFrame:
     """Cells with their batch's decision applied:
     batch_id, line_no, column_name, to_type, raw, text, number, flag, ts."""
     d = decisions.select(BATCH, "column_name", "to_type", "method", "pattern", "numeric_ratio", "listed")
-    j = cells.join(d, [BATCH, "column_name"])
+    j = join_figures(cells, d, [BATCH, "column_name"], LINE)
     text, number, flag, ts = typed_value(F.col("value"), F.col("to_type"), F.col("pattern"), F.col("method"))
     return j.select(BATCH, LINE, "column_name", "to_type", "raw", text.alias("text"), number.alias("number"),
                     flag.alias("flag"), ts.alias("ts"))
@@ -80,6 +91,39 @@ def conversion_report_by_batch(staff: DataFrame) -> DataFrame:
              .select(BATCH, "column_name", "to_type", "method", F.col("parse_ratio").cast("double")))
 
 
+def conversion_losses(staff: DataFrame) -> DataFrame:
+    """column_name, raw_value, cells, batches: the texts that typing turns into
+    missing values, how many cells are lost and in how many batches.
+
+    Equal texts of a batch's column are counted before they meet its decision.
+    """
+    cells = data_cells(distinct_lines(staff))
+    decided = batch_decisions(cells).where("listed").select(BATCH, "column_name", "to_type", "method", "pattern")
+    counted = cells.where(F.col("value").isNotNull()).groupBy(BATCH, "column_name", "value").agg(F.count(F.lit(1)).alias("cells"))
+    _, number, flag, ts = typed_value(F.col("value"), F.col("to_type"), F.col("pattern"), F.col("method"))
+    lost = join_figures(counted, decided, [BATCH, "column_name"], "value").where(number.isNull() & flag.isNull() & ts.isNull())
+    return lost.groupBy("column_name", F.col("value").alias("raw_value")).agg(
+        F.sum("cells").alias("cells"), F.count(F.lit(1)).alias("batches"))
+
+
+def upload_drift(staff: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each upload's columns beside those of the previous upload from the same
+    source system: share of missing cells and detected type."""
+    cells = data_cells(distinct_lines(staff))
+    columns = batch_decisions(cells).select(
+        BATCH, "column_name", (100.0 * (F.col("lines") - F.col("present")) / F.col("lines")).alias("missing_pct"),
+        F.when(F.col("present") > 0, F.col("to_type")).alias("detected_type"))
+    columns = materialize(columns, "upload-columns")
+    # An upload is one narrow row here, whatever its size.
+    before = Window.partitionBy("source_system").orderBy("uploaded_at", BATCH)
+    order = uploads.join(columns.select(BATCH).distinct(), BATCH).select(BATCH, "source_system", F.lag(BATCH).over(before).alias("previous_batch_id"))
+    previous = columns.select(F.col(BATCH).alias("previous_batch_id"), "column_name", F.col("missing_pct").alias("previous_missing_pct"),
+                              F.col("detected_type").alias("previous_type"))
+    return order.join(columns, BATCH).join(previous, ["previous_batch_id", "column_name"], "left").select(
+        BATCH, "column_name", "source_system", "previous_batch_id", "missing_pct", "previous_missing_pct", "detected_type", "previous_type",
+        (F.col("detected_type") != F.col("previous_type")).alias("type_changed"))
+
+
 def numeric_by_batch(lines: DataFrame, column: str) -> DataFrame:
     """Per batch: present, parsing, converted (ratio >= 0.90) for one text column."""
     v = text_present(col_ref(column))
@@ -93,13 +137,13 @@ def salary_outliers_by_batch(staff: DataFrame, column: str = "salary", k: float
     """batch_id, converted, parsed, q1, q3, lower, upper, outliers per batch."""
     lines = distinct_lines(staff, [column])
     conv = numeric_by_batch(lines, column)
-    values = (lines.join(conv.where("converted").select(BATCH), BATCH)
-                   .select(BATCH, F.lit(column).alias("column_name"), to_number(text_present(col_ref(column))).alias("v"))
+    values = (join_figures(lines, conv.where("converted").select(BATCH), [BATCH], LINE)
+                   .select(BATCH, LINE, F.lit(column).alias("column_name"), to_number(text_present(col_ref(column))).alias("v"))
                    .where(F.col("v").isNotNull()))
     qs = quantiles_long(values, [BATCH], [0.25, 0.75], ["q1", "q3"])
     fences = qs.select(BATCH, "n", "q1", "q3", (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
                        (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper"))
-    outs = (values.join(fences, BATCH)
+    outs = (join_figures(values, fences, [BATCH], LINE)
                   .groupBy(BATCH).agg(F.count_if((F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper"))).alias("outliers")))
     return (conv.join(fences, BATCH, "left").join(outs, BATCH, "left")
                 .select(BATCH, "converted",
@@ -112,9 +156,10 @@ def correlation_by_batch(staff: DataFrame, x: str = "age", y: str = "tenure_year
     lines = distinct_lines(staff, [x, y])
     cx = numeric_by_batch(lines, x).select(BATCH, F.col("converted").alias("_cx"))
     cy = numeric_by_batch(lines, y).select(BATCH, F.col("converted").alias("_cy"))
+    both = cx.join(cy, BATCH)
     xv = F.when(F.col("_cx"), to_number(text_present(col_ref(x))))
     yv = F.when(F.col("_cy"), to_number(text_present(col_ref(y))))
-    j = lines.join(cx, BATCH).join(cy, BATCH).select(BATCH, xv.alias("_x"), yv.alias("_y"))
+    j = join_figures(lines, both, [BATCH], LINE).select(BATCH, xv.alias("_x"), yv.alias("_y"))
     return j.groupBy(BATCH).agg(
         F.count_if(F.col("_x").isNotNull() & F.col("_y").isNotNull()).alias("pairs"),
         pearson(F.col("_x"), F.col("_y")).alias("correlation"))
@@ -153,7 +198,7 @@ def join_dates_by_batch(staff: DataFrame, column: str = "join_date") -> DataFram
     ratio = F.when(F.col("present") > 0, hits / F.col("present")).otherwise(F.lit(0.0))
     decided = stats.select(BATCH, pattern.alias("pattern"), ratio.alias("ratio"))
     decided = decided.withColumn("converted", F.col("pattern").isNotNull() & (F.col("ratio") >= DATETIME_THRESHOLD))
-    j = staff.join(decided, BATCH, "left")
+    j = join_figures(staff, decided, [BATCH], LINE, "left")
     raw = col_ref(column)
     value = F.when(F.col("converted"), parse_with_named_pattern(text_present(raw), F.col("pattern")))
     return j.select(BATCH, LINE, raw.alias("raw"), value.alias("value"), "pattern",
@@ -181,7 +226,7 @@ def batch_profile_parts(staff: DataFrame, k: float = 1.5):
     fences = qs.select(BATCH, "column_name", "q1", "median", "q3",
                        (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
                        (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper"))
-    flagged = nums.join(fences, [BATCH, "column_name"]).withColumn(
+    flagged = join_figures(nums, fences, [BATCH, "column_name"], LINE).withColumn(
         "is_out", (F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper")))
     col_outliers = flagged.groupBy(BATCH, "column_name").agg(F.count_if("is_out").alias("outliers"))
     line_outliers = (flagged.groupBy(BATCH, LINE).agg(F.max(F.col("is_out").cast("int")).alias("o"))
@@ -256,6 +301,6 @@ def upload_profile_by_batch(staff: DataFrame) -> DataFrame:
 
 
 __all__ = ["distinct_lines", "data_cells", "batch_decisions", "typed_cells", "auto_convert_by_batch",
-           "conversion_report_by_batch", "numeric_by_batch", "salary_outliers_by_batch", "correlation_by_batch",
+           "conversion_report_by_batch", "conversion_losses", "upload_drift", "join_figures", "numeric_by_batch", "salary_outliers_by_batch", "correlation_by_batch",
            "dedupe_by_batch", "join_dates_by_batch", "batch_profile_parts", "batch_quality_scores",
            "upload_profile_by_batch", "STAFF_DATA"]

@@ -58,6 +58,8 @@ PAIRS = [
     (staff.staff_mixed_type_columns, staff.MIXED_TYPE_COLUMNS_SQL),
     (staff.staff_join_dates_by_batch, staff.COERCE_JOIN_DATES_SQL),
     (staff.staff_conversion_report, staff.CONVERSION_REPORT_BY_BATCH_SQL),
+    (staff.staff_conversion_losses, staff.CONVERSION_LOSSES_SQL),
+    (staff.staff_upload_drift, staff.UPLOAD_DRIFT_SQL),
     (staff.staff_salary_outliers_by_batch, staff.SALARY_OUTLIERS_BY_BATCH_SQL),
     (staff.staff_age_tenure_correlation, staff.AGE_TENURE_CORRELATION_BY_BATCH_SQL),
     (staff.staff_dedupe_records, staff.DEDUPE_STAFF_RECORDS_SQL),
