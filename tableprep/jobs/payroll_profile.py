@@ -15,6 +15,7 @@ from tableprep.jobs.sqlgen import (
     values_sql,
 )
 from tableprep.operators import profile, quality
+from tableprep.plans import profile_bundle
 
 PAYROLL = "payroll_metrics"
 _TYPES = dict(PAYROLL_COLUMNS)
@@ -252,6 +253,23 @@ def payroll_cleaning_recommendations(spark: SparkSession, tables_dir: str) -> Da
     return quality.recommendations(payroll(spark, tables_dir))
 
 
+def payroll_profile_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full profile of the payroll table as one long table with a fixed layout."""
+    df = payroll(spark, tables_dir)
+    return profile_bundle.long_sections({
+        "column_catalog": profile.column_catalog(df),
+        "missing_summary": profile.missing_summary(df),
+        "column_footprint": profile.column_footprint(df),
+        "unique_value_summary": profile.unique_value_summary(df, order_by="entry_id", note=False),
+        "skewness_summary": profile.skewness_summary(df),
+        "outlier_summary": profile.outlier_summary(df, 1.5),
+        "correlated_pairs": profile.correlated_pairs(df, 0.90),
+        "table_overview": profile.table_overview(df),
+        "quality_score": quality.quality_score(df, 1.5),
+        "cleaning_recommendations": quality.recommendations(df),
+    })
+
+
 def payroll_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 payroll rows in entry order."""
     return profile.preview(payroll(spark, tables_dir), order_by="entry_id", n=20)

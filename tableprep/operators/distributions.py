@@ -133,12 +133,15 @@ def missingness_sample(df: DataFrame, keep: str, n: int = 300, seed: int = 42) -
     """keep column plus missing_<column> (1 when NULL or NaN) for min(n, rows)
     rows drawn with equal chance by a fixed seed.
 
-    Each row gets a seeded uniform key and the n smallest keys are kept by a
-    bounded top-k, so no step sorts the table.
+    Every row has a key, a hash of the seed, its values and its number among its
+    copies, and the n smallest keys are kept by a bounded top-k. So the sample
+    depends on the rows alone, not on how they are stored or read.
     """
-    flags = [is_missing(f.name, f.dataType).cast("int").alias(f"missing_{f.name}") for f in df.schema.fields]
-    keyed = df.select(col_ref(keep), *flags, F.rand(seed).alias("_key"))
-    return keyed.orderBy("_key").limit(n).drop("_key")
+    flags = {f"missing_{f.name}": is_missing(f.name, f.dataType).cast("int") for f in df.schema.fields}
+    rows = df.select(col_ref(keep), *[flag.alias(name) for name, flag in flags.items()], F.xxhash64(*[col_ref(c) for c in df.columns]).alias("_row"))
+    copies = rows.groupBy(*[col_ref(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).withColumn("_key", F.xxhash64(F.lit(seed), "_row", "_copy"))
+    return keyed.orderBy("_key", "_row", "_copy").limit(n).select(col_ref(keep), *[col_ref(name) for name in flags])
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str] | None = None,

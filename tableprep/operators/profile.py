@@ -75,16 +75,22 @@ def top_missing_columns(df: DataFrame, top_n: int = 40) -> DataFrame:
     return _spark(df).createDataFrame(rows, schema)
 
 
-def duplicate_counts(df: DataFrame) -> tuple[int, int]:
+def duplicate_counts(df: DataFrame, row_hash: Column | None = None) -> tuple[int, int]:
     """(rows, distinct rows) over all columns; NULL equals NULL and NaN equals NaN.
 
-    One shuffle on all columns with map-side combining, so copies of a hot
-    row collapse before they leave their task.
+    Only a hash of each row is shuffled. Whole rows are compared where a hash
+    occurs more than once, so rows that merely share one still count as distinct.
     """
     cols = [col_ref(c) for c in df.columns]
-    row = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-             .agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct")).collect()[0])
-    return (row["rows"] or 0), (row["distinct"] or 0)
+    if not cols:
+        return df.count(), min(1, df.count())
+    hashed = df.withColumn("_row_hash", F.xxhash64(*cols) if row_hash is None else row_hash)
+    hashes = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_copies"))
+    total = hashes.agg(F.sum("_copies").alias("rows"), F.count_if(F.col("_copies") == 1).alias("single"), F.count(F.lit(1)).alias("hashes")).first()
+    if total["single"] == total["hashes"]:
+        return total["rows"] or 0, total["single"]
+    repeated = hashes.where("_copies > 1").select("_row_hash")
+    return total["rows"], total["single"] + hashed.join(repeated, "_row_hash", "left_semi").select(*cols).distinct().count()
 
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
@@ -133,9 +139,24 @@ def column_footprint(df: DataFrame) -> DataFrame:
     return _spark(df).createDataFrame(rows, "column_name string, bytes bigint")
 
 
+def plain_number(c: Column) -> Column:
+    """A double as the shortest plain decimal that reads back to it: 5.0, 0.00012, 12500000.0."""
+    text = c.cast("string")
+    parts = F.split(text, "E")
+    digits = F.regexp_replace(F.regexp_replace(parts[0], "[-.]", ""), "0+$", "")
+    power = F.get(parts, F.lit(1)).cast("int")
+    whole = F.substr(F.concat(digits, F.repeat(F.lit("0"), power + 1)), F.lit(1), power + 1)
+    fraction = F.substr(digits, power + 2)
+    large = F.concat(whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).otherwise(
+        F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.when(power >= 0, large).otherwise(small)))
+
+
 def unique_value_summary(df: DataFrame, order_by: str, preview_items: int = 12,
-                         columns: Sequence[str] | None = None) -> DataFrame:
-    """rank, column_name, unique_values, preview.
+                         columns: Sequence[str] | None = None, note: bool = True) -> DataFrame:
+    """rank, column_name, unique_values, preview (with a note on how many values
+    it leaves out, if ``note``).
 
     Distinct present values per column, with the first ``preview_items``
     distinct values in table order (``order_by`` ascending). All columns
@@ -148,7 +169,7 @@ def unique_value_summary(df: DataFrame, order_by: str, preview_items: int = 12,
     def as_text(f: StructField) -> Column:
         value = present(f.name, f.dataType)
         if isinstance(f.dataType, (FloatType, DoubleType)):
-            value = F.when(value == 0, F.lit(0.0).cast(f.dataType)).otherwise(value)  # -0.0 equals 0.0
+            value = plain_number(F.when(value == 0, F.lit(0.0).cast(f.dataType)).otherwise(value))  # -0.0 equals 0.0
         return value.cast("string")
 
     cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value")) for f in fields])
@@ -166,7 +187,7 @@ def unique_value_summary(df: DataFrame, order_by: str, preview_items: int = 12,
                         F.coalesce("unique_values", F.lit(0)).cast("long").alias("unique_values"),
                         F.coalesce("_head", F.lit("")).alias("_head")))
     more = F.col("unique_values") - preview_items
-    out = out.withColumn("preview", F.when(more > 0, F.concat(F.col("_head"), F.lit(", and "), more.cast("string"), F.lit(" others")))
+    out = out.withColumn("preview", F.when(F.lit(note) & (more > 0), F.concat(F.col("_head"), F.lit(", and "), more.cast("string"), F.lit(" others")))
                          .otherwise(F.col("_head")))
     rank = F.row_number().over(Window.orderBy(F.desc("unique_values"), "column_name"))
     return out.select(rank.cast("int").alias("rank"), "column_name", "unique_values", "preview")

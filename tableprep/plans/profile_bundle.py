@@ -18,7 +18,9 @@ value, text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -165,3 +167,30 @@ def profile_table(df: DataFrame, order_by: str, k: float = 1.5, correlation_thre
     for rank, (rule, c, other, metric, action) in enumerate(recs, start=1):
         add("recommendations", c, other, rule, metric, f"{rank}|{action}")
     return spark.createDataFrame(rows, BUNDLE_SCHEMA)
+
+
+def long_sections(results: dict[str, DataFrame]) -> DataFrame:
+    """Several profile results in one table with a fixed layout: section,
+    column_name, other_column, metric, value, text.
+
+    Each result gives one row per row and further output column: numbers stand in
+    value, text in text. Recommendations (results with a rule) give one row each,
+    with the rule as metric.
+    """
+    tables = []
+    for section, df in results.items():
+        first = next((c for c in ("column_name", "feature_1") if c in df.columns), None)
+        other = next((c for c in ("other_column", "feature_2") if c in df.columns), None)
+        name = [F.coalesce(F.col(c), F.lit("")) if c else F.lit("") for c in (first, other)]
+        if "rule" in df.columns:
+            cells = [F.struct(F.col("rule").alias("metric"), F.col("metric").cast("double").alias("value"), F.col("action").alias("text"))]
+        else:
+            def cell(column: str) -> Column:
+                is_text = df.schema[column].dataType == StringType()
+                number = F.lit(None) if is_text else F.col(column)
+                return F.struct(F.lit(column).alias("metric"), number.cast("double").alias("value"),
+                                (F.col(column) if is_text else F.lit(None).cast("string")).alias("text"))
+
+            cells = [cell(c) for c in df.columns if c not in (first, other)]
+        tables.append(df.select(F.lit(section).alias("section"), name[0].alias("column_name"), name[1].alias("other_column"), F.inline(F.array(*cells))))
+    return reduce(DataFrame.unionByName, tables)
