@@ -13,9 +13,10 @@ No link is lost, and no group of copies is compared pair by pair:
    bitmaps below and the range of sizes. Two trees are walked together; a pair
    of nodes whose largest possible overlap is too small, or that lies within one
    component, is dropped with everything below it.
-5. Parity maps (one bit per n-gram of the set or more, flipped by each n-gram
-   that falls on it) give the least number of n-grams in which two sets differ.
-   Only pairs that may still be similar are checked on the whole texts.
+5. Parity maps (one bit flipped by each n-gram that falls on it, as long as the
+   band of sizes needs) give the least number of n-grams in which two sets differ.
+   Pairs that may still be similar are checked on the whole texts: first the
+   nearest one of every set, then, with the components that this gives, the rest.
 
 Odd rows: texts that are null or without words link with nothing; rows with a
 null id are left out, and rows that share an id count as one document, by the
@@ -46,12 +47,16 @@ BITS = 512
 #: Hash buckets of ids, by which texts outside all candidate pairs are left where they are.
 BUCKETS = 1 << 20
 LEAF = 16
+#: Candidate pairs that a task holds before it passes them on or keeps the nearest only.
+MOST_PAIRS = 1 << 20
+#: Keys over which the documents of one set are dealt.
+DEALS = 16
 
 
 def _parity(s: np.ndarray) -> bytes:
-    """A bit map with at least as many bits as the set has members, in which each
-    member flips one bit. Where two maps differ, the sets do."""
-    bits = max(BITS, 1 << (len(s) - 1).bit_length())
+    """A bit map with at least twice as many bits as the set has members, in which
+    each member flips one bit. Where two maps differ, the sets do."""
+    bits = max(BITS, 2 << (len(s) - 1).bit_length())
     return np.packbits((np.bincount((s & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
 
 
@@ -130,14 +135,36 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> Dat
     return texts.mapInArrow(check, "a long, b long")
 
 
-def _short_marks(sets: DataFrame) -> DataFrame:
-    """(id, size, bits, marks) with all parity maps folded to one length."""
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _band(size: int, share: float) -> int:
+    """Similar sets differ in size by a factor of 1 / share at most, so they lie in
+    one band of sizes or in two neighbouring ones."""
+    return size if share >= 1 else math.floor(math.log(size) / math.log(1 / share) + 1e-9)
+
+
+def _map_size(band: int, share: float) -> int:
+    """Bytes that a parity map needs in a band (and the one below) to tell sets apart.
+
+    Unrelated sets differ in half of the bits. That must clearly exceed the largest
+    difference that similar sets of these sizes may have.
+    """
+    largest = 0 if share >= 1 else (1 / share - 1) * share ** -band
+    return max(BITS, 1 << math.ceil(2.4 * largest).bit_length()) // 8
+
+
+def _placed_sets(sets: DataFrame, share: float) -> DataFrame:
+    """Each set in its band of sizes and in the next one, (id, band, size, bits,
+    marks), with its parity map folded to the band's length."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [_folded(x, BITS // 8).tobytes() for x in batch.column(3).to_pylist()]
-            yield batch.set_column(3, "marks", pa.array(marks, pa.binary()))
+            rows = []
+            for id_, size, bits, marks in zip(*(c.to_pylist() for c in batch.columns)):
+                for band in (_band(size, share), _band(size, share) + 1):
+                    rows.append((id_, band, size, bits, _folded(marks, min(_map_size(band, share), len(marks))).tobytes()))
+            columns = zip(*rows) if rows else ([],) * 5
+            kinds = [pa.int64()] * 3 + [pa.binary()] * 2
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "band", "size", "bits", "marks"])
 
-    return sets.select("id", "size", "bits", "marks").mapInArrow(fold, "id long, size long, bits binary, marks binary")
+    return sets.select("id", "size", "bits", "marks").mapInArrow(place, "id long, band long, size long, bits binary, marks binary")
 
 
 class _Node:
@@ -154,8 +181,19 @@ class _Node:
             _Node(slice(*r), size, part, bits) for r in ((rows.start, middle), (middle, rows.stop))]
 
 
-def _tree_pairs(size: np.ndarray, part: np.ndarray, bits: np.ndarray, marks: np.ndarray, share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a bucket that may be similar and lie in different components."""
+def _fitting(i: np.ndarray, j: np.ndarray, size: np.ndarray, part: np.ndarray, marks: np.ndarray, share: float) -> np.ndarray:
+    """Rows (i, j, apart) of those pairs that lie in different components and may be
+    similar; ``apart`` is the least number of n-grams in which they differ."""
+    low, high = np.minimum(size[i], size[j]), np.maximum(size[i], size[j])
+    open_ = (part[i] != part[j]) & (low >= share * high - 1e-9)
+    i, j, total = i[open_], j[open_], (low + high)[open_]
+    apart = np.bitwise_count(marks[i] ^ marks[j]).sum(1, dtype=np.int64)
+    fits = (total - apart) / 2 >= share / (1 + share) * total - 1e-9
+    return np.stack([i[fits], j[fits], apart[fits]], 1)
+
+
+def _tree_pairs(size: np.ndarray, part: np.ndarray, bits: np.ndarray, marks: np.ndarray, share: float) -> Iterator[np.ndarray]:
+    """Pairs of a bucket that may be similar and lie in different components, as from ``_fitting``."""
     root = _Node(slice(0, len(size)), size, part, bits)
     todo = [(root, root)]
     while todo:
@@ -178,40 +216,78 @@ def _tree_pairs(size: np.ndarray, part: np.ndarray, bits: np.ndarray, marks: np.
         else:
             i, j = np.meshgrid(np.arange(x.rows.start, x.rows.stop), np.arange(y.rows.start, y.rows.stop), indexing="ij")
             i, j = i[i < j] if x is y else i.ravel(), j[i < j] if x is y else j.ravel()
-            i, j = (k[part[i] != part[j]] for k in (i, j))
-            apart = np.bitwise_count(marks[i] ^ marks[j]).sum(1)
-            total = size[i] + size[j]
-            fits = ((total - apart) / 2 >= share / (1 + share) * total - 1e-9) & (size[i] >= share * size[j] - 1e-9)
-            yield i[fits], j[fits]
-
+            yield _fitting(i, j, size, part, marks, share)
+
+
+def _nearest(pairs: np.ndarray) -> np.ndarray:
+    """Of the pairs (i, j, apart) only those that are the nearest of i or of j."""
+    ends = np.concatenate([pairs[:, 0], pairs[:, 1]])
+    order = np.lexsort((np.tile(pairs[:, 2], 2), ends))
+    first = order[np.append(True, np.diff(ends[order]) != 0)[:len(order)]]
+    return pairs[np.unique(first % len(pairs))] if len(pairs) else pairs
+
+
+def _bucket_pairs(buckets: DataFrame, share: float, nearest: bool) -> DataFrame:
+    """Candidate pairs of all buckets (h, band, size, id, part, bits, marks): all of
+    them, or for every set of a bucket the nearest one."""
+    def pairs_of(rows: pa.Table, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        size, part = (rows[c].to_numpy() for c in ("size", "part"))
+        bits, marks = (rows[c].to_pylist() for c in ("bits", "marks"))
+        bucket, width = np.repeat(np.arange(len(starts)), ends - starts), np.array([len(m) for m in marks[:ends[-1]]])
+        small = np.repeat(ends - starts <= LEAF, ends - starts)
+        # Buckets no larger than a leaf need no tree. Those with maps of one length are compared together.
+        for length in np.unique(width[small]):
+            at = np.flatnonzero(small & (width == length))
+            maps = np.frombuffer(b"".join([marks[k] for k in at.tolist()]), np.uint64).reshape(len(at), -1)
+            for step in range(1, LEAF):
+                i = np.flatnonzero(bucket[at[:-step]] == bucket[at[step:]])
+                if not len(i):
+                    break
+                found = _fitting(i, i + step, size[at], part[at], maps, share)
+                found[:, :2] = at[found[:, :2]]
+                yield found
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            if end - start > LEAF:
+                own = slice(start, end)
+                maps = (np.frombuffer(b"".join(m[own]), np.uint64).reshape(end - start, -1) for m in (bits, marks))
+                for found in _tree_pairs(size[own], part[own], *maps, share):
+                    yield found + [start, start, 0]
 
-def _bucket_pairs(buckets: DataFrame, share: float) -> DataFrame:
-    """Candidate pairs of all buckets (h, band, size, id, part, bits, marks)."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in chain(batches, [None]):
-            rows = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks() if batch or rest else None
+            rows = pa.Table.from_batches([*(rest or []), *([batch] if batch else [])]) if batch or rest else None
             if not rows:
                 return
-            h, band, size, id_, part = (rows[c].to_numpy() for c in ("h", "band", "size", "id", "part"))
-            bits, marks = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64).reshape(len(rows), -1) for c in ("bits", "marks"))
+            h, band, id_ = (rows[c].to_numpy() for c in ("h", "band", "id"))
             cuts = np.flatnonzero((np.diff(h) != 0) | (np.diff(band) != 0)) + 1
-            ends = [*cuts.tolist(), len(rows)] if batch is None else cuts.tolist()
-            found, start = [np.empty((0, 2), np.int64)], 0
-            for end in ends:
-                if end - start > 1:
-                    own = slice(start, end)
-                    for i, j in _tree_pairs(size[own], part[own], bits[own], marks[own], share):
-                        found.append(np.sort(np.stack([id_[own][i], id_[own][j]], 1), axis=1))
-                start = end
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
-            left = rows.slice(start).combine_chunks().to_batches()
-            rest = left[0] if left else None
+            ends = np.append(cuts, len(rows)) if batch is None else cuts
+            if len(ends):
+                found, n = [np.empty((0, 3), np.int64)], 0
+                for more in pairs_of(rows, np.append(0, ends[:-1]), ends):
+                    found.append(more)
+                    n += len(more)
+                    if n > MOST_PAIRS:
+                        kept = np.concatenate(found)
+                        if nearest:
+                            kept = _nearest(kept)
+                        else:
+                            yield _id_pairs(kept, id_)
+                            kept = kept[:0]
+                        found, n = [kept], 0
+                found = np.concatenate(found)
+                yield _id_pairs(_nearest(found) if nearest else found, id_)
+            rest = rows.slice(int(ends[-1]) if len(ends) else 0).to_batches()
 
     return buckets.mapInArrow(join, "a long, b long").distinct()
 
 
+def _id_pairs(pairs: np.ndarray, id_: np.ndarray) -> pa.RecordBatch:
+    """The distinct pairs of ids, the smaller id first."""
+    ids = np.unique(np.sort(id_[pairs[:, :2]], axis=1), axis=0)
+    return pa.record_batch([pa.array(ids[:, 0].copy()), pa.array(ids[:, 1].copy())], names=["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, size, component) for every document: the size of its set and the
     smallest id that links lead to. Two documents link when the sets of runs of
@@ -219,9 +295,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     ship_package(docs.sparkSession)
     docs = docs.select(docs[id].cast("long").alias("id"), docs[text].alias("text")).where("id is not null")
     features = materialize(_features(docs, words, share, _common_shingles(docs, words)), "shingle-features")
-    same = features.where("size > 0").groupBy("size", "one", "two").agg(F.min("id").alias("a"))
-    same = features.select("id", "size", "one", "two").join(same, ["size", "one", "two"]).select("id", "a")
-    copies = materialize(same, "equal-sets")
+    sized = features.where("size > 0").select("id", "size", "one", "two")
+    same = sized.groupBy("size", "one", "two").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Sets that occur more than once are repeated under several keys, over which their documents are dealt.
+    same = same.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    same = sized.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(DEALS)).cast("int")).join(same, ["size", "one", "two", "deal"], "left")
+    copies = materialize(same.select("id", F.coalesce("a", "id").alias("a")), "equal-sets")
     sets = features.join(copies.where("id = a").select("id").distinct(), "id").dropDuplicates(["id"])
     sets = materialize(sets.select("id", "size", "first", "bits", "marks"), "distinct-sets")
 
@@ -238,22 +317,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     linked = materialize(_similar(stars, docs, words, share), "star-links")
     parts = components(linked)
 
-    part = _short_marks(sets).join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn(
-        "part", F.coalesce("part", "id"))
-    part = materialize(part, "set-parts")
-    # Similar sets differ in size by a factor of 1 / share at most, so they meet in one band of sizes or the next.
-    band = F.floor(F.log(F.col("size").cast("double")) / math.log(1 / share)).cast("long") if share < 1 else F.col("size")
-    places = keys.select("id", "h").join(part.select("id", "part", F.explode(F.array(band, band + 1)).alias("band")), "id")
-    mixed = places.groupBy("h", "band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("h", "band")
-    open_ = materialize(places.join(mixed, ["h", "band"]).select("h", "band", "id"), "open-buckets")
-    buckets = open_.join(part, "id").select("h", "band", "size", "id", "part", "bits", "marks")
-    buckets = buckets.repartition("h", "band").sortWithinPartitions("h", "band", "size", "id")
-    rest = materialize(_bucket_pairs(buckets, share), "tree-pairs")
-    rest = materialize(_may_be_similar(rest, sets, share), "near-pairs")
-    more = materialize(_similar(rest, docs, words, share), "tree-links")
-    final = components(linked.unionByName(more))
-
-    whole = copies.join(final, copies["a"] == final["id"], "left").select(copies["id"], F.coalesce("component", "a").alias("component"))
+    # First only the nearest sets of different components are checked. The links they give join most groups, so that few
+    # components are left among which every pair has to be looked at. A set that came up in no pair can't in the second round.
+    placed = materialize(_placed_sets(sets, share), "placed-sets")
+    for nearest in (True, False):
+        own = placed.join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+        places = keys.select("id", "h").join(own.select("id", "band", "part"), "id")
+        mixed = places.groupBy("h", "band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("h", "band")
+        open_ = materialize(places.join(mixed, ["h", "band"]).select("h", "band", "id"), "open-buckets")
+        buckets = open_.join(own, ["id", "band"]).select("h", "band", "size", "id", "part", "bits", "marks")
+        buckets = buckets.repartition("h", "band").sortWithinPartitions("h", "band", "size", "id")
+        found = materialize(_bucket_pairs(buckets, share, nearest), "tree-pairs")
+        keys = keys.join(found.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+        found = materialize(_may_be_similar(found, sets, share), "near-pairs")
+        linked = linked.unionByName(materialize(_similar(found, docs, words, share), "tree-links"))
+        parts = components(linked)
+
+    whole = copies.join(parts, copies["a"] == parts["id"], "left").select(copies["id"], F.coalesce("component", "a").alias("component"))
     return features.select("id", "size").join(whole, "id", "left").select(
         F.col("id").alias(id), "size", F.coalesce("component", "id").alias("component"))
 
