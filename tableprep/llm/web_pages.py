@@ -1,26 +1,33 @@
 """Extract the main text of web pages with wrappers learned per host.
 
-Pages of one host are aligned with each other. Where they disagree, the wrapper
-is generalised: neighbouring elements of one kind become a repeated group, an
-element that some pages lack becomes optional, and text that differs becomes a
-slot. The result is a regular expression without unions, kept as a tree. Its
-slots are judged once per host (part of the article or page furniture), and each
-page is then read along its host's wrapper. What a page has beyond the wrapper
-is taken as one more optional part and judged by where it stands.
+Every page becomes a tree of block elements. The trees of one host are aligned
+with each other, and where they disagree the wrapper is generalised: an element
+that occurs several times, or in another order, becomes part of a repeated
+group, an element that some pages lack becomes optional, and text that differs
+becomes a slot. The result is a regular expression without unions, kept as a
+tree. Text that all pages have in the same place is part of the template, not of
+the article, and so are repeated groups of nothing but links outside an article.
+Elements and names that mark menus, footers, comments and the like are left out.
+
+Wrappers are learned from all pages: each task aligns its own pages, and the
+partial wrappers of a host are merged in two steps.
 
 Odd rows: a null or empty page has an empty text; a page without a readable host
-belongs to the host ''; repeated rows give repeated results; an empty table gives
-an empty result. Extra columns are ignored.
+belongs to the host ''; repeated rows and copies of a page give repeated results
+and teach the wrapper nothing new; an empty table gives an empty result. Extra
+columns are ignored.
 """
 
 from __future__ import annotations
 
-import json
+import pickle
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +36,14 @@ from pyspark.sql import functions as F
 from tableprep.llm.common import ship_package, small_batches, table
 from tableprep.session import materialize
 
-#: Pages per host that its wrapper is learned from, those with the lowest hashes.
-PAGES = 8
+#: Hosts whose wrappers a task holds before it passes them on.
+HOSTS = 2000
+#: Keys over which the pages and partial wrappers of one host are dealt.
+DEALS = 16
+#: Elements nested deeper than this belong to the element at this depth.
+DEPTH = 150
+#: Shared text of more words than this that is most of a page is an article with copies, not a template.
+COPIED_WORDS = 60
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -48,159 +61,235 @@ FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?![a-z])", re.I)
+# Names such as with-sidebar describe the page around an element.
+LAYOUT_NAMES = re.compile(r"(?:with|without|has|no|is|show|hide)[-_]", re.I)
+COMMENT_NAMES = {"comment", "comments", "reply"}
 MAIN = {"article", "main"}
 
 
 @lru_cache(maxsize=20_000)
 def _kind(tag: str, attributes: str) -> str:
-    """An element's name, with a ! if it is page furniture."""
-    marked = tag in FURNITURE or tag not in ("html", "body") and any(FURNITURE_NAMES.search(m[1]) for m in NAMES.finditer(attributes))
+    """An element's name, with a ! if it looks like page furniture."""
+    names = [name for m in NAMES.finditer(attributes) for name in m[1].strip("\"'").split()]
+    if tag in MAIN:
+        marked = any(name.lower() in COMMENT_NAMES for name in names)
+    else:
+        marked = tag in FURNITURE or tag not in ("html", "body") and any(
+            FURNITURE_NAMES.search(name) and not LAYOUT_NAMES.match(name) for name in names)
     return tag + "!" * marked
 
 
 def parse(html: str) -> list:
-    """The page as [kind, child, ...] elements; strings are text. Open elements
-    are closed where browsers close them."""
+    """The page as [kind, child, ...] block elements; a child (text, linked) is a
+    piece of text. Open elements are closed where browsers close them."""
     root: list = ["html"]
-    path = [root]
+    # Per open element: its name, the block element around its text, the list that takes the text, whether it is in a link.
+    path = [("html", root, root, False)]
+    article = False
     for m in TOKEN.finditer(html):
         tag = m[2]
         if tag is None:
             if m[1] is None and m[0][:2] not in ("<!", "<?"):
-                path[-1].append(m[0])
+                path[-1][2].append((m[0], path[-1][3]))
             continue
         tag = tag.lower()
         name = tag.lstrip("/")
         if tag[0] == "/":
-            at = next((i for i in range(len(path) - 1, 0, -1) if path[i][0].rstrip("!") == name), 0)
+            at = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == name), 0)
             if at:
                 del path[at:]
             continue
-        if name not in INLINE:
+        kind = _kind(name, m[3])
+        if name in INLINE:
+            _, block, text, linked = path[-1]
+            if name == "br":
+                text.append((" ", linked))
+            opened = name, block, [] if kind[-1] == "!" else text, linked or name == "a"
+        else:
             closes = SIBLINGS.get(name, {"p"})
             for i in range(len(path) - 1, 0, -1):
-                open_ = path[i][0].rstrip("!")
-                if open_ in closes:
+                if path[i][0] in closes:
                     del path[i:]
                     break
-                if open_ not in INLINE:
+                if path[i][0] not in INLINE:
                     break
-        element = [_kind(name, m[3])]
-        path[-1].append(element)
+            around = [open_[0] for open_ in path]
+            if kind in MAIN and not article and not {"nav", "aside", "footer"} & set(around):
+                # What holds the article isn't furniture, whatever its name.
+                article = True
+                for open_ in path:
+                    open_[1][0] = open_[1][0].rstrip("!")
+            elif name == "h1" and around[-1] == "header" and MAIN & set(around):
+                path[-1][1][0] = "header"
+            parent = path[-1][1]
+            element = [kind] if len(path) < DEPTH else parent
+            if element is not parent:
+                parent.append(element)
+            opened = name, element, element, path[-1][3]
         if name not in VOID and not m[3].endswith("/"):
-            path.append(element)
-    return root
-
-
-# A wrapper is [kind, optional, text, parts]: text is None without text, the text itself while all pages agree, else "" for a slot.
-def fold(element: list) -> list:
-    """The wrapper of one element: neighbours of one kind become a repeated group."""
-    text, parts = None, []
-    for child in element[1:]:
-        if isinstance(child, str):
-            if words := " ".join(unescape(child).split()):
-                text = words if text in (None, words) else ""
-        elif parts and parts[-1][0] == child[0]:
-            parts[-1] = align(parts[-1], fold(child))
-        else:
-            parts.append(fold(child))
-    return [element[0], False, text, parts]
+            path.append(opened)
+    return _with_blocks(root)
 
 
-def align(one: list, two: list) -> list:
-    """The wrapper that fits whatever either of two wrappers of a kind fits."""
-    if one == two:
-        return one
-    text = one[2] if one[2] == two[2] else "" if one[2] is not None and two[2] is not None else one[2] or two[2]
-    parts: list = []
-    a, b = one[3], two[3]
-    for what, i, j, k, m in SequenceMatcher(None, [x[0] for x in a], [x[0] for x in b], autojunk=False).get_opcodes():
-        if what == "equal":
-            parts += [align(x, y) for x, y in zip(a[i:j], b[k:m])]
-        else:
-            parts += [[kind, True, text_, own] for kind, _, text_, own in a[i:j] + b[k:m]]
-    return [one[0], one[1] or two[1], text, parts]
-
+def _with_blocks(element: list) -> list:
+    """The same element with its pieces of text joined to blocks (text, linked, digest)."""
+    children: list = []
+    for is_text, items in groupby(element[1:], lambda child: isinstance(child, tuple)):
+        if not is_text:
+            children += map(_with_blocks, items)
+            continue
+        pieces = list(items)
+        if text := " ".join(unescape("".join(piece for piece, _ in pieces)).split()):
+            linked = all(in_link for piece, in_link in pieces if piece.strip())
+            digest = int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=7).digest())
+            children.append((text, linked, digest))
+    return [element[0], *children]
 
-def _varies(wrapper: list) -> bool:
-    return wrapper[2] == "" or any(map(_varies, wrapper[3]))
 
+def fold(element: list) -> dict:
+    """The wrapper of one element of one page.
 
-def _has_main(wrapper: list) -> bool:
-    return wrapper[0] in MAIN or any(_has_main(p) for p in wrapper[3] if p[0][-1] != "!")
+    ``fixed`` holds the digests of texts that every page has here, ``closing`` of
+    those in the last element of a repeated group, ``low`` and
+    ``high`` tell whether all pages have the same text below, ``links`` whether
+    all of it is links. ``parts`` has one wrapper per kind of child element.
+    """
+    part = {"optional": False, "repeated": False, "links": True, "fixed": set(), "closing": set(), "low": 0, "parts": {}}
+    for child in element[1:]:
+        if isinstance(child, tuple):
+            part["fixed"].add(child[2])
+            part["closing"].add(child[2])
+            part["low"] += child[2]
+            part["links"] &= child[1]
+        elif child[0][-1] != "!":
+            own = fold(child)
+            part["low"] += own["low"]
+            part["links"] &= own["links"]
+            if known := part["parts"].get(child[0]):
+                _repeat(known, own)
+            else:
+                part["parts"][child[0]] = own
+    part["high"] = part["low"]
+    return part
+
+
+def _repeat(one: dict, two: dict) -> None:
+    """Take another element of the same page into a repeated group."""
+    one["repeated"] = True
+    one["links"] &= two["links"]
+    one["fixed"] |= two["fixed"]
+    one["closing"] = two["closing"]
+    one["low"] += two["low"]
+    one["high"] = one["low"]
+    for kind, part in two["parts"].items():
+        if kind in one["parts"]:
+            _repeat(one["parts"][kind], part)
+        else:
+            one["parts"][kind] = part
+
+
+def align(one: dict, two: dict) -> dict:
+    """The wrapper that fits whatever either of two wrappers fits (``one``, changed)."""
+    one["optional"] |= two["optional"]
+    one["repeated"] |= two["repeated"]
+    one["links"] &= two["links"]
+    one["fixed"], one["closing"] = one["fixed"] & two["fixed"], one["closing"] & two["closing"]
+    one["low"], one["high"] = min(one["low"], two["low"]), max(one["high"], two["high"])
+    a, b = one["parts"], two["parts"]
+    first, second = list(a), list(b)
+    if first == second:
+        for kind in first:
+            align(a[kind], b[kind])
+        return one
+    parts: dict = {}
+    for what, i, j, k, m in SequenceMatcher(None, first, second, autojunk=False).get_opcodes():
+        for kind in first[i:j] if what == "equal" else first[i:j] + second[k:m]:
+            if kind in parts:
+                continue
+            if kind in a and kind in b:
+                parts[kind] = align(a[kind], b[kind])
+                parts[kind]["repeated"] |= what != "equal"
+            else:
+                parts[kind] = a.get(kind) or b[kind]
+                parts[kind]["optional"] = True
+    one["parts"] = parts
+    return one
 
 
-def judge(wrapper: list, several: bool) -> list:
-    """[kind, verdict, parts] for reading: 1 keeps an element's text, 0 skips it,
-    -1 skips all below. Inside an article everything but furniture counts; on
-    hosts without one, text that is the same on several pages doesn't."""
-    main = _has_main(wrapper)
-    fixed = several and _varies(wrapper)
+def without_slots(part: dict, several: bool) -> dict:
+    """What reading a page needs of a wrapper. Texts of a single page, of copies of
+    one page, or of an element that some pages lack are no template."""
+    several = several and not part["optional"]
+    return part | {"fixed": part["fixed"] if several else set(), "closing": part["closing"] if several else set(),
+                   "parts": {kind: without_slots(own, several or kind in MAIN) for kind, own in part["parts"].items()}}
 
-    def visit(part: list, inside: bool) -> list:
-        kind, _, text, parts = part
-        if kind[-1] == "!":
-            return [kind, -1, []]
-        inside = inside or kind in MAIN
-        keep = inside if main else not (fixed and text)
-        return [kind, int(keep), [visit(p, inside) for p in parts]]
 
-    return visit(wrapper, False)
+def _has_article(element: list) -> bool:
+    return any(child[0] in MAIN or _has_article(child) for child in element[1:] if isinstance(child, list) and child[0][-1] != "!")
 
 
-def read(page: list, wrapper: list) -> str:
-    """The article's text: a line per block, white space as single spaces."""
-    blocks: list[str] = [""]
+def read(page: list, wrapper: dict) -> str:
+    """The article's text, a line per block: what the page has in its article, or
+    anywhere if it has none, without the texts of the wrapper's template."""
+    article = _has_article(page)
+    blocks: list[tuple[str, bool]] = []
 
-    def visit(element: list, verdict: int, parts: list) -> None:
-        at = 0
+    def visit(element: list, part: dict | None, inside: bool, judged: bool) -> None:
         for child in element[1:]:
-            if isinstance(child, str):
-                if verdict:
-                    blocks[-1] += child
-                continue
-            kind = child[0]
-            inline = kind in INLINE
-            if not inline:
-                blocks.append("")
-            elif kind == "br":
-                blocks[-1] += " "
-            # Repeated groups stay where they are; optional parts are passed over.
-            found = next((i for i in range(at, len(parts)) if parts[i][0] == kind), None)
-            if found is not None:
-                at = found
-                if parts[found][1] >= 0:
-                    visit(child, parts[found][1], parts[found][2])
-            elif kind[-1] != "!":
-                visit(child, int(bool(verdict) or kind in MAIN), [])
-            if not inline:
-                blocks.append("")
-
-    if wrapper[1] >= 0:
-        visit(page, wrapper[1], wrapper[2])
-    return "\n".join(t for b in blocks if (t := " ".join(unescape(b).split())))
-
-
-def learn_wrappers(pages: DataFrame, sample: int = PAGES) -> DataFrame:
-    """(host, wrapper) from pages (host, html): the wrapper as JSON.
-
-    Each host's pages fall into ``sample`` groups by hash, and the lowest hash of
-    each group is picked; minima are pre-aggregated, so a host with a third of
-    all pages costs no more than others.
-    """
-    keyed = pages.where("html is not null").select("host", "html", F.xxhash64("html").alias("hash"))
-    keyed = keyed.withColumn("turn", F.pmod("hash", F.lit(sample)))
-    lowest = materialize(keyed.groupBy("host", "turn").agg(F.min("hash").alias("hash")), "wrapper-pages")
-    chosen = keyed.join(lowest, ["host", "turn", "hash"]).dropDuplicates(["host", "hash"]).select("host", "html")
+            if isinstance(child, tuple):
+                if inside or not article:
+                    # An article may open with the same words on all pages; a notice stands alone or closes it.
+                    template = part["closing" if inside else "fixed"] if judged and part else ()
+                    blocks.append((child[0], child[2] in template))
+            elif child[0][-1] != "!":
+                own = part["parts"].get(child[0]) if part else None
+                if own and not article and own["repeated"] and own["links"]:
+                    continue
+                if child[0] in MAIN and not inside:
+                    # Articles that are all the same have no template of their own.
+                    visit(child, own, True, bool(own) and own["low"] != own["high"])
+                else:
+                    # What only some pages have is no template, and an article keeps its title.
+                    visit(child, own, inside, judged and bool(own) and not own["optional"] and not (inside and child[0] == "h1"))
+
+    visit(page, wrapper, False, True)
+    shared = [text for text, fixed in blocks if fixed]
+    copied = (sum(len(text.split()) for text in shared) > COPIED_WORDS
+              and 2 * sum(map(len, shared)) > sum(len(text) for text, _ in blocks))
+    return "\n".join(text for text, fixed in blocks if copied or not fixed)
+
+
+def learn_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, wrapper) from all pages (host, html), the wrapper pickled."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, dict] = {}
+
+        def partial() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(known, pa.string()), pa.array(map(pickle.dumps, known.values()), pa.binary())],
+                                   names=["host", "wrapper"])
 
-    def learn(key: tuple, own: pa.Table) -> pa.Table:
-        wrapper, texts = None, sorted(own["html"].to_pylist())
-        for html in texts:
-            page = fold(parse(html))
-            wrapper = align(wrapper, page) if wrapper else page
-        return pa.table({"host": [key[0].as_py()], "wrapper": [json.dumps(judge(wrapper, len(texts) > 1))]})
-
-    return chosen.groupBy("host").applyInArrow(learn, "host string, wrapper string")
+        for batch in small_batches(batches):
+            for host, html in zip(*(column.to_pylist() for column in batch.columns)):
+                page = fold(parse(html))
+                known[host] = align(known[host], page) if host in known else page
+            if len(known) > HOSTS:
+                yield partial()
+                known.clear()
+        yield partial()
+
+    def merge(last: bool):
+        def merged(key: tuple, rows: pa.Table) -> pa.Table:
+            wrapper = None
+            for own in rows["wrapper"]:
+                own = pickle.loads(own.as_py())
+                wrapper = align(wrapper, own) if wrapper else own
+            return pa.table({"host": [key[0].as_py()], "wrapper": [pickle.dumps(without_slots(wrapper, wrapper["low"] != wrapper["high"]) if last else wrapper)]})
+        return merged
+
+    partial = pages.where("html is not null").select("host", "html").mapInArrow(learn, "host string, wrapper binary")
+    dealt = partial.withColumn("deal", F.pmod(F.xxhash64("wrapper"), F.lit(DEALS)))
+    dealt = dealt.groupBy("host", "deal").applyInArrow(merge(False), "host string, wrapper binary")
+    return dealt.groupBy("host").applyInArrow(merge(True), "host string, wrapper binary")
 
 
 def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -211,13 +300,16 @@ def extract_text(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     wrappers = materialize(learn_wrappers(rows), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = lru_cache(maxsize=1000)(json.loads)
+        load = lru_cache(maxsize=1000)(pickle.loads)
         for batch in small_batches(batches):
             texts = [read(parse(page), load(wrapper)) if page and wrapper else ""
                      for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
-    joined = rows.join(wrappers, "host", "left").select("id", "url", "html", "wrapper")
+    # Should the join shuffle the pages, those of one host are dealt over several keys.
+    wrappers = wrappers.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    dealt = rows.withColumn("deal", F.pmod(F.xxhash64("id", "html"), F.lit(DEALS)).cast("int"))
+    joined = dealt.join(wrappers, ["host", "deal"], "left").select("id", "url", "html", "wrapper")
     kind = rows.schema["id"].dataType.simpleString()
     return joined.mapInArrow(extract, f"id {kind}, url string, text string").withColumnsRenamed({"id": id, "url": url})
 
