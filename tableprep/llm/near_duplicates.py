@@ -152,19 +152,35 @@ def _map_size(band: int, share: float) -> int:
 
 
 def _placed_sets(sets: DataFrame, share: float) -> DataFrame:
-    """Each set in its band of sizes and in the next one, (id, band, size, bits,
-    marks), with its parity map folded to the band's length."""
+    """Each set in its band of sizes (``home``) and in the next one, (id, band, home,
+    size, bits, marks), with its parity map folded to the band's length."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for id_, size, bits, marks in zip(*(c.to_pylist() for c in batch.columns)):
-                for band in (_band(size, share), _band(size, share) + 1):
-                    rows.append((id_, band, size, bits, _folded(marks, min(_map_size(band, share), len(marks))).tobytes()))
-            columns = zip(*rows) if rows else ([],) * 5
-            kinds = [pa.int64()] * 3 + [pa.binary()] * 2
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "band", "size", "bits", "marks"])
+                own = _band(size, share)
+                for band in (own, own + 1):
+                    rows.append((id_, band, band == own, size, bits, _folded(marks, min(_map_size(band, share), len(marks))).tobytes()))
+            columns = zip(*rows) if rows else ([],) * 6
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "band", "home", "size", "bits", "marks"])
 
-    return sets.select("id", "size", "bits", "marks").mapInArrow(place, "id long, band long, size long, bits binary, marks binary")
+    return sets.select("id", "size", "bits", "marks").mapInArrow(
+        place, "id long, band long, home boolean, size long, bits binary, marks binary")
+
+
+def _open_buckets(places: DataFrame, share: float) -> DataFrame:
+    """(h, band, n) of the buckets that may hold a link between two components.
+
+    Sets that all come from the band below meet there already. Two sets that share
+    an n-gram have no more n-grams in common than the shorter run before it and the
+    shorter run from it on allow.
+    """
+    counted = places.groupBy("h", "band").agg(
+        F.count("*").alias("n"), F.min("part").alias("x"), F.max("part").alias("y"), F.max("home").alias("home"),
+        (F.min("at") + F.min(F.col("size") - F.col("at"))).alias("most"), F.sum("size").alias("total"))
+    enough = F.col("most") >= share / (1 + share) * F.col("total") - F.lit(1e-9)
+    return counted.where((F.col("x") != F.col("y")) & F.col("home") & ((F.col("n") > 2) | enough)).select("h", "band", "n")
 
 
 class _Node:
@@ -322,10 +338,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     placed = materialize(_placed_sets(sets, share), "placed-sets")
     for nearest in (True, False):
         own = placed.join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
-        places = keys.select("id", "h").join(own.select("id", "band", "part"), "id")
-        mixed = places.groupBy("h", "band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("h", "band")
-        open_ = materialize(places.join(mixed, ["h", "band"]).select("h", "band", "id"), "open-buckets")
-        buckets = open_.join(own, ["id", "band"]).select("h", "band", "size", "id", "part", "bits", "marks")
+        places = keys.select("id", "h", "at").join(own.select("id", "band", "part", "home", "size"), "id")
+        open_ = materialize(places.join(_open_buckets(places, share), ["h", "band"]).select("h", "band", "id", "n"), "open-buckets")
+        bits = F.when(F.col("n") > LEAF, F.col("bits")).alias("bits")
+        buckets = open_.join(own, ["id", "band"]).select("h", "band", "size", "id", "part", bits, "marks")
         buckets = buckets.repartition("h", "band").sortWithinPartitions("h", "band", "size", "id")
         found = materialize(_bucket_pairs(buckets, share, nearest), "tree-pairs")
         keys = keys.join(found.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
