@@ -42,14 +42,15 @@ STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_dat
 KEYS = ["batch_id", "line_no"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _earlier(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    if not _exists(spark, path):
+def earlier_epochs(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
+    """What the micro-batches before this one stored, None if there is nothing."""
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("epoch") < epoch)
 
@@ -91,7 +92,7 @@ class StaffLineLoader:
         fresh = batch.dropDuplicates(KEYS).persist()
         target = f"{self.path('lines')}/epoch={epoch}"
         try:
-            _unseen(fresh, _earlier(spark, self.path("lines"), epoch), KEYS).write.mode("overwrite").parquet(target)
+            _unseen(fresh, earlier_epochs(spark, self.path("lines"), epoch), KEYS).write.mode("overwrite").parquet(target)
         finally:
             fresh.unpersist()
         lines = spark.read.parquet(target)
@@ -99,7 +100,7 @@ class StaffLineLoader:
         distinct_tuples = lines.select("batch_id", tuple_key(self.data_columns).alias("tuple_key")).distinct().persist()
         t_target = f"{self.path('tuples')}/epoch={epoch}"
         try:
-            tuples = _unseen(distinct_tuples, _earlier(spark, self.path("tuples"), epoch), ["batch_id", "tuple_key"])
+            tuples = _unseen(distinct_tuples, earlier_epochs(spark, self.path("tuples"), epoch), ["batch_id", "tuple_key"])
             tuples.write.mode("overwrite").parquet(t_target)
         finally:
             distinct_tuples.unpersist()
@@ -113,15 +114,16 @@ class StaffLineLoader:
         stats.write.mode("overwrite").parquet(f"{self.path('stats')}/epoch={epoch}")
 
 
-def run_stream(source: DataFrame, out_dir: str, checkpoint: str | None = None, trigger_once: bool = True):
+def run_stream(source: DataFrame, out_dir: str, checkpoint: str | None = None, trigger_once: bool = True,
+               loader: StaffLineLoader | None = None):
     """Start the loader on a streaming DataFrame of staff rows.
 
     With ``trigger_once`` the query processes everything available and
     stops (returns after it finished); otherwise the running query is
     returned. Restarting with the same ``out_dir`` resumes from its
-    checkpoint.
+    checkpoint. ``loader`` may be one that keeps more than the lines.
     """
-    loader = StaffLineLoader(out_dir)
+    loader = loader or StaffLineLoader(out_dir)
     writer = (source.writeStream.foreachBatch(loader)
                     .option("checkpointLocation", checkpoint or f"{out_dir.rstrip('/')}/_checkpoint"))
     if trigger_once:

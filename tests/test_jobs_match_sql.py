@@ -66,6 +66,8 @@ PAIRS = [
     (streams.staff_lines_dedup_load, streams.STAFF_LINES_DEDUP_LOAD_SQL),
     (streams.stream_batch_overview, streams.STREAM_BATCH_OVERVIEW_SQL),
     (streams.stream_missing_by_batch, streams.STREAM_MISSING_BY_BATCH_SQL),
+    (streams.employee_roster, streams.EMPLOYEE_ROSTER_SQL),
+    (streams.payroll_arrival_check, streams.PAYROLL_ARRIVAL_CHECK_SQL),
     (uploads.cleaned_csv_export, uploads.CLEANED_CSV_EXPORT_SQL),
     (recipes.recipe_validation, recipes.RECIPE_VALIDATION_SQL),
     (recipes.recipe_audit_fill_steps, recipes.RECIPE_AUDIT_FILL_STEPS_SQL),
