@@ -10,7 +10,8 @@ from tableprep.jobs.sqlgen import (
     STAFF_DATA_COLUMNS, NUMBER_REGEX_SQL, number_sql, pearson_sql, q, text_present_sql, trimmed_sql,
 )
 from tableprep.operators import coerce
-from tableprep.plans import batches
+from tableprep.plans import batches, people, upload_cleaning
+from tableprep.session import new_run_dir
 
 STAFF = "staff_rows"
 
@@ -286,3 +287,12 @@ def staff_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = coerce.auto_convert(df, batches.STAFF_DATA, order_by=("batch_id", "line_no"))
     return out
 
+
+def staff_repeated_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff lines of all uploads that probably describe the same person, in groups."""
+    return people.repeated_people(staff(spark, tables_dir))
+
+
+def staff_cleaned_by_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every upload typed, filled and without repeated records; returns the filled cells."""
+    return upload_cleaning.clean_uploads(staff(spark, tables_dir), new_run_dir(spark, "cleaned-uploads"))

@@ -8,15 +8,20 @@ digits are the same, and the most frequent spelling stands for all of them.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.missing import col_ref
 
+# Executors need no installed copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def spelling_key(value: str) -> str:
     """The value's letters and digits without case and accents. Digits that other
