@@ -169,18 +169,41 @@ def _placed_sets(sets: DataFrame, share: float) -> DataFrame:
         place, "id long, band long, home boolean, size long, bits binary, marks binary")
 
 
-def _open_buckets(places: DataFrame, share: float) -> DataFrame:
-    """(h, band, n) of the buckets that may hold a link between two components.
+def _open_places(places: DataFrame, share: float) -> DataFrame:
+    """(h, band, id, n) of the sets that may have a link to another component in
+    the bucket (h, band) of n sets.
 
-    Sets that all come from the band below meet there already. Two sets that share
-    an n-gram have no more n-grams in common than the shorter run before it and the
-    shorter run from it on allow.
+    Sets that all come from the band below meet there already. Buckets up to the
+    size of a leaf are looked at set by set: a similar pair needs to meet only at the
+    first n-gram that both have, and all that they share lies from there on.
     """
-    counted = places.groupBy("h", "band").agg(
-        F.count("*").alias("n"), F.min("part").alias("x"), F.max("part").alias("y"), F.max("home").alias("home"),
-        (F.min("at") + F.min(F.col("size") - F.col("at"))).alias("most"), F.sum("size").alias("total"))
-    enough = F.col("most") >= share / (1 + share) * F.col("total") - F.lit(1e-9)
-    return counted.where((F.col("x") != F.col("y")) & F.col("home") & ((F.col("n") > 2) | enough)).select("h", "band", "n")
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([*rest, *([batch] if batch else [])]) if batch or rest else None
+            if not rows:
+                return
+            h, band, _, n, part, home, size, at = (c.to_numpy() for c in rows.columns)
+            end = len(rows)
+            if batch is not None and n[-1] <= LEAF:  # The last bucket may go on in the next batch.
+                end -= int(((h[-LEAF:] == h[-1]) & (band[-LEAF:] == band[-1])).sum())
+            keep, after = n[:end] > LEAF, size - at
+            for step in range(1, LEAF):
+                i = np.flatnonzero((h[:end][:-step] == h[:end][step:]) & (band[:end][:-step] == band[:end][step:]) & (n[:end][step:] <= LEAF))
+                if not len(i):
+                    break
+                j = i + step
+                fits = np.minimum(after[i], after[j]) >= share / (1 + share) * (size[i] + size[j]) - 1e-9
+                fits &= (part[i] != part[j]) & (home[i] | home[j])
+                keep[i[fits]] = keep[j[fits]] = True
+            yield from rows.select([0, 1, 2, 3]).slice(0, end).filter(pa.array(keep)).combine_chunks().to_batches()
+            rest = rows.slice(end).to_batches()
+
+    places = places.repartition("h", "band")
+    counted = places.groupBy("h", "band").agg(F.count("*").alias("n"), F.min("part").alias("x"), F.max("part").alias("y"), F.max("home").alias("home"))
+    counted = counted.where((F.col("x") != F.col("y")) & F.col("home")).select("h", "band", "n")
+    open_ = places.join(counted, ["h", "band"]).select("h", "band", "id", "n", "part", "home", "size", "at")
+    return open_.sortWithinPartitions("h", "band", "size", "id").mapInArrow(prune, "h long, band long, id long, n long")
 
 
 class _Node:
@@ -339,7 +362,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: float = 0.8, id: str
     for nearest in (True, False):
         own = placed.join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
         places = keys.select("id", "h", "at").join(own.select("id", "band", "part", "home", "size"), "id")
-        open_ = materialize(places.join(_open_buckets(places, share), ["h", "band"]).select("h", "band", "id", "n"), "open-buckets")
+        open_ = materialize(_open_places(places, share), "open-buckets")
         bits = F.when(F.col("n") > LEAF, F.col("bits")).alias("bits")
         buckets = open_.join(own, ["id", "band"]).select("h", "band", "size", "id", "part", bits, "marks")
         buckets = buckets.repartition("h", "band").sortWithinPartitions("h", "band", "size", "id")
