@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.missing import col_ref, present
+from tableprep.session import materialize
 
 # Rank error of the bracketing sketch is about n / ACCURACY (rounded up, and
 # doubled when partial sketches merge). Brackets reach BRACKET / ACCURACY
 # of n on each side of the target, which covers that error plus the one-rank
 # difference between rank conventions once a group has SMALL_GROUP values.
-# When no group is larger than SMALL_GROUP, Spark's exact ``percentile``
-# (one hash map of at most SMALL_GROUP values per group) is used instead; in
-# the bracketed plan such small groups are ranked whole.
+# Groups of at most SMALL_GROUP values take Spark's exact ``percentile`` (one
+# hash map of at most SMALL_GROUP values per group) instead.
 ACCURACY = 10000
 BRACKET = 5.0
 SMALL_GROUP = 1_000_000
@@ -45,8 +45,7 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
 
 
 def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                   names: Sequence[str], value: str = "v",
-                   broadcast_targets: bool = False) -> DataFrame:
+                   names: Sequence[str], value: str = "v") -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``keys`` group.
 
     Returns keys, ``n`` (present values) and one double column per name.
@@ -58,10 +57,16 @@ def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
     pcts = [max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs]
     v = F.col(value)
 
-    largest = long.groupBy(*keys).agg(F.count(v).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= SMALL_GROUP:
-        exact = long.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile(v, [float(p) for p in probs]).alias("_qs"))
-        return exact.select(*keys, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+    def whole(values: DataFrame) -> DataFrame:
+        found = values.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile(v, [float(p) for p in probs]).alias("_qs"))
+        return found.select(*keys, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+
+    large = long.groupBy(*keys).agg(F.count(v).alias("_n")).where(F.col("_n") > SMALL_GROUP).select(*keys)
+    large = materialize(large, "large-groups")
+    if large.isEmpty():
+        return whole(long)
+    # One row per SMALL_GROUP values at most, so small enough to broadcast.
+    small, long = long.join(F.broadcast(large), keys, "left_anti"), long.join(F.broadcast(large), keys, "left_semi")
 
     stats = long.groupBy(*keys).agg(
         F.count(v).alias("_n"),
@@ -78,21 +83,20 @@ def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
     ).select(*keys, "_n", "_idx", "_t.p", "_t.lo", "_t.hi")
     pos = (F.col("_n") - 1).cast("double") * F.col("p")
     targets = (targets
-               .withColumn("_whole", F.col("_n") <= SMALL_GROUP)
                .withColumn("_r0", F.floor(pos).cast("long"))
                .withColumn("_r1", F.ceil(pos).cast("long"))
                .withColumn("_frac", pos - F.floor(pos)))
+    targets = materialize(targets, "quantile-targets")
 
-    side = F.broadcast(targets) if broadcast_targets else targets
-    j = long.select(*keys, v.alias("_v")).join(side, on=keys)
-    whole, lo, hi, x = F.col("_whole"), F.col("lo"), F.col("hi"), F.col("_v")
-    inside = whole | ((x > lo) & (x < hi))
+    j = long.select(*keys, v.alias("_v")).join(F.broadcast(targets), on=keys)
+    lo, hi, x = F.col("lo"), F.col("hi"), F.col("_v")
+    inside = (x > lo) & (x < hi)
     gkeys = keys + ["_idx"]
 
     counts = j.groupBy(*gkeys).agg(
-        F.count_if(~whole & (x < lo)).alias("_below"),
-        F.count_if(~whole & (x == lo)).alias("_eq_lo"),
-        F.count_if(~whole & (x == hi) & (hi != lo)).alias("_eq_hi"),
+        F.count_if(x < lo).alias("_below"),
+        F.count_if(x == lo).alias("_eq_lo"),
+        F.count_if((x == hi) & (hi != lo)).alias("_eq_hi"),
         F.count_if(inside).alias("_mid_n"),
     )
     t = targets.join(counts, on=gkeys)
@@ -124,15 +128,14 @@ def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
         F.max("_n").alias("n"),
         *[F.max(F.when(F.col("_idx") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)],
     )
-    return out
+    return whole(small).unionByName(out)
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of several numeric columns: (by..., column_name, n, names...)."""
     long = long_values(df, columns, by)
-    return quantiles_long(long, list(by) + ["column_name"], probs, names,
-                          broadcast_targets=not by)
+    return quantiles_long(long, list(by) + ["column_name"], probs, names)
 
 
 def collect_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict:

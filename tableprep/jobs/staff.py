@@ -20,6 +20,11 @@ def staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STAFF)
 
 
+def arriving_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staff table as it is stored, for jobs that first deal its lines out by batch."""
+    return read_table(spark, tables_dir, STAFF, spread=False)
+
+
 def staff_coerce_boolean_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The remote-work flag as booleans when 95% of present cells are yes/no tokens."""
     return coerce.coerce_column(staff(spark, tables_dir), "is_remote", "boolean", keep=["batch_id", "line_no"])
@@ -137,7 +142,7 @@ FROM staff_rows r JOIN d ON r.batch_id = d.batch_id
 def staff_auto_convert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch, every data column typed (boolean, then numeric, then date),
     in long form: one row per line and column with its typed value."""
-    return batches.auto_convert_by_batch(staff(spark, tables_dir))
+    return batches.auto_convert_by_batch(arriving_lines(spark, tables_dir))
 
 
 def staff_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,12 +278,12 @@ FROM l GROUP BY batch_id, {_DATA}
 
 def staff_batch_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch after its own automatic typing: quality score and penalties."""
-    return batches.batch_quality_scores(staff(spark, tables_dir))
+    return batches.batch_quality_scores(arriving_lines(spark, tables_dir))
 
 
 def staff_upload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch and data column: typing decision and profile, plus the batch score."""
-    return batches.upload_profile_by_batch(staff(spark, tables_dir))
+    return batches.upload_profile_by_batch(arriving_lines(spark, tables_dir))
 
 
 def staff_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:

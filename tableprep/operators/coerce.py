@@ -42,11 +42,13 @@ def with_parse_flags(df: DataFrame, value: str = "value") -> DataFrame:
     """
     trimmed = df.withColumn("_t", strip_space(F.col(value)))
     t, v = F.col("_t"), F.col(value)
+    is_num = t.rlike(NUMBER_PATTERN)
+    is_int = is_num & t.rlike(INTEGER_PATTERN)
     trimmed = trimmed.select(
         "*",
-        t.rlike(NUMBER_PATTERN).alias("_is_num"),
-        t.rlike(INTEGER_PATTERN).alias("_is_int"),
-        t.try_cast("bigint").isNotNull().alias("_fits"),
+        is_num.alias("_is_num"),
+        is_int.alias("_is_int"),
+        (is_int & t.try_cast("bigint").isNotNull()).alias("_fits"),
         F.lower(t).isin(TRUE_TOKENS + FALSE_TOKENS).alias("_is_bool"),
         v.isin(STRICT_TRUE + STRICT_FALSE).alias("_is_strict"),
         *[parse_with_pattern(v, i).isNotNull().alias(f"_d{i}") for i in range(len(DATE_PATTERNS))],

@@ -34,6 +34,11 @@ STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_dat
 BATCH, LINE = "batch_id", "line_no"
 # Keys over which a join with per-batch figures deals the rows of one batch.
 SHARES = 16
+# The lines of a batch lie together in parts of at most so many line numbers.
+PART, PART_LINES = "_part", 50_000
+# What typing can do with a column: result type, method and date pattern.
+RULES = [(TO_STRING, None, None), *[(t, m, None) for t in (TO_BIGINT, TO_DOUBLE) for m in ("strict", "to_numeric")],
+         (TO_BOOLEAN, "strict", None), (TO_BOOLEAN, "boolean_map", None), *[(TO_TIMESTAMP, "to_datetime", name) for name, _, _ in DATE_PATTERNS]]
 
 
 def join_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], deal: str, how: str = "inner") -> DataFrame:
@@ -55,6 +60,25 @@ def distinct_lines(staff: DataFrame, columns: Sequence[str] | None = None) -> Da
     return staff.select(BATCH, LINE, *[col_ref(c) for c in cols if c not in (BATCH, LINE)]).distinct()
 
 
+def upload_lines(staff: DataFrame, columns: Sequence[str] = STAFF_DATA) -> DataFrame:
+    """``distinct_lines`` written with the lines of a batch side by side.
+
+    Whole lines move once. Aggregates per batch then combine nearly all of their
+    rows in the task that reads them, and joins with figures need not move lines.
+    """
+    part = F.coalesce(F.floor(F.col(LINE) / PART_LINES), F.lit(0)).alias(PART)
+    near = staff.select(BATCH, part, LINE, *[col_ref(c) for c in columns]).repartition(BATCH, PART)
+    return materialize(near.distinct(), "upload-lines")
+
+
+def join_batches(lines: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join ``upload_lines`` with figures that have one row per batch. The figures
+    are repeated for each part of a batch, so no task gets all lines of a large one."""
+    parts = lines.select(BATCH, PART).distinct().join(figures, BATCH)
+    # Spark knows the size of a written table, and moves no lines if it is small.
+    return lines.join(materialize(parts, "batch-figures"), [BATCH, PART])
+
+
 def data_cells(lines: DataFrame, columns: Sequence[str] = STAFF_DATA) -> DataFrame:
     """batch_id, line_no, column_name, raw, value (NULL when missing)."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).alias("raw")) for c in columns])
@@ -68,20 +92,50 @@ def batch_decisions(cells: DataFrame) -> DataFrame:
     return decide(stats)
 
 
-def typed_cells(cells: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Cells with their batch's decision applied:
+def _with_rules(lines: DataFrame, decisions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``upload_lines`` with an array ``cells`` of column_name, raw and rule, the place in
+    ``RULES`` of what typing does with the column in the line's batch."""
+    rule = F.lit(None).cast("tinyint")
+    for i, (to_type, method, pattern) in enumerate(RULES):
+        same = (F.col("to_type") == to_type) & F.col("method").eqNullSafe(F.lit(method)) & F.col("pattern").eqNullSafe(F.lit(pattern))
+        rule = F.when(same, F.lit(i).cast("tinyint")).otherwise(rule)
+    # One small row per batch, so that the rules of many batches still fit a broadcast.
+    rules = decisions.groupBy(BATCH).agg(*[F.max(F.when(F.col("column_name") == c, rule)).alias(f"_rule{i}") for i, c in enumerate(columns)])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).alias("raw"), F.col(f"_rule{i}").alias("rule"))
+                      for i, c in enumerate(columns)])
+    return join_batches(lines, rules).select(BATCH, PART, LINE, cells.alias("cells"))
+
+
+def _typed(raw: Column, rule: Column) -> tuple[Column, ...]:
+    """(to_type, text, number, flag, ts) of a cell under a rule."""
+    to_type, method, pattern = [F.array(*[F.lit(r[i]).cast("string") for r in RULES])[rule] for i in range(3)]
+    return to_type, *typed_value(text_present(raw), to_type, pattern, method)
+
+
+def typed_cells(lines: DataFrame, decisions: DataFrame, columns: Sequence[str] = STAFF_DATA) -> DataFrame:
+    """Cells of ``upload_lines`` with their batch's decision applied:
     batch_id, line_no, column_name, to_type, raw, text, number, flag, ts."""
-    d = decisions.select(BATCH, "column_name", "to_type", "method", "pattern", "numeric_ratio", "listed")
-    j = join_figures(cells, d, [BATCH, "column_name"], LINE)
-    text, number, flag, ts = typed_value(F.col("value"), F.col("to_type"), F.col("pattern"), F.col("method"))
-    return j.select(BATCH, LINE, "column_name", "to_type", "raw", text.alias("text"), number.alias("number"),
-                    flag.alias("flag"), ts.alias("ts"))
+    cells = _with_rules(lines, decisions, columns).select(BATCH, LINE, F.inline("cells"))
+    to_type, text, number, flag, ts = _typed(F.col("raw"), F.col("rule"))
+    return cells.select(BATCH, LINE, "column_name", to_type.alias("to_type"), "raw", text.alias("text"), number.alias("number"),
+                        flag.alias("flag"), ts.alias("ts"))
+
+
+def typed_lines(lines: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row per line: batch_id, _part, line_no, and for the data columns in table
+    order ``reprs``, their typed values as text, and ``numbers``."""
+    def typed(cell: Column) -> Column:
+        _, text, number, flag, ts = _typed(cell["raw"], cell["rule"])
+        return F.struct(_typed_repr(text, number, flag, ts).alias("repr"), number.alias("number"))
+
+    typed_ = _with_rules(lines, decisions, STAFF_DATA).select(BATCH, PART, LINE, F.transform("cells", typed).alias("typed"))
+    return typed_.select(BATCH, PART, LINE, F.col("typed.repr").alias("reprs"), F.col("typed.number").alias("numbers"))
 
 
 def auto_convert_by_batch(staff: DataFrame) -> DataFrame:
     """The typed staff table in long form, one row per line and data column."""
-    cells = data_cells(distinct_lines(staff))
-    return typed_cells(cells, batch_decisions(cells))
+    lines = upload_lines(staff)
+    return typed_cells(lines, batch_decisions(data_cells(lines)))
 
 
 def conversion_report_by_batch(staff: DataFrame) -> DataFrame:
@@ -211,33 +265,39 @@ def _typed_repr(text: Column, number: Column, flag: Column, ts: Column) -> Colum
 
 
 def batch_profile_parts(staff: DataFrame, k: float = 1.5):
-    """(typed cells, decisions, per-batch score table, per-column profile table)."""
-    lines = distinct_lines(staff)
-    cells = data_cells(lines)
-    decisions = batch_decisions(cells)
-    typed = typed_cells(cells, decisions)
-    rep = _typed_repr(F.col("text"), F.col("number"), F.col("flag"), F.col("ts"))
-    typed = typed.withColumn("repr", rep)
+    """(per-batch score table, per-column profile table).
+
+    Lines are typed once and written; everything else is an aggregate of them."""
+    lines = upload_lines(staff)
+    decisions = materialize(batch_decisions(data_cells(lines)), "upload-types")
+    typed = materialize(typed_lines(lines, decisions), "typed-lines")
+    cells = typed.select(BATCH, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("reprs")[i].alias("repr"), F.col("numbers")[i].alias("number")) for i, c in enumerate(STAFF_DATA)])))
 
     # Exact quartiles of numeric cells per (batch, column): bracketed, skew-safe.
-    nums = typed.where(F.col("to_type").isin(TO_BIGINT, TO_DOUBLE) & F.col("number").isNotNull()) \
-                .select(BATCH, LINE, "column_name", F.col("number").alias("v"))
+    nums = cells.where(F.col("number").isNotNull()).select(BATCH, "column_name", F.col("number").alias("v"))
     qs = quantiles_long(nums, [BATCH, "column_name"], [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    fences = qs.select(BATCH, "column_name", "q1", "median", "q3",
-                       (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
-                       (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper"))
-    flagged = join_figures(nums, fences, [BATCH, "column_name"], LINE).withColumn(
-        "is_out", (F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper")))
-    col_outliers = flagged.groupBy(BATCH, "column_name").agg(F.count_if("is_out").alias("outliers"))
-    line_outliers = (flagged.groupBy(BATCH, LINE).agg(F.max(F.col("is_out").cast("int")).alias("o"))
-                            .groupBy(BATCH).agg(F.sum("o").alias("outlier_rows")))
-
-    # Line tuples of typed values for duplicate counting.
-    tuples = (typed.groupBy(BATCH, LINE)
-                   .agg(F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("column_name", "repr")))), 256).alias("h")))
-    dups = tuples.groupBy(BATCH).agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("h").alias("distinct_lines"))
-
-    missing = typed.groupBy(BATCH).agg(F.count_if(F.col("repr").isNull()).alias("missing_cells"))
+    fences = materialize(qs.select(BATCH, "column_name", "q1", "median", "q3",
+                                   (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
+                                   (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("upper")), "upload-fences")
+    limits = fences.groupBy(BATCH).agg(*[F.max(F.when(F.col("column_name") == c, F.col(side))).alias(f"_{side}{i}")
+                                         for i, c in enumerate(STAFF_DATA) for side in ("lower", "upper")])
+    is_out = [F.coalesce((F.col("numbers")[i] < F.col(f"_lower{i}")) | (F.col("numbers")[i] > F.col(f"_upper{i}")), F.lit(False))
+              for i in range(len(STAFF_DATA))]
+    flagged = join_batches(typed.select(BATCH, PART, "numbers"), limits).select(BATCH, F.array(*is_out).alias("out"))
+    outliers = flagged.groupBy(BATCH).agg(F.count_if(F.array_contains("out", True)).alias("outlier_rows"),
+                                          *[F.count_if(F.col("out")[i]).alias(f"_out{i}") for i in range(len(STAFF_DATA))])
+    line_outliers = outliers.select(BATCH, "outlier_rows")
+    col_outliers = outliers.select(BATCH, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_out{i}").alias("outliers")) for i, c in enumerate(STAFF_DATA)])))
+
+    # Lines with equal typed values are duplicates; only a digest of them moves.
+    digest = F.unhex(F.sha2(F.to_json("reprs"), 256))
+    copies = typed.groupBy(BATCH, digest.alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    dups = copies.groupBy(BATCH).agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
+
+    gaps = F.size(F.filter("reprs", lambda r: r.isNull()))
+    missing = typed.groupBy(BATCH).agg(F.sum(gaps).alias("missing_cells"))
     dtype = (decisions.where(F.col("to_type") == TO_STRING)
                       .groupBy(BATCH).agg(F.count(F.lit(1)).alias("string_cols"),
                                           F.count_if((F.col("numeric_ratio") >= MIXED_LOW) &
@@ -259,15 +319,16 @@ def batch_profile_parts(staff: DataFrame, k: float = 1.5):
                               F.col("outlier_rows").cast("long").alias("outlier_rows"))
 
     # Per-column profile.
-    per_col = typed.groupBy(BATCH, "column_name").agg(
-        F.first("to_type").alias("to_type"),
+    per_col = cells.groupBy(BATCH, "column_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("repr").alias("present"),
-        F.count_distinct("repr").alias("unique_values"),
         F.avg("number").alias("mean"), F.min("number").alias("min"), F.max("number").alias("max"),
         F.skewness("number").alias("_g1"), F.count("number").alias("_n"))
-    per_col = (per_col.join(decisions.select(BATCH, "column_name", "method", "parse_ratio", "numeric_ratio"),
+    values = cells.where(F.col("repr").isNotNull()).select(BATCH, "column_name", "repr").distinct()
+    unique = values.groupBy(BATCH, "column_name").agg(F.count(F.lit(1)).alias("unique_values"))
+    per_col = (per_col.join(decisions.select(BATCH, "column_name", "to_type", "method", "parse_ratio", "numeric_ratio"),
                             [BATCH, "column_name"])
+                      .join(unique, [BATCH, "column_name"], "left").fillna(0, ["unique_values"])
                       .join(fences, [BATCH, "column_name"], "left")
                       .join(col_outliers, [BATCH, "column_name"], "left"))
     role = (F.when(F.col("to_type").isin(TO_BIGINT, TO_DOUBLE), F.lit("numerical"))
@@ -283,24 +344,24 @@ def batch_profile_parts(staff: DataFrame, k: float = 1.5):
         adjusted_skewness(F.col("_n"), F.col("_g1"), F.col("min"), F.col("max")).alias("skewness"),
         F.when(F.col("to_type").isin(TO_BIGINT, TO_DOUBLE), F.coalesce("outliers", F.lit(0))).cast("long").alias("outliers"),
         F.col("numeric_ratio").alias("numeric_ratio"))
-    return typed, decisions, scores, profile_tbl
+    return scores, profile_tbl
 
 
 def batch_quality_scores(staff: DataFrame) -> DataFrame:
     """Per batch after its own typing: lines, score and the four penalties."""
-    _, _, scores, _ = batch_profile_parts(staff)
+    scores, _ = batch_profile_parts(staff)
     return scores
 
 
 def upload_profile_by_batch(staff: DataFrame) -> DataFrame:
     """Per batch and data column: type decision and profile, with the
     batch's score and penalties repeated on each of its rows."""
-    _, _, scores, profile_tbl = batch_profile_parts(staff)
+    scores, profile_tbl = batch_profile_parts(staff)
     return profile_tbl.join(scores.select(BATCH, "score", "missing_penalty", "duplicate_penalty",
                                           "outlier_penalty", "dtype_penalty"), BATCH)
 
 
-__all__ = ["distinct_lines", "data_cells", "batch_decisions", "typed_cells", "auto_convert_by_batch",
+__all__ = ["distinct_lines", "upload_lines", "join_batches", "data_cells", "batch_decisions", "typed_lines", "typed_cells", "auto_convert_by_batch",
            "conversion_report_by_batch", "conversion_losses", "upload_drift", "join_figures", "numeric_by_batch", "salary_outliers_by_batch", "correlation_by_batch",
            "dedupe_by_batch", "join_dates_by_batch", "batch_profile_parts", "batch_quality_scores",
            "upload_profile_by_batch", "STAFF_DATA"]

@@ -19,7 +19,7 @@ from tableprep.functions.missing import text_present
 from tableprep.functions.stats import adjusted_skewness, quantiles_long
 from tableprep.operators.clean import fill_backward, fill_forward
 from tableprep.operators.coerce import TO_BIGINT, TO_DOUBLE, TO_TIMESTAMP, typed_value
-from tableprep.plans.batches import BATCH, LINE, STAFF_DATA, batch_decisions, data_cells, distinct_lines, join_figures, typed_cells
+from tableprep.plans.batches import BATCH, LINE, STAFF_DATA, batch_decisions, data_cells, join_figures, typed_cells, upload_lines
 from tableprep.session import materialize
 
 #: Columns that are typed and filled; employee numbers and notes can't be guessed.
@@ -101,10 +101,10 @@ def clean_uploads(staff: DataFrame, out_dir: str) -> DataFrame:
     """Write the cleaned uploads to ``out_dir`` and return their filled cells:
     batch_id, line_no, column_name, action, number, text. Cells of repeated
     records are listed too, although the written uploads leave those out."""
-    lines = materialize(distinct_lines(staff), "upload-lines")
+    lines = upload_lines(staff)
     cells = data_cells(lines, FILLED)
     decisions = materialize(batch_decisions(cells).select(*COLUMN, "to_type", "method", "pattern", "numeric_ratio", "listed"), "upload-types")
-    typed = materialize(typed_cells(cells, decisions).drop("raw"), "typed-cells")
+    typed = materialize(typed_cells(lines, decisions, FILLED).drop("raw"), "typed-cells")
     fills = materialize(column_fills(typed), "column-fills")
     dates = materialize(nearest_dates(typed, fills.where("action = 'directional'")), "date-fills")
     _cleaned_lines(lines, decisions, fills, dates).write.parquet(out_dir)
