@@ -44,3 +44,9 @@ def test_a_large_group_leaves_small_ones_to_the_plain_quantiles(spark, monkeypat
     for g, row in got.items():
         mine = [i * 7 % 1999 for i in range(2000) if (i % 3 if i < 30 else 9) == g]
         assert row.n == len(mine) and [row.a, row.b] == pytest.approx(list(np.quantile(mine, [0.25, 0.5])))
+
+
+def test_batch_scores_type_each_line_once(lines):
+    scores = batches.batch_quality_scores(lines.unionByName(lines))
+    assert "RLIKE" not in _plan(scores)
+    assert {r.batch_id: (r.lines, r.duplicate_lines) for r in scores.collect()} == {0: (67, 0), 1: (67, 0), 2: (66, 0)}
