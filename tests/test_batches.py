@@ -50,3 +50,10 @@ def test_batch_scores_type_each_line_once(lines):
     scores = batches.batch_quality_scores(lines.unionByName(lines))
     assert "RLIKE" not in _plan(scores)
     assert {r.batch_id: (r.lines, r.duplicate_lines) for r in scores.collect()} == {0: (67, 0), 1: (67, 0), 2: (66, 0)}
+
+
+def test_typing_moves_no_cells(lines):
+    typed = batches.auto_convert_by_batch(lines)
+    assert "Exchange hashpartitioning" not in _plan(typed)
+    assert {r.to_type for r in typed.where("column_name = 'salary'").collect()} == {"bigint"}
+    assert typed.count() == 200 * len(batches.STAFF_DATA)
