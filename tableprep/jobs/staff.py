@@ -295,9 +295,9 @@ def staff_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staff_repeated_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff lines of all uploads that probably describe the same person, in groups."""
-    return people.repeated_people(staff(spark, tables_dir))
+    return people.repeated_people(arriving_lines(spark, tables_dir))
 
 
 def staff_cleaned_by_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every upload typed, filled and without repeated records; returns the filled cells."""
-    return upload_cleaning.clean_uploads(staff(spark, tables_dir), new_run_dir(spark, "cleaned-uploads"))
+    return upload_cleaning.clean_uploads(arriving_lines(spark, tables_dir), new_run_dir(spark, "cleaned-uploads"))

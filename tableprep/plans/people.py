@@ -20,6 +20,7 @@ from tableprep.plans.batches import BATCH, LINE, distinct_lines, join_figures
 from tableprep.session import materialize
 
 COMPARED = ["employee_id", "age", "salary", "department", "country", "join_date", "is_remote", "performance_score", "tenure_years"]
+MANY_LINES = 100_000
 
 
 def comparable(name: str) -> Column:
@@ -46,8 +47,12 @@ def repeated_people(staff: DataFrame) -> DataFrame:
     keys = lines.select("line", F.explode(F.array(*[key(i) for i in range(len(COMPARED))])).alias("key")).where("key is not null")
     keys = materialize(keys.select("line", "key.*"), "person-keys")
     names = ["left_out", "one", "two"]
-    firsts = keys.groupBy(*names).agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    links = join_figures(keys, firsts, names, "line").where("line <> first").select(F.col("first").alias("a"), F.col("line").alias("b"))
+    firsts = keys.groupBy(*names).agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = materialize(firsts, "first-lines")
+    # Keys of very many lines are few and meet their lines where those are, so that no task gets them all.
+    large, small = F.broadcast(firsts.where(F.col("n") > MANY_LINES)), firsts.where(F.col("n") <= MANY_LINES)
+    shared = keys.join(large, names).unionByName(keys.join(large, names, "left_anti").join(small, names))
+    links = shared.where("line <> first").select(F.col("first").alias("a"), F.col("line").alias("b"))
     groups = materialize(components(links), "person-groups")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return join_figures(groups, sizes, ["component"], "id").select(

@@ -53,3 +53,10 @@ def test_same_groups_as_with_all_pairs_compared(spark, data_dir):
     assert want
     assert {tuple(r) for r in people.repeated_people(staff).select(*["batch_id", "line_no", "group_batch_id", "group_line_no",
                                                                     F.col("group_size").cast("long")]).collect()} == want
+
+
+def test_keys_of_many_lines_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(people, "MANY_LINES", 3)
+    rows = [(1, n, *ANNA) for n in range(1, 7)] + [(2, 1, *changed(age="42")), (3, 1, *changed(age="42", salary="1"))]
+    found = {tuple(r) for r in people.repeated_people(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {(b, n, 1, 1, 8) for b, n, *_ in rows}
