@@ -103,3 +103,13 @@ def test_a_date_followed_by_a_line_break_matches_no_pattern(spark):
 
     df = spark.createDataFrame([("2021-01-01",), ("2021-01-01\n",)], "d string")
     assert [r[0] for r in df.select(df.d.rlike(DATE_PATTERNS[0][1])).collect()] == [True, False]
+
+
+def test_columns_are_typed_without_sorting_their_cells(spark, capsys):
+    cells = spark.range(9).selectExpr("'c' as column_name", "cast(id as string) as value")
+    coerce.with_parse_flags(cells).groupBy("column_name").agg(*coerce.parse_count_aggs(F.col("value"))).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    # Made-up dates: the first present one, by both keys, decides on the pattern.
+    dates = [(2, 1, "2020-01-02")] + [(1, n, "02/01/2020" if n else None) for n in range(12)]
+    row = coerce.column_decisions(spark.createDataFrame(dates, "a int, b int, d string"), ["d"], ("a", "b"))[0]
+    assert (row["pattern"], row["date1"], row["date3"], row["present"]) == ("MM/dd/yyyy", 0, 11, 12)
