@@ -43,3 +43,16 @@ def test_profile_results_in_one_table(spark):
     assert found["pairs", "id", "d", "rank"] == (1.0, None) and found["overview", "", "", "duplicate_rows"] == (1.0, None)
     assert found["advice", "s", "", "missing"][1] == "mode" and found["advice", "id", "d", "correlation"][1] == "drop_one"
     assert found["advice", "", "", "duplicates"] == (1.0, "drop_duplicates")
+
+
+def test_profiles_of_one_table_share_their_figures(spark, monkeypatch):
+    df = spark.createDataFrame([(1, 2.0), (2, None), (2, None)], "a int, b double")
+    passes, run = [], profile._batched_agg
+    monkeypatch.setattr(profile, "_batched_agg", lambda *args: passes.append(1) or run(*args))
+    with profile.shared_figures():
+        overview, missing = profile.table_overview(df).first(), profile.missing_summary(df).first()
+        assert (overview.row_count, overview.missing_cells, overview.duplicate_rows, missing.missing_count) == (3, 2, 1, 2)
+        assert len(passes) == 1
+        assert profile.missing_counts(df.where("b is null"))[0] == 2
+    profile.missing_counts(df)
+    assert len(passes) == 3
