@@ -21,8 +21,8 @@ def staff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arriving_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staff table as it is stored, for jobs that first deal its lines out by batch."""
-    return read_table(spark, tables_dir, STAFF, spread=False)
+    """The staff table for jobs that leave lines where they are: spread only if it has few splits."""
+    return read_table(spark, tables_dir, STAFF)
 
 
 def staff_coerce_boolean_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,10 @@ def with_parse_flags(df: DataFrame, value: str = "value") -> DataFrame:
     shared), so the aggregates that count them stay small enough for
     whole-stage code generation.
     """
-    trimmed = df.withColumn("_t", strip_space(F.col(value)))
     t, v = F.col("_t"), F.col(value)
+    # Most texts begin and end with a visible ASCII character, which is far cheaper to see than to trim.
+    bare = v.between("!", "~") & F.substring(v, -1, 1).between("!", "~")
+    trimmed = df.withColumn("_t", F.when(bare, v).otherwise(strip_space(v)))
     is_num = t.rlike(NUMBER_PATTERN)
     is_int = is_num & t.rlike(INTEGER_PATTERN)
     trimmed = trimmed.select(

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableprep.functions.copies import without_copies
 from tableprep.functions.missing import col_ref, text_present
 from tableprep.functions.parsing import is_number, parse_with_named_pattern, to_number
 from tableprep.functions.parsing import DATE_PATTERNS
@@ -34,7 +35,7 @@ STAFF_DATA = ["employee_id", "age", "salary", "department", "country", "join_dat
 BATCH, LINE = "batch_id", "line_no"
 # Keys over which a join with per-batch figures deals the rows of one batch.
 SHARES = 16
-# The lines of a batch lie together in parts of at most so many line numbers.
+# Joins with figures take the lines of a batch in parts of at most so many line numbers.
 PART, PART_LINES = "_part", 50_000
 # What typing can do with a column: result type, method and date pattern.
 RULES = [(TO_STRING, None, None), *[(t, m, None) for t in (TO_BIGINT, TO_DOUBLE) for m in ("strict", "to_numeric")],
@@ -61,14 +62,14 @@ def distinct_lines(staff: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 
 def upload_lines(staff: DataFrame, columns: Sequence[str] = STAFF_DATA) -> DataFrame:
-    """``distinct_lines`` written with the lines of a batch side by side.
+    """``distinct_lines`` with the part of its batch that each line is in.
 
-    Whole lines move once. Aggregates per batch then combine nearly all of their
-    rows in the task that reads them, and joins with figures need not move lines.
+    Lines stay where the upload put them, so those of a batch mostly lie together:
+    aggregates per batch combine nearly all of their rows in the task that reads
+    them, and joins with figures need not move lines.
     """
     part = F.coalesce(F.floor(F.col(LINE) / PART_LINES), F.lit(0)).alias(PART)
-    near = staff.select(BATCH, part, LINE, *[col_ref(c) for c in columns]).repartition(BATCH, PART)
-    return materialize(near.distinct(), "upload-lines")
+    return without_copies(staff.select(BATCH, part, LINE, *[col_ref(c) for c in columns]))
 
 
 def join_batches(lines: DataFrame, figures: DataFrame) -> DataFrame:

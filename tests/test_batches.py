@@ -6,7 +6,7 @@ import io
 import numpy as np
 import pytest
 
-from tableprep.functions import stats
+from tableprep.functions import copies, stats
 from tableprep.plans import batches
 
 
@@ -57,3 +57,10 @@ def test_typing_moves_no_cells(lines):
     assert "Exchange hashpartitioning" not in _plan(typed)
     assert {r.to_type for r in typed.where("column_name = 'salary'").collect()} == {"bigint"}
     assert typed.count() == 200 * len(batches.STAFF_DATA)
+
+
+def test_only_rows_that_may_be_copies_move(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a"), (None, "b")], "id int, name string")
+    kept = copies.without_copies(rows)
+    assert "Exchange hashpartitioning" not in _plan(kept)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a"), (1, None), (2, "a"), (None, "b")], key=str)
