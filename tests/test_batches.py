@@ -64,3 +64,16 @@ def test_only_rows_that_may_be_copies_move(spark):
     kept = copies.without_copies(rows)
     assert "Exchange hashpartitioning" not in _plan(kept)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a"), (1, None), (2, "a"), (None, "b")], key=str)
+
+
+def test_scores_write_only_lines_that_came_twice_before_typing(lines, monkeypatch):
+    written, write = {}, copies.materialize
+
+    def record(df, name):
+        written[name] = write(df, name)
+        return written[name]
+
+    monkeypatch.setattr(copies, "materialize", record)
+    scores = batches.batch_quality_scores(lines.unionByName(lines.where("line_no < 5")))
+    assert written["compared-rows"].count() == 5
+    assert {r.batch_id: (r.lines, r.duplicate_lines) for r in scores.collect()} == {0: (67, 0), 1: (67, 0), 2: (66, 0)}
