@@ -265,18 +265,23 @@ def _typed_repr(text: Column, number: Column, flag: Column, ts: Column) -> Colum
                       F.concat(F.lit("b"), flag.cast("string")), F.concat(F.lit("t"), ts.cast("string")))
 
 
-def batch_profile_parts(staff: DataFrame, k: float = 1.5):
-    """(per-batch score table, per-column profile table).
+def batch_profile_parts(staff: DataFrame, k: float = 1.5, columns: bool = True):
+    """(per-batch score table, per-column profile table or None without ``columns``).
 
-    Lines are typed once and written; everything else is an aggregate of them."""
+    Lines are typed once and written; everything else is an aggregate of them. A score
+    needs only a line's numbers, its count of gaps and a digest of its typed values,
+    so the values themselves are written for column profiles alone."""
     lines = upload_lines(staff)
     decisions = materialize(batch_decisions(data_cells(lines)), "upload-types")
-    typed = materialize(typed_lines(lines, decisions), "typed-lines")
-    cells = typed.select(BATCH, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("reprs")[i].alias("repr"), F.col("numbers")[i].alias("number")) for i, c in enumerate(STAFF_DATA)])))
+    # 16 bytes of the digest tell lines apart, and are half as much to write and move.
+    digest = F.substring(F.unhex(F.sha2(F.to_json("reprs"), 256)), 1, 16)
+    gaps = F.size(F.filter("reprs", lambda r: r.isNull())).cast("tinyint")
+    typed = materialize(typed_lines(lines, decisions).select(
+        BATCH, PART, "numbers", gaps.alias("gaps"), digest.alias("digest"), *(["reprs"] if columns else [])), "typed-lines")
 
     # Exact quartiles of numeric cells per (batch, column): bracketed, skew-safe.
-    nums = cells.where(F.col("number").isNotNull()).select(BATCH, "column_name", F.col("number").alias("v"))
+    nums = typed.select(BATCH, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("numbers")[i].alias("v")) for i, c in enumerate(STAFF_DATA)]))).where("v is not null")
     qs = quantiles_long(nums, [BATCH, "column_name"], [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = materialize(qs.select(BATCH, "column_name", "q1", "median", "q3",
                                    (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),
@@ -293,12 +298,10 @@ def batch_profile_parts(staff: DataFrame, k: float = 1.5):
         F.struct(F.lit(c).alias("column_name"), F.col(f"_out{i}").alias("outliers")) for i, c in enumerate(STAFF_DATA)])))
 
     # Lines with equal typed values are duplicates; only a digest of them moves.
-    digest = F.unhex(F.sha2(F.to_json("reprs"), 256))
-    copies = typed.groupBy(BATCH, digest.alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    copies = typed.groupBy(BATCH, "digest").agg(F.count(F.lit(1)).alias("n"))
     dups = copies.groupBy(BATCH).agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
 
-    gaps = F.size(F.filter("reprs", lambda r: r.isNull()))
-    missing = typed.groupBy(BATCH).agg(F.sum(gaps).alias("missing_cells"))
+    missing = typed.groupBy(BATCH).agg(F.sum("gaps").alias("missing_cells"))
     dtype = (decisions.where(F.col("to_type") == TO_STRING)
                       .groupBy(BATCH).agg(F.count(F.lit(1)).alias("string_cols"),
                                           F.count_if((F.col("numeric_ratio") >= MIXED_LOW) &
@@ -319,7 +322,12 @@ def batch_profile_parts(staff: DataFrame, k: float = 1.5):
                               (n - F.col("distinct_lines")).cast("long").alias("duplicate_lines"),
                               F.col("outlier_rows").cast("long").alias("outlier_rows"))
 
+    if not columns:
+        return scores, None
+
     # Per-column profile.
+    cells = typed.select(BATCH, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("reprs")[i].alias("repr"), F.col("numbers")[i].alias("number")) for i, c in enumerate(STAFF_DATA)])))
     per_col = cells.groupBy(BATCH, "column_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("repr").alias("present"),
@@ -350,7 +358,7 @@ def batch_profile_parts(staff: DataFrame, k: float = 1.5):
 
 def batch_quality_scores(staff: DataFrame) -> DataFrame:
     """Per batch after its own typing: lines, score and the four penalties."""
-    scores, _ = batch_profile_parts(staff)
+    scores, _ = batch_profile_parts(staff, columns=False)
     return scores
 
 

@@ -52,6 +52,19 @@ def test_batch_scores_type_each_line_once(lines):
     assert {r.batch_id: (r.lines, r.duplicate_lines) for r in scores.collect()} == {0: (67, 0), 1: (67, 0), 2: (66, 0)}
 
 
+def test_batch_scores_write_no_typed_values(lines, monkeypatch):
+    written = {}
+
+    def write(df, name):
+        written[name] = df.columns
+        return materialize(df, name)
+
+    materialize = batches.materialize
+    monkeypatch.setattr(batches, "materialize", write)
+    batches.batch_quality_scores(lines)
+    assert written["typed-lines"] == ["batch_id", "_part", "numbers", "gaps", "digest"]
+
+
 def test_typing_moves_no_cells(lines):
     typed = batches.auto_convert_by_batch(lines)
     assert "Exchange hashpartitioning" not in _plan(typed)
