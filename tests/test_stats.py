@@ -46,6 +46,21 @@ def test_bracketed_quantiles_match_numpy_with_ties_and_groups(spark, monkeypatch
         assert [r[nm] for nm in names] == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12, abs=1e-12)
 
 
+def test_long_columns_are_not_unpivoted_for_their_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(stats, "ACCURACY", 100)
+    monkeypatch.setattr(stats, "SMALL_GROUP", 400)
+    monkeypatch.setattr(stats, "long_values", None)
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame({"a": np.where(rng.random(3000) < 0.6, 0.0, rng.lognormal(size=3000)), "b": rng.normal(size=3000).round(1), "c": np.arange(3000.0)})
+    pdf.loc[::50, "b"] = np.nan
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    found = stats.collect_quantiles(spark.createDataFrame(pdf).repartition(5), ["a", "b", "c"], probs)
+    for c in pdf:
+        values = pdf[c].dropna().to_numpy()
+        assert found[c][0] == len(values)
+        assert found[c][1] == pytest.approx(list(np.quantile(values, probs)), rel=1e-12, abs=1e-12)
+
+
 def test_group_without_values_gives_no_row(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, 3.0)], "g int, x double")
     res = stats.exact_quantiles(df, ["x"], [0.5], ["m"], by=["g"]).collect()
