@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tableprep.functions import parsing
-from tableprep.operators import coerce
+from tableprep.operators import coerce, profile
 from tableprep.plans import batches
 
 
@@ -113,3 +113,16 @@ def test_columns_are_typed_without_sorting_their_cells(spark, capsys):
     dates = [(2, 1, "2020-01-02")] + [(1, n, "02/01/2020" if n else None) for n in range(12)]
     row = coerce.column_decisions(spark.createDataFrame(dates, "a int, b int, d string"), ["d"], ("a", "b"))[0]
     assert (row["pattern"], row["date1"], row["date3"], row["present"]) == ("MM/dd/yyyy", 0, 11, 12)
+
+
+def test_date_pattern_of_a_column_whose_first_value_comes_late(spark, monkeypatch):
+    monkeypatch.setattr(coerce, "FIRST_ROWS", 2)
+    rows = [(i, None if i < 5 else "2024/03/01" if i == 5 else "2024-03-01", "x") for i in range(9)]
+    decisions = coerce.column_decisions(spark.createDataFrame(rows, "id int, d string, t string"), ["d", "t"], "id")
+    assert [(d["column_name"], d["first_pattern"]) for d in decisions] == [("d", 2), ("t", None)]
+
+
+def test_recipes_on_one_table_share_its_typing(spark):
+    df = spark.createDataFrame([(1, "5"), (2, "x")], "id int, d string")
+    with profile.shared_figures():
+        assert coerce.column_decisions(df, ["d"], "id") is coerce.column_decisions(df, ["d"], "id")
