@@ -94,8 +94,9 @@ def parse_with_pattern(c: Column, index: int) -> Column:
     ts = F.try_make_timestamp_ntz(year, part(1), part(2), part(3), part(4), sec.cast("decimal(8,6)"))
     # Fields are read only for text that already has the pattern's shape, and the
     # shape is looked at only in text of its length, as most cells are no dates.
+    # A date has one byte per character; bytes need no counting.
     width = max(f[0] + f[1] - 1 for f in fields if f)
-    return F.when((F.length(c) == width) & c.rlike(regex), F.when((year >= 1) & (sec < 60), ts))
+    return F.when((F.octet_length(c) == width) & c.rlike(regex), F.when((year >= 1) & (sec < 60), ts))
 
 
 def matching_pattern(c: Column) -> Column:

@@ -48,11 +48,12 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
 
 
 def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                   names: Sequence[str], value: str = "v") -> DataFrame:
+                   names: Sequence[str], value: str = "v", counts: DataFrame | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``keys`` group.
 
     Returns keys, ``n`` (present values) and one double column per name.
-    Groups without values give no row.
+    Groups without values give no row. ``counts`` (keys and ``n`` of each group)
+    saves a pass over the values where they are known.
     """
     keys = list(keys)
     k = len(probs)
@@ -64,7 +65,9 @@ def quantiles_long(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
         found = values.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile(v, [float(p) for p in probs]).alias("_qs"))
         return found.select(*keys, "n", *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
 
-    large = long.groupBy(*keys).agg(F.count(v).alias("_n")).where(F.col("_n") > SMALL_GROUP).select(*keys)
+    if counts is None:
+        counts = long.groupBy(*keys).agg(F.count(v).alias("n"))
+    large = counts.where(F.col("n") > SMALL_GROUP).select(*keys)
     large = materialize(large, "large-groups")
     if large.isEmpty():
         return whole(long)

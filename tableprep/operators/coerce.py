@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 
 from tableprep.functions.missing import col_ref, text_present
 from tableprep.functions.parsing import (
-    DATE_PATTERNS, FALSE_TOKENS, INTEGER_PATTERN, NUMBER_PATTERN, STRICT_FALSE, STRICT_TRUE, TRUE_TOKENS,
+    DATE_PATTERNS, FALSE_TOKENS, NUMBER_PATTERN, STRICT_FALSE, STRICT_TRUE, TRUE_TOKENS,
     bool_token, is_number, parse_with_named_pattern, parse_with_pattern, strict_bool,
     strip_space, to_number,
 )
@@ -50,13 +50,15 @@ def with_parse_flags(df: DataFrame, value: str = "value") -> DataFrame:
     trimmed = df.withColumn("_t", F.when(bare, v).otherwise(strip_space(v)))
     # Numbers begin with a sign, a point or a digit; other texts need no regular expression.
     is_num = (t >= "+") & (t < ":") & t.rlike(NUMBER_PATTERN)
-    is_int = is_num & t.rlike(INTEGER_PATTERN)
+    is_int = is_num & ~t.contains(".") & ~t.contains("e") & ~t.contains("E")
+    # No yes/no token is longer.
+    is_bool = (F.octet_length(t) <= max(map(len, TRUE_TOKENS + FALSE_TOKENS))) & F.lower(t).isin(TRUE_TOKENS + FALSE_TOKENS)
     trimmed = trimmed.select(
         "*",
         is_num.alias("_is_num"),
         is_int.alias("_is_int"),
         (is_int & t.try_cast("bigint").isNotNull()).alias("_fits"),
-        F.lower(t).isin(TRUE_TOKENS + FALSE_TOKENS).alias("_is_bool"),
+        is_bool.alias("_is_bool"),
         v.isin(STRICT_TRUE + STRICT_FALSE).alias("_is_strict"),
         *[parse_with_pattern(v, i).isNotNull().alias(f"_d{i}") for i in range(len(DATE_PATTERNS))],
     ).drop("_t")

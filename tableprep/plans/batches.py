@@ -68,8 +68,12 @@ def upload_lines(staff: DataFrame, columns: Sequence[str] = STAFF_DATA) -> DataF
     aggregates per batch combine nearly all of their rows in the task that reads
     them, and joins with figures need not move lines.
     """
-    part = F.coalesce(F.floor(F.col(LINE) / PART_LINES), F.lit(0)).alias(PART)
-    return without_copies(staff.select(BATCH, part, LINE, *[col_ref(c) for c in columns]))
+    return without_copies(staff.select(BATCH, batch_part(), LINE, *[col_ref(c) for c in columns]))
+
+
+def batch_part() -> Column:
+    """The part of its batch that a line is in, by its number."""
+    return F.coalesce(F.floor(F.col(LINE) / PART_LINES), F.lit(0)).alias(PART)
 
 
 def join_batches(lines: DataFrame, figures: DataFrame) -> DataFrame:
@@ -93,18 +97,22 @@ def batch_decisions(cells: DataFrame) -> DataFrame:
     return decide(stats)
 
 
-def _with_rules(lines: DataFrame, decisions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``upload_lines`` with an array ``cells`` of column_name, raw and rule, the place in
-    ``RULES`` of what typing does with the column in the line's batch."""
+def batch_rules(decisions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per batch: for the i-th column ``_rule{i}``, the place in ``RULES`` of what typing does with it."""
     rule = F.lit(None).cast("tinyint")
     for i, (to_type, method, pattern) in enumerate(RULES):
         same = (F.col("to_type") == to_type) & F.col("method").eqNullSafe(F.lit(method)) & F.col("pattern").eqNullSafe(F.lit(pattern))
         rule = F.when(same, F.lit(i).cast("tinyint")).otherwise(rule)
     # One small row per batch, so that the rules of many batches still fit a broadcast.
-    rules = decisions.groupBy(BATCH).agg(*[F.max(F.when(F.col("column_name") == c, rule)).alias(f"_rule{i}") for i, c in enumerate(columns)])
+    return decisions.groupBy(BATCH).agg(*[F.max(F.when(F.col("column_name") == c, rule)).alias(f"_rule{i}") for i, c in enumerate(columns)])
+
+
+def _with_rules(lines: DataFrame, decisions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``upload_lines`` with an array ``cells`` of column_name, raw and rule, the place in
+    ``RULES`` of what typing does with the column in the line's batch."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), col_ref(c).alias("raw"), F.col(f"_rule{i}").alias("rule"))
                       for i, c in enumerate(columns)])
-    return join_batches(lines, rules).select(BATCH, PART, LINE, cells.alias("cells"))
+    return join_batches(lines, batch_rules(decisions, columns)).select(BATCH, PART, LINE, cells.alias("cells"))
 
 
 def _typed(raw: Column, rule: Column) -> tuple[Column, ...]:

@@ -1,8 +1,12 @@
 """Uploads cleaned by their own advice, on made-up lines."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from tableprep.plans import upload_cleaning
+from tableprep.functions.copies import with_firsts
+from tableprep.plans import batches, upload_cleaning
 from tableprep.plans.batches import STAFF_DATA
 
 SCHEMA = "batch_id long, line_no long, " + ", ".join(f"{c} string" for c in STAFF_DATA)
@@ -48,3 +52,35 @@ def test_few_gaps_stay_and_even_numbers_take_the_mean(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert upload_cleaning.clean_uploads(spark.createDataFrame([], SCHEMA), f"{scratch}/cleaned").collect() == []
+
+
+def test_dates_reach_over_parts_of_a_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "PART_LINES", 2)
+    dates = {4: "2020-01-04", 5: "2020-01-05", 11: "2020-01-11"}
+    rows = [line(b, n, join_date=dates.get(n)) for b in (1, 2) for n in range(1, 13)] + [line(3, 1, join_date=None)]
+    found = upload_cleaning.clean_uploads(spark.createDataFrame(rows, SCHEMA), f"{scratch}/cleaned").where("column_name = 'join_date'").collect()
+    near = {1: 4, 2: 4, 3: 4, 6: 5, 7: 5, 8: 5, 9: 5, 10: 5, 12: 11}
+    assert {(r.batch_id, r.line_no): r.text for r in found} == {(b, n): f"{dates[at]} 00:00:00" for b in (1, 2) for n, at in near.items()}
+    cleaned = spark.read.parquet(f"{scratch}/cleaned").where("batch_id = 2").collect()
+    assert {r.line_no: r.join_date for r in cleaned} == {n: f"{dates[near.get(n, n)]} 00:00:00" for n in range(1, 13)}
+
+
+def test_first_of_equal_rows(spark):
+    rows = [(1, 5, "a"), (1, 3, "a"), (1, 3, "a"), (2, 9, "a"), (1, 4, None), (1, 2, None), (1, 8, "b")]
+    found = with_firsts(spark.createDataFrame(rows, "batch long, line long, name string"), "line", ["batch", "name"]).collect()
+    assert sorted((r.batch, r.line, r.first) for r in found) == [(1, 2, True), (1, 3, True), (1, 4, False), (1, 5, False), (1, 8, True), (2, 9, True)]
+
+
+def test_lines_are_typed_by_methods_short_enough_to_be_compiled(spark, capsys):
+    lines = spark.createDataFrame([line(1, 1)], SCHEMA).withColumn("first", F.lit(True)).withColumn(batches.PART, batches.batch_part())
+    decisions = batches.batch_decisions(batches.data_cells(lines, upload_cleaning.FILLED))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan has no generated code before it runs
+    try:
+        capsys.readouterr()
+        upload_cleaning.typed_lines(lines, decisions).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM never compiles methods of more than 8,000 bytes.
+    assert sizes and max(sizes) <= 8000
